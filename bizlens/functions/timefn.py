@@ -53,7 +53,7 @@ def wall_clock_date(text: Column) -> Column:
     ``2025-08-02 00:00:00+03:00`` gives 2025-08-02: the local date is kept and
     never converted to another zone.  Unreadable text gives null.
     """
-    return F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
 
 
 def day_of(ts: Column) -> Column:
