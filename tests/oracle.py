@@ -49,20 +49,23 @@ def _norm(v, digits: int):
     return v
 
 
-def _rows(pdf: pd.DataFrame, cols, digits: int):
-    rows = [tuple(_norm(v, digits) for v in rec) for rec in pdf[cols].itertuples(index=False, name=None)]
+def _rows(records, digits: int):
+    rows = [tuple(_norm(v, digits) for v in rec) for rec in records]
     return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
 def assert_matches(spark_df, sql: str, tables_dir: str, digits: int = 8) -> None:
     """Rows of ``spark_df`` equal the statement's rows (any order; floats to ``digits`` significant digits)."""
-    got = spark_df.toPandas()
+    cols = spark_df.columns
+    table = spark_df.toArrow()
+    got = [tuple(r[c] for c in cols) for r in table.to_pylist()]
     con = duckdb_connection(tables_dir)
-    want = con.execute(sql).df()
-    assert list(want.columns) == list(got.columns) or sorted(want.columns) == sorted(got.columns), (
-        f"columns differ: spark {list(got.columns)} vs sql {list(want.columns)}")
-    cols = list(got.columns)
-    g, w = _rows(got, cols, digits), _rows(want, cols, digits)
+    cur = con.execute(sql)
+    want_cols = [d[0] for d in cur.description]
+    assert sorted(want_cols) == sorted(cols), f"columns differ: spark {cols} vs sql {want_cols}"
+    idx = [want_cols.index(c) for c in cols]
+    want = [tuple(r[i] for i in idx) for r in cur.fetchall()]
+    g, w = _rows(got, digits), _rows(want, digits)
     assert len(g) == len(w), f"row count: spark {len(g)} vs sql {len(w)}"
     for a, b in zip(g, w):
         assert a == b, f"first differing row:\n spark {a}\n sql   {b}"
