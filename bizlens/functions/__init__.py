@@ -1,7 +1,7 @@
 """Column helpers: pure ``Column -> Column`` expressions built from Spark functions."""
 
 from bizlens.functions.timefn import (
-    EPOCH_NTZ, day_of, elapsed_seconds, epoch_ms_to_instant, epoch_ms_to_seconds,
+    epoch_ntz, day_of, elapsed_seconds, epoch_ms_to_instant, epoch_ms_to_seconds,
     minute_bucket_seconds, months_apart, month_start, ntz_from_epoch_seconds,
     wall_clock_date, week_start, whole_hours_between,
 )

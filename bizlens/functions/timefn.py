@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+def epoch_ntz() -> Column:
+    """The naive timestamp 1970-01-01 00:00:00."""
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'")
 
 
 def epoch_ms_to_seconds(ms: Column) -> Column:
@@ -21,7 +23,7 @@ def epoch_ms_to_seconds(ms: Column) -> Column:
 
 def ntz_from_epoch_seconds(seconds: Column) -> Column:
     """Naive UTC wall-clock timestamp for whole epoch seconds."""
-    return EPOCH_NTZ + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return epoch_ntz() + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def epoch_ms_to_instant(ms: Column) -> Column:
