@@ -65,12 +65,16 @@ def cumulative_before(df: DataFrame, order_col: str, weight_cols: Sequence[str],
 def global_rank(df: DataFrame, value_col: str, out_col: str = "rank", descending: bool = True,
                 buckets: int = 64) -> DataFrame:
     """SQL ``rank()`` over the whole table: 1 + number of rows with a strictly
-    better value; ties share a rank.  Computed over distinct values with
+    better value; ties share a rank and nulls rank last.  Computed over distinct values with
     :func:`cumulative_before`, then joined back, so no task sees all rows."""
     counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = cumulative_before(counts, value_col, ["_n"], descending=descending, buckets=buckets)
+    known = counts.where(F.col(value_col).isNotNull())
+    ranked = cumulative_before(known, value_col, ["_n"], descending=descending, buckets=buckets)
     ranked = ranked.select(value_col, (F.col("_n_before") + 1).cast("int").alias(out_col))
-    return df.join(ranked, on=value_col, how="left")
+    # Nulls sort last, as in SQL ranking: they follow every non-null row.
+    last = known.agg(F.coalesce(F.sum("_n"), F.lit(0)) + 1).scalar()
+    return df.join(ranked, on=value_col, how="left").withColumn(
+        out_col, F.when(F.col(value_col).isNull(), last.cast("int")).otherwise(F.col(out_col)))
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],

@@ -21,6 +21,7 @@ from bizlens.operators.cleaning import check_rules
 from bizlens.operators.ml import fit_standardizer, kmeans_segments, standardized
 from bizlens.operators.profile import cast_report, null_profile
 from bizlens.operators.stats import box_stats, proportion_z
+from bizlens.session import job_dir
 from bizlens.sources.sinks import overwrite_table
 from bizlens.sources.tables import read_table, read_with_schema, table_path
 
@@ -77,15 +78,18 @@ def _clean(spark, tables_dir) -> DataFrame:
 
 def call_log_clean(spark: SparkSession, tables_dir: str, output_path: str | None = None,
                    report_path: str | None = None) -> DataFrame:
-    """Load the export with a declared schema, clean it, write the clean table (and the removal report)."""
+    """Load the export with a declared schema, clean it, write the clean table and the removal report.
+
+    Without paths both go to a fresh folder under the cluster's shared folder.
+    Returns the clean table as written.
+    """
     raw = _raw(spark, tables_dir)
     clean = clean_call_log(raw)
-    if report_path:
-        overwrite_table(cleaning_report(raw), report_path)
-    if output_path:
-        overwrite_table(clean, output_path)
-        return spark.read.parquet(output_path)
-    return clean
+    base = job_dir(spark, "call_log_clean")
+    overwrite_table(cleaning_report(raw), report_path or f"{base}/report")
+    output_path = output_path or f"{base}/clean"
+    overwrite_table(clean, output_path)
+    return spark.read.parquet(output_path)
 
 
 def agent_kpis(clean: DataFrame) -> DataFrame:
@@ -403,3 +407,21 @@ UNION ALL SELECT 'total_within_day', v4, v4 / n FROM r
 UNION ALL SELECT 'missed_no_talk', v5, v5 / n FROM r
 UNION ALL SELECT 'operator_present', v6, v6 / n FROM r
 """
+
+CALL_LOG_CAST_REPORT_SQL = """
+WITH f AS (SELECT count(*) FILTER (WHERE try_strptime(date, '%Y-%m-%d %H:%M:%S%z') IS NULL) AS f_date,
+                  count(*) FILTER (WHERE direction IS NULL OR direction NOT IN ('in', 'out')) AS f_direction,
+                  count(*) FILTER (WHERE try_cast(user_id AS INTEGER) IS NULL) AS f_user_id,
+                  count(*) FILTER (WHERE try_cast(operator_id AS INTEGER) IS NULL) AS f_operator_id,
+                  count(*) FILTER (WHERE try_cast(calls_count AS INTEGER) IS NULL) AS f_calls_count,
+                  count(*) FILTER (WHERE try_cast(call_duration AS INTEGER) IS NULL) AS f_call_duration,
+                  count(*) FILTER (WHERE try_cast(total_call_duration AS INTEGER) IS NULL) AS f_total_call_duration
+           FROM call_log)
+SELECT 'date' AS column_name, 'timestamp' AS target_type, f_date AS failures, f_date = 0 AS castable FROM f
+UNION ALL SELECT 'direction', 'boolean', f_direction, f_direction = 0 FROM f
+UNION ALL SELECT 'user_id', 'int', f_user_id, f_user_id = 0 FROM f
+UNION ALL SELECT 'operator_id', 'int', f_operator_id, f_operator_id = 0 FROM f
+UNION ALL SELECT 'calls_count', 'int', f_calls_count, f_calls_count = 0 FROM f
+UNION ALL SELECT 'call_duration', 'int', f_call_duration, f_call_duration = 0 FROM f
+UNION ALL SELECT 'total_call_duration', 'int', f_total_call_duration, f_total_call_duration = 0 FROM f
+"""

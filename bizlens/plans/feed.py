@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from bizlens.functions.numeric import round_half_even, safe_ratio
 from bizlens.functions.timefn import epoch_ms_to_seconds, minute_bucket_seconds, ntz_from_epoch_seconds
 from bizlens.operators.profile import cardinality_profile, describe_categorical
+from bizlens.session import job_dir
 from bizlens.sources.sinks import overwrite_table, replace_partitions
 from bizlens.sources.tables import read_table, read_with_schema, table_path
 
@@ -127,9 +128,17 @@ def refresh_rollups(spark: SparkSession, log: DataFrame, start, end, visits_path
         *VISITS_KEYS, "dt", F.col("visits").cast("long"))
 
 
-def feed_rollup_refresh(spark: SparkSession, tables_dir: str, visits_path: str, engagement_path: str,
-                        start="2026-02-05 18:00:00", end="2026-02-05 19:00:00") -> DataFrame:
-    """Refresh both stored rollups for a range of buckets (whole minutes, naive UTC); safe to rerun."""
+def feed_rollup_refresh(spark: SparkSession, tables_dir: str, visits_path: str | None = None,
+                        engagement_path: str | None = None, start="2026-02-05 18:00:00",
+                        end="2026-02-05 19:00:00") -> DataFrame:
+    """Refresh both stored rollups for a range of buckets (whole minutes, naive UTC); safe to rerun.
+
+    Without table paths, new tables are started in a fresh folder under the
+    cluster's shared folder.
+    """
+    if not visits_path or not engagement_path:
+        base = job_dir(spark, "feed_rollups")
+        visits_path, engagement_path = visits_path or f"{base}/visits", engagement_path or f"{base}/engagement"
     return refresh_rollups(spark, _log(spark, tables_dir), start, end, visits_path, engagement_path)
 
 
@@ -156,17 +165,17 @@ def feed_log_ingest(spark: SparkSession, tables_dir: str, output_path: str | Non
     """Publish clean feed events: declared schema, validation with quarantine, re-deliveries dropped.
 
     The clean table is written partitioned by ``event_date`` and replaced on
-    every run; invalid rows go to the quarantine table as they came.
+    every run; invalid rows go to the quarantine table as they came.  Without
+    paths both go to a fresh folder under the cluster's shared folder.
     """
     raw = read_with_schema(spark, table_path(tables_dir, "feed_log"), FEED_SCHEMA)
     valid = validate_events(raw, start, end)
     clean = clean_events(raw, valid)
-    if quarantine_path:
-        overwrite_table(raw.where(~F.coalesce(valid, F.lit(False))), quarantine_path)
-    if output_path:
-        overwrite_table(clean, output_path, partition_by=["event_date"])
-        return spark.read.parquet(output_path).select(*clean.columns)
-    return clean
+    base = job_dir(spark, "feed_log_ingest")
+    overwrite_table(raw.where(~F.coalesce(valid, F.lit(False))), quarantine_path or f"{base}/quarantine")
+    output_path = output_path or f"{base}/events"
+    overwrite_table(clean, output_path, partition_by=["event_date"])
+    return spark.read.parquet(output_path).select(*clean.columns)
 
 
 def _filtered(rollup: DataFrame, topics: Sequence[str], segments: Sequence[str], start, end) -> DataFrame:
@@ -362,3 +371,22 @@ FROM feed_log
 WHERE event_id IS NOT NULL AND event IN ('show', 'click', 'view') AND item_id IS NOT NULL AND user_id IS NOT NULL
   AND ts >= epoch_ms(TIMESTAMP '2026-02-02 00:00:00') AND ts < epoch_ms(TIMESTAMP '2026-02-16 00:00:00')
 """
+
+
+def feed_log_from_database(spark: SparkSession, url: str, table: str, num_partitions: int = 8,
+                           properties: dict | None = None) -> DataFrame:
+    """Read the raw feed log from a database table in parallel slices of ``event_id``.
+
+    Column names come back in the log's own spelling and types, whatever the
+    database reports (some databases upper-case names and widen text types).
+    """
+    from bizlens.sources.jdbc import read_jdbc
+    df = read_jdbc(spark, url, table, partition_column="event_id", num_partitions=num_partitions,
+                   properties=properties)
+    lower = {c.lower(): c for c in df.columns}
+    return df.select(*[F.col(lower[f.name]).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields])
+
+FEED_ROLLUP_REFRESH_SQL = f"""
+SELECT * FROM ({FEED_VISITS_ROLLUP_SQL}) r
+WHERE dt BETWEEN TIMESTAMP '2026-02-05 18:00:00' AND TIMESTAMP '2026-02-05 19:00:00'
+"""

@@ -18,6 +18,7 @@ from bizlens.operators import cohorts
 from bizlens.operators.cleaning import normalize_text
 from bizlens.operators.stats import box_stats, density_curve, histogram, mean_interval
 from bizlens.operators.profile import case_variant_report
+from bizlens.session import job_dir
 from bizlens.sources.sinks import overwrite_table
 from bizlens.sources.tables import read_table, read_with_schema, table_path
 
@@ -51,8 +52,9 @@ def ticket_visits_clean(spark: SparkSession, tables_dir: str, output_path: str |
     Reads ``visits`` with a declared schema, normalises device text, drops
     exact repeats and sends sessions that end before they start to a
     quarantine table.  The clean table gets ``duration_s`` (true elapsed
-    seconds) and ``start_date``.  With ``output_path`` the clean rows are written
-    there (replacing an earlier run) and read back.
+    seconds) and ``start_date``.  The clean rows are written to ``output_path``
+    (replacing an earlier run; a fresh folder under the cluster's shared folder
+    when not given) and read back, which also cuts the lineage.
     """
     raw = read_with_schema(spark, table_path(tables_dir, "visits"), VISITS_SCHEMA)
     sessions = clean_sessions(raw)
@@ -61,12 +63,11 @@ def ticket_visits_clean(spark: SparkSession, tables_dir: str, output_path: str |
         "uid", "device", "source_id", "start_ts", "end_ts",
         elapsed_seconds(F.col("start_ts"), F.col("end_ts")).cast("long").alias("duration_s"),
         F.to_date("start_ts").alias("start_date"))
-    if quarantine_path:
-        overwrite_table(sessions.where(~valid), quarantine_path)
-    if output_path:
-        overwrite_table(clean, output_path)
-        return spark.read.parquet(output_path)
-    return clean
+    base = job_dir(spark, "ticket_visits_clean")
+    overwrite_table(sessions.where(~valid), quarantine_path or f"{base}/quarantine")
+    output_path = output_path or f"{base}/clean"
+    overwrite_table(clean, output_path)
+    return spark.read.parquet(output_path)
 
 
 def ticket_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "bizlens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions
@@ -28,6 +28,8 @@ def build_session(app_name: str = "bizlens", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for k, v in (extra or {}).items():
+        builder = builder.config(k, str(v))
     return builder.getOrCreate()
 
 

@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.timefn import epoch_ms_to_seconds, minute_bucket_seconds, ntz_from_epoch_seconds
-from bizlens.plans.feed import ENGAGEMENT_KEYS, FEED_SCHEMA, VISITS_KEYS
+from bizlens.plans.feed import (
+    ENGAGEMENT_KEYS, FEED_ENGAGEMENT_ROLLUP_SQL, FEED_SCHEMA, FEED_VISITS_ROLLUP_SQL, VISITS_KEYS,
+)
 from bizlens.session import shared_dir
 from bizlens.sources.sinks import replace_partitions
 from bizlens.sources.tables import stream_source_path
@@ -117,3 +119,40 @@ def stream_engagement_rollup(spark: SparkSession, source_path: str, table_path:
 
 def read_rollup(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(table_path).select(*columns)
+
+
+def _run_to_end(spark, tables_dir, table_path, checkpoint, start, name, columns, max_files_per_trigger):
+    from bizlens.session import job_dir
+    from bizlens.sources.tables import table_path as source_table
+    base = job_dir(spark, name)
+    table_path = table_path or f"{base}/rollup"
+    checkpoint = checkpoint or f"{base}/checkpoint"
+    query = start(spark, source_table(tables_dir, "feed_log"), table_path, checkpoint,
+                  max_files_per_trigger=max_files_per_trigger, available_now=True)
+    query.awaitTermination()
+    return read_rollup(spark, table_path, columns)
+
+
+def feed_visits_stream(spark: SparkSession, tables_dir: str, table_path: str | None = None,
+                       checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the visits rollup table up to date from the feed log read as a stream; returns the table.
+
+    Runs with ``availableNow``: everything new since the checkpoint is
+    processed, then the query stops; running it again resumes from the
+    checkpoint.
+    """
+    return _run_to_end(spark, tables_dir, table_path, checkpoint, stream_visits_rollup, "feed_visits_stream",
+                       [*VISITS_KEYS, "dt", "visits"], max_files_per_trigger)
+
+
+def feed_engagement_stream(spark: SparkSession, tables_dir: str, table_path: str | None = None,
+                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the engagement rollup table up to date from the feed log read as a stream; returns the table."""
+    return _run_to_end(spark, tables_dir, table_path, checkpoint, stream_engagement_rollup, "feed_engagement_stream",
+                       ["dt", *ENGAGEMENT_KEYS, "unique_users"], max_files_per_trigger)
+
+
+# Once every row has been processed, the stream tables equal the batch rollups.
+FEED_VISITS_STREAM_SQL = FEED_VISITS_ROLLUP_SQL
+
+FEED_ENGAGEMENT_STREAM_SQL = FEED_ENGAGEMENT_ROLLUP_SQL

@@ -54,8 +54,20 @@ def _rows(records, digits: int):
     return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
-def assert_matches(spark_df, sql: str, tables_dir: str, digits: int = 8) -> None:
-    """Rows of ``spark_df`` equal the statement's rows (any order; floats to ``digits`` significant digits)."""
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    return a == b
+
+
+def assert_matches(spark_df, sql: str, tables_dir: str, digits: int = 6, rel: float = 1e-9) -> None:
+    """Rows of ``spark_df`` equal the statement's rows in any order.
+
+    Rows are paired after sorting on values with floats rounded to ``digits``
+    significant digits; paired floats must agree to ``rel`` relative error.
+    """
     cols = spark_df.columns
     table = spark_df.toArrow()
     got = [tuple(r[c] for c in cols) for r in table.to_pylist()]
@@ -65,7 +77,14 @@ def assert_matches(spark_df, sql: str, tables_dir: str, digits: int = 8) -> None
     assert sorted(want_cols) == sorted(cols), f"columns differ: spark {cols} vs sql {want_cols}"
     idx = [want_cols.index(c) for c in cols]
     want = [tuple(r[i] for i in idx) for r in cur.fetchall()]
-    g, w = _rows(got, digits), _rows(want, digits)
+    g, w = _paired(got, digits), _paired(want, digits)
     assert len(g) == len(w), f"row count: spark {len(g)} vs sql {len(w)}"
-    for a, b in zip(g, w):
-        assert a == b, f"first differing row:\n spark {a}\n sql   {b}"
+    for (_, a), (_, b) in zip(g, w):
+        assert _close(a, b, rel), f"first differing row:\n spark {a}\n sql   {b}"
+
+
+def _paired(records, digits: int):
+    exact = [tuple(_norm(v, 17) for v in rec) for rec in records]
+    keyed = [(tuple(_norm(v, digits) for v in rec), e) for rec, e in zip(records, exact)]
+    order = lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r[0])
+    return sorted(keyed, key=order)
