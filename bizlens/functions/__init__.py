@@ -6,7 +6,7 @@ from bizlens.functions.timefn import (
     wall_clock_date, week_start, whole_hours_between,
 )
 from bizlens.functions.numeric import (
-    bucketize, ceil_units, equal_width_bin, format_percent, position_label,
+    bucketize, ceil_units, money_sum, equal_width_bin, format_percent, position_label,
     round_half_even, row_sum, safe_ratio,
 )
 from bizlens.functions.distributions import (

@@ -23,6 +23,16 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def money_sum(c: Column) -> Column:
+    """Exact, order-independent sum of money amounts, returned as a double.
+
+    Doubles summed in different orders (different partitionings) can differ in
+    the last bits, enough to flip a later rounding to cents.  Amounts are added
+    as decimals with 10 places, so the total is the same on every run.
+    """
+    return F.sum(c.cast("decimal(38,10)")).cast("double")
+
+
 def ceil_units(c: Column) -> Column:
     """Round usage up to whole units (a 0.1-minute call bills one minute)."""
     return F.ceil(c).cast("long")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bizlens.functions.numeric import round_half_even, safe_ratio
+from bizlens.functions.numeric import money_sum, round_half_even, safe_ratio
 from bizlens.functions.timefn import elapsed_seconds, month_start, months_apart, week_start, whole_hours_between
 
 
@@ -116,7 +116,8 @@ def cohort_ltv(orders: DataFrame, user: str, time: str, revenue: str, margin: fl
 
 
 def spend_by_month(costs: DataFrame, date: str, amount: str) -> DataFrame:
-    return costs.groupBy(month_start(F.col(date)).alias("month")).agg(F.sum(amount).alias("costs"))
+    """Spend per month, summed exactly so that rounding the cost per buyer is reproducible."""
+    return costs.groupBy(month_start(F.col(date)).alias("month")).agg(money_sum(F.col(amount)).alias("costs"))
 
 
 def new_buyers_by_month(orders: DataFrame, user: str, time: str) -> DataFrame:

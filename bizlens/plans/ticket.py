@@ -341,7 +341,8 @@ SELECT source_id, costs, buyers, costs / buyers AS cac FROM s JOIN n USING (sour
 _CAC = f"""
 cac AS (
   SELECT month, costs, new_buyers, round_even(costs / new_buyers * 100, 0) / 100 AS cac
-  FROM (SELECT {_MONTH.format('dt')} AS month, sum(costs) AS costs FROM {_C} c GROUP BY 1) s
+  FROM (SELECT {_MONTH.format('dt')} AS month, CAST(sum(CAST(costs AS DECIMAL(38, 10))) AS DOUBLE) AS costs
+        FROM {_C} c GROUP BY 1) s
   JOIN (SELECT {_MONTH.format('f')} AS month, count(*) AS new_buyers
         FROM (SELECT uid, min(buy_ts) AS f FROM {_P} p GROUP BY uid) x GROUP BY 1) n USING (month))
 """
