@@ -65,7 +65,7 @@ def _nearest(features: Sequence[str], centers) -> Column:
 
 
 def kmeans_segments(df: DataFrame, key: str, features: Sequence[str], k: int, seed: int,
-                    max_iter: int = 100, refine_iter: int = 50) -> DataFrame:
+                    max_iter: int = 40, refine_iter: int = 100) -> DataFrame:
     """K-means clusters ``(key, cluster, distance)`` on already scaled feature columns.
 
     MLlib trains from its seeded k-means|| start; Lloyd steps then continue on
@@ -81,7 +81,7 @@ def kmeans_segments(df: DataFrame, key: str, features: Sequence[str], k: int, se
     features = list(features)
     data = df.select(key, *[F.col(f).cast("double").alias(f) for f in features]).persist()
     try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", tol=0.0).fit(_assemble(data, features))
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(_assemble(data, features))
         centers = [list(map(float, c)) for c in model.clusterCenters()]
         for _ in range(refine_iter):
             assigned = data.withColumn("_c", _nearest(features, centers)["j"])
@@ -112,28 +112,42 @@ def logistic_churn(train: DataFrame, test: DataFrame, key: str, features: Sequen
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import vector_to_array
 
-    n = train.count()
-    lr = LogisticRegression(featuresCol="features", labelCol="_label", regParam=1.0 / (c * max(n, 1)),
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-9)
-    model = lr.fit(_assemble(train, features).withColumn("_label", F.col(label).cast("double")))
+    data = _assemble(train, features).withColumn("_label", F.col(label).cast("double")).select("features", "_label")
+    data = data.persist()
+    try:
+        n = data.count()
+        lr = LogisticRegression(featuresCol="features", labelCol="_label", regParam=1.0 / (c * max(n, 1)),
+                                elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter,
+                                tol=1e-9)
+        model = lr.fit(data)
+    finally:
+        data.unpersist()
     scored = model.transform(_assemble(test, features))
     prob = vector_to_array(F.col("probability"))[1]
     return scored.select(key, prob.alias("probability"), (prob >= 0.5).cast("int").alias("prediction"))
 
 
 def forest_churn(train: DataFrame, test: DataFrame, key: str, features: Sequence[str], label: str,
-                 seed: int, num_trees: int = 100, max_depth: int = 12) -> DataFrame:
+                 seed: int, num_trees: int = 100, max_depth: int = 10) -> DataFrame:
     """Random forest of ``num_trees`` classification trees; scores ``test``: ``(key, probability, prediction)``.
 
-    The probability is the mean of the trees' leaf class shares.  Trees are
-    grown deeper than MLlib's default of 5, closer to fully grown trees.
+    The probability is the mean of the trees' leaf class shares.  Trees grow
+    deeper than MLlib's default of 5; all trees are built level by level in
+    the same passes over the cached training rows, with node ids cached so a
+    level does not re-walk the trees.
     """
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.functions import vector_to_array
 
     rf = RandomForestClassifier(featuresCol="features", labelCol="_label", numTrees=num_trees, maxDepth=max_depth,
-                                seed=seed, featureSubsetStrategy="sqrt", minInstancesPerNode=1)
-    model = rf.fit(_assemble(train, features).withColumn("_label", F.col(label).cast("double")))
+                                seed=seed, featureSubsetStrategy="sqrt", minInstancesPerNode=1, cacheNodeIds=True,
+                                maxMemoryInMB=1024)
+    data = _assemble(train, features).withColumn("_label", F.col(label).cast("double")).select("features", "_label")
+    data = data.persist()
+    try:
+        model = rf.fit(data)
+    finally:
+        data.unpersist()
     scored = model.transform(_assemble(test, features))
     prob = vector_to_array(F.col("probability"))[1]
     return scored.select(key, prob.alias("probability"), (prob >= 0.5).cast("int").alias("prediction"))
@@ -170,8 +184,10 @@ def ward_tree(df: DataFrame, features: Sequence[str], leaves: int = 64, seed: in
     data = _assemble(df.select(*[F.col(f).cast("double").alias(f) for f in features]), features)
     n_rows = data.count()
     k = max(1, min(leaves, n_rows))
-    model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(data)
+    data = data.persist()
+    model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=20).fit(data)
     sizes = {r["prediction"]: r["count"] for r in model.transform(data).groupBy("prediction").count().collect()}
+    data.unpersist()
     centers = np.array(model.clusterCenters(), dtype=float)
     active = {i: (centers[i], float(sizes.get(i, 0))) for i in range(len(centers)) if sizes.get(i, 0) > 0}
     merges = []

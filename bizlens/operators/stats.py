@@ -114,10 +114,43 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` (diagonal included), on
     pairwise-complete rows: ``(col_a, col_b, n, r)``; r is null when a side is constant.
 
-    One aggregation computes the co-moments of the upper triangle; the lower
-    triangle is its mirror image.
+    When the columns hold no nulls (checked with one aggregation) MLlib
+    computes the whole matrix in one distributed pass over a vector column.
+    Otherwise one aggregation computes pairwise-complete co-moments of the
+    upper triangle and the lower triangle mirrors it.
     """
     cols = list(cols)
+    nulls = df.agg(F.count(F.lit(1)).alias("_n"),
+                   *[F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).alias(f"_z{i}")
+                     for i, c in enumerate(cols)]).first()
+    if all(nulls[f"_z{i}"] == 0 for i in range(len(cols))):
+        return _correlation_complete(df, cols, int(nulls["_n"]))
+    return _correlation_pairwise(df, cols)
+
+
+def _correlation_complete(df: DataFrame, cols: list[str], n: int) -> DataFrame:
+    import math as _m
+
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    spark = df.sparkSession
+    if n < 2:
+        rows = [(a, b, n, None) for a in cols for b in cols]
+    else:
+        vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(
+            df.select(*[F.col(c).cast("double").alias(c) for c in cols])).select("_v")
+        mat = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+        rows = []
+        for i, a in enumerate(cols):
+            for j, b in enumerate(cols):
+                r = float(mat[i, j])
+                r = None if _m.isnan(r) else (1.0 if i == j else max(-1.0, min(1.0, r)))
+                rows.append((a, b, n, r))
+    return spark.createDataFrame(rows, "col_a string, col_b string, n long, r double")
+
+
+def _correlation_pairwise(df: DataFrame, cols: list[str]) -> DataFrame:
     aggs = []
     pairs = []
     for i, a in enumerate(cols):
