@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.numeric import money_sum, round_half_even, safe_ratio
+from bizlens.operators.windows import exact_quantiles
 from bizlens.functions.timefn import elapsed_seconds, month_start, months_apart, week_start, whole_hours_between
 
 
@@ -83,8 +84,9 @@ def time_to_first_purchase(visits: DataFrame, orders: DataFrame, user: str, visi
     fo = orders.groupBy(F.col(user).alias("_u")).agg(F.min(order_time).alias("_fo"))
     both = fv.join(fo, on="_u", how="inner").select(
         month_start(F.col("_fv")).alias("cohort"), whole_hours_between(F.col("_fv"), F.col("_fo")).alias("_h"))
-    return both.rollup("cohort").agg(F.count(F.lit(1)).alias("buyers"),
-                                     F.median(F.col("_h").cast("double")).alias("median_hours"))
+    per = exact_quantiles(both, "_h", [0.5], by=["cohort"])
+    overall = exact_quantiles(both, "_h", [0.5]).select(F.lit(None).cast("date").alias("cohort"), "n", "q")
+    return per.unionByName(overall).select("cohort", F.col("n").alias("buyers"), F.col("q")[0].alias("median_hours"))
 
 
 def cohort_orders(orders: DataFrame, user: str, time: str, revenue: str | None = None) -> DataFrame:

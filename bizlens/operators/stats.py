@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bizlens.functions.distributions import (
     normal_cdf, normal_two_sided_p, student_t_two_sided_p, upper_normal_p,
 )
-from bizlens.operators.windows import cumulative_before
+from bizlens.operators.windows import cumulative_before, exact_quantiles
 
 
 def t_test(df: DataFrame, value: str, in_a: Column, in_b: Column, by: Sequence[str] = (),
@@ -122,13 +122,16 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     cols = list(cols)
     nulls = df.agg(F.count(F.lit(1)).alias("_n"),
                    *[F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).alias(f"_z{i}")
+                     for i, c in enumerate(cols)],
+                   *[(F.min(F.col(c).cast("double")) == F.max(F.col(c).cast("double"))).alias(f"_k{i}")
                      for i, c in enumerate(cols)]).first()
     if all(nulls[f"_z{i}"] == 0 for i in range(len(cols))):
-        return _correlation_complete(df, cols, int(nulls["_n"]))
+        constant = {c for i, c in enumerate(cols) if nulls[f"_k{i}"] is not False}
+        return _correlation_complete(df, cols, int(nulls["_n"]), constant)
     return _correlation_pairwise(df, cols)
 
 
-def _correlation_complete(df: DataFrame, cols: list[str], n: int) -> DataFrame:
+def _correlation_complete(df: DataFrame, cols: list[str], n: int, constant: set) -> DataFrame:
     import math as _m
 
     from pyspark.ml.feature import VectorAssembler
@@ -145,7 +148,10 @@ def _correlation_complete(df: DataFrame, cols: list[str], n: int) -> DataFrame:
         for i, a in enumerate(cols):
             for j, b in enumerate(cols):
                 r = float(mat[i, j])
-                r = None if _m.isnan(r) else (1.0 if i == j else max(-1.0, min(1.0, r)))
+                if a in constant or b in constant or _m.isnan(r):
+                    r = None
+                else:
+                    r = 1.0 if i == j else max(-1.0, min(1.0, r))
                 rows.append((a, b, n, r))
     return spark.createDataFrame(rows, "col_a string, col_b string, n long, r double")
 
@@ -207,21 +213,22 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Box-plot numbers per group: exact linearly interpolated quartiles, 1.5 x IQR
     fences, whiskers (extreme values inside the fences) and the outlier count.
 
-    The quartiles are one aggregation; the whiskers need the fences, so the
-    per-group quartiles (one row per group) are joined back to the values.
-    Without ``by`` the whole table is one group.
+    Quartiles are exact and computed without gathering a group in one task
+    (:func:`bizlens.operators.windows.exact_quantiles`); the whiskers need the
+    fences, so the per-group fences (one row per group, a modest number of
+    groups) are broadcast back to the values.  Without ``by`` the whole table
+    is one group.
     """
     keys = list(by) or ["_all"]
     v = F.col(value).cast("double")
     vals = df.select(*(by or [F.lit(0).alias("_all")]), v.alias("_v")).where(F.col("_v").isNotNull())
-    q = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
-                                F.percentile("_v", [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(*keys, "rows", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+    q = exact_quantiles(vals, "_v", [0.25, 0.5, 0.75], by=keys, out_col="_q")
+    q = q.select(*keys, F.col("n").alias("rows"), F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"))
     q = (q.withColumn("iqr", F.col("q3") - F.col("q1"))
          .withColumn("lower_fence", F.col("q1") - 1.5 * F.col("iqr"))
          .withColumn("upper_fence", F.col("q3") + 1.5 * F.col("iqr")))
-    joined = vals.join(q.select(*keys, "lower_fence", "upper_fence"), on=keys, how="inner")
+    joined = vals.join(F.broadcast(q.select(*keys, "lower_fence", "upper_fence")), on=keys, how="inner")
     inside = (F.col("_v") >= F.col("lower_fence")) & (F.col("_v") <= F.col("upper_fence"))
     w = joined.groupBy(*keys).agg(F.min(F.when(inside, F.col("_v"))).alias("lower_whisker"),
                                   F.max(F.when(inside, F.col("_v"))).alias("upper_whisker"),

@@ -16,22 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket_expr(value: Column, bounds: list) -> Column:
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < value.cast("double")))
+def range_bounds(df: DataFrame, order_col: str, buckets: int = 64, by: Sequence[str] = ()) -> DataFrame:
+    """One row per ``by`` group with ``_bounds``: cut points splitting the group's
+    ``order_col`` into about ``buckets`` equal ranges.
 
-
-def range_bounds(df: DataFrame, order_col: str, buckets: int = 64) -> list:
-    """Sorted, distinct cut points splitting ``order_col`` into about ``buckets`` equal ranges."""
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10000)).first()
-    if row is None or row[0] is None:
-        return []
-    return sorted({float(b) for b in row[0] if b is not None})
+    The cut points come from ``percentile_approx``, whose per-group state is a
+    bounded sketch, so even a group holding most rows is summarised without
+    gathering its values.
+    """
+    probs = [i / buckets for i in range(1, max(buckets, 2))]
+    return df.groupBy(*by).agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10000).alias("_bounds"))
 
 
 def cumulative_before(df: DataFrame, order_col: str, weight_cols: Sequence[str],
@@ -40,26 +34,63 @@ def cumulative_before(df: DataFrame, order_col: str, weight_cols: Sequence[str],
     whose ``order_col`` is strictly earlier (later when ``descending``).
 
     ``order_col`` must be numeric and unique within each ``by`` group, so
-    aggregate to distinct values first.  ``by`` must have few groups (such as
-    test variants): the bucket-offset table holds ``groups x buckets`` rows.
+    aggregate to distinct values first.  The number of ``by`` groups should be
+    modest (months, variants, column names): the cut points and range offsets
+    are tables of ``groups x buckets`` values joined by broadcast.
     """
-    by = list(by)
+    keys = list(by) or ["_all"]
     key = F.col(order_col).cast("double")
     keyed = df.withColumn("_ord", -key if descending else key)
-    bounds = range_bounds(keyed, "_ord", buckets)
-    keyed = keyed.withColumn("_bucket", _bucket_expr(F.col("_ord"), bounds))
-    inner = Window.partitionBy(*by, "_bucket").orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
+    if not by:
+        keyed = keyed.withColumn("_all", F.lit(0))
+    bounds = range_bounds(keyed, "_ord", buckets, keys)
+    keyed = keyed.join(F.broadcast(bounds), on=keys, how="inner").withColumn(
+        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_ord")))).drop("_bounds")
+    inner = Window.partitionBy(*keys, "_bucket").orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
     for w in weight_cols:
         keyed = keyed.withColumn(f"_{w}_in", F.coalesce(F.sum(w).over(inner), F.lit(0)))
-    totals = keyed.groupBy(*by, "_bucket").agg(*[F.sum(w).alias(f"_{w}_tot") for w in weight_cols])
-    outer = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_bucket", *[F.coalesce(F.sum(f"_{w}_tot").over(outer), F.lit(0)).alias(f"_{w}_off")
-                                              for w in weight_cols])
-    joined = keyed.join(F.broadcast(offsets), on=[*by, "_bucket"], how="inner")
-    out = joined
+    totals = keyed.groupBy(*keys, "_bucket").agg(*[F.sum(w).alias(f"_{w}_tot") for w in weight_cols])
+    outer = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_bucket", *[F.coalesce(F.sum(f"_{w}_tot").over(outer), F.lit(0)).alias(f"_{w}_off")
+                                                for w in weight_cols])
+    out = keyed.join(F.broadcast(offsets), on=[*keys, "_bucket"], how="inner")
     for w in weight_cols:
         out = out.withColumn(f"{w}_before", F.col(f"_{w}_off") + F.col(f"_{w}_in"))
-    return out.drop("_ord", "_bucket", *[f"_{w}_in" for w in weight_cols], *[f"_{w}_off" for w in weight_cols])
+    drop = ["_ord", "_bucket", *[f"_{w}_in" for w in weight_cols], *[f"_{w}_off" for w in weight_cols]]
+    if not by:
+        drop.append("_all")
+    return out.drop(*drop)
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
+                    out_col: str = "q") -> DataFrame:
+    """Exact linearly interpolated quantiles (position ``p x (n - 1)``) per group, without
+    gathering a group's values in one task: ``(*by, n, q)`` with ``q`` an array in ``probs`` order.
+
+    Values are counted per distinct value, the counts get running totals from
+    :func:`cumulative_before`, and each needed order statistic is the value
+    whose running interval holds its rank.
+    """
+    by = list(by)
+    keys = by or ["_all"]
+    vals = df.select(*(by or [F.lit(0).alias("_all")]), F.col(value).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = cumulative_before(counts, "_v", ["_c"], by=keys)
+    sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("n"))
+    joined = ranked.join(F.broadcast(sizes), on=keys, how="inner")
+    picks = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        holds = lambda k: (F.col("_c_before") <= k) & (k < F.col("_c_before") + F.col("_c"))
+        picks += [F.max(F.when(holds(lo), F.col("_v"))).alias(f"_lo{i}"),
+                  F.max(F.when(holds(hi), F.col("_v"))).alias(f"_hi{i}"),
+                  F.first(pos - lo).alias(f"_f{i}")]
+    agg = joined.groupBy(*keys, "n").agg(*picks)
+    qs = [F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")) for i in range(len(probs))]
+    out = agg.select(*keys, F.col("n").cast("long").alias("n"), F.array(*qs).alias(out_col))
+    return out.drop("_all") if not by else out
 
 
 def global_rank(df: DataFrame, value_col: str, out_col: str = "rank", descending: bool = True,
