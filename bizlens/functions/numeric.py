@@ -78,3 +78,18 @@ def position_label(pos: Column, total: Column) -> Column:
 def format_percent(ratio: Column, digits: int = 1) -> Column:
     """A ratio as text such as ``12.3%``."""
     return F.format_string(f"%.{digits}f%%", round_half_even(ratio * F.lit(100.0), digits))
+
+
+def abs_int(c: Column) -> Column:
+    """Truncate toward zero and drop the sign."""
+    return F.abs(c.cast("long"))
+
+
+def binary_encode(c: Column, positive) -> Column:
+    """1 where the value equals ``positive``, else 0 (null counts as 0)."""
+    return c.eqNullSafe(F.lit(positive)).cast("int")
+
+
+def lower_text(c: Column) -> Column:
+    """Trimmed, lower-cased text."""
+    return F.lower(F.trim(c))

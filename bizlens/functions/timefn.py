@@ -75,3 +75,54 @@ def week_start(ts: Column) -> Column:
 def months_apart(earlier: Column, later: Column) -> Column:
     """Calendar months from ``earlier`` to ``later``: 12 x year difference + month difference."""
     return ((F.year(later) - F.year(earlier)) * 12 + (F.month(later) - F.month(earlier))).cast("int")
+
+
+_PY_TO_SPARK = {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%H": "HH", "%M": "mm", "%S": "ss", "%f": "SSSSSS",
+                "%y": "yy", "%b": "MMM", "%B": "MMMM", "%z": "XX", "%j": "DDD"}
+
+
+def spark_pattern(fmt: str) -> str:
+    """Translate a ``strftime`` pattern such as ``%Y-%m-%dT%H:%M:%S`` to Spark's datetime pattern."""
+    out, i = [], 0
+    while i < len(fmt):
+        if fmt[i] == "%" and fmt[i:i + 2] in _PY_TO_SPARK:
+            out.append(_PY_TO_SPARK[fmt[i:i + 2]])
+            i += 2
+        elif fmt[i].isalpha():
+            out.append(f"'{fmt[i]}'")
+            i += 1
+        else:
+            out.append(fmt[i])
+            i += 1
+    return "".join(out)
+
+
+def parse_timestamp(text: Column, fmt: str | None = None) -> Column:
+    """Parse text into a naive timestamp; unreadable text gives null.
+
+    ``fmt`` may be a Spark pattern or a ``strftime`` pattern (``%Y-%m-%d``).
+    """
+    if fmt and "%" in fmt:
+        fmt = spark_pattern(fmt)
+    ts = F.try_to_timestamp(text, F.lit(fmt)) if fmt else F.try_to_timestamp(text)
+    return F.when(text.isNotNull(), F.to_timestamp_ntz(F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")))
+
+
+def date_parts(ts: Column) -> dict[str, Column]:
+    """Year, month, ISO week, date, weekday (Monday is 0) and ``YYYY-MM`` month label."""
+    return {"year": F.year(ts), "month": F.month(ts), "week": F.weekofyear(ts), "date": F.to_date(ts),
+            "weekday": F.weekday(ts), "month_label": F.date_format(ts, "yyyy-MM")}
+
+
+def elapsed(start: Column, end: Column, unit: str = "second", wrap_days: bool = False) -> Column:
+    """Time between two timestamps in seconds, whole hours or calendar months.
+
+    ``wrap_days=True`` reproduces a seconds-within-a-day reading of the
+    difference (25 hours gives 3,600 s and -60 s gives 86,340 s).
+    """
+    if unit == "month":
+        return months_apart(start, end)
+    if unit == "hour":
+        return whole_hours_between(start, end)
+    s = elapsed_seconds(start, end)
+    return F.pmod(s, F.lit(86400)) if wrap_days else s

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from bizlens.functions.numeric import round_half_even, safe_ratio
 from bizlens.functions.timefn import epoch_ms_to_seconds, minute_bucket_seconds, ntz_from_epoch_seconds
+from bizlens.operators.funnels import ordered_funnel
 from bizlens.operators.profile import cardinality_profile, describe_categorical
 from bizlens.session import job_dir
 from bizlens.sources.sinks import overwrite_table, replace_partitions
@@ -217,27 +218,14 @@ def event_funnel(log: DataFrame) -> DataFrame:
     """Show -> click -> view funnel over reader-days (reader, UTC date) per age segment.
 
     A reader-day reaches step 2 with a click at or after its first show, and
-    step 3 with a view at or after that first such click.  The ordered
-    conditions are evaluated with windows over each reader-day, whose rows are
-    one reader's events of one day.
+    step 3 with a view at or after that first such click; see
+    :func:`bizlens.operators.funnels.ordered_funnel`.
     """
     rows = log.where(F.col("age_segment").isNotNull() & F.col("user_id").isNotNull()).select(
         "age_segment", "user_id", "event", epoch_ms_to_seconds(F.col("ts")).alias("_t"))
     rows = rows.withColumn("_day", F.floor(F.col("_t") / 86400))
-    w = Window.partitionBy("age_segment", "user_id", "_day")
-    rows = rows.withColumn("_show", F.min(F.when(F.col("event") == "show", F.col("_t"))).over(w))
-    rows = rows.withColumn("_click", F.min(F.when((F.col("event") == "click") & (F.col("_t") >= F.col("_show")),
-                                                  F.col("_t"))).over(w))
-    per_day = rows.groupBy("age_segment", "user_id", "_day").agg(
-        F.max(F.col("_show").isNotNull()).alias("s1"), F.max(F.col("_click").isNotNull()).alias("s2"),
-        F.max(F.coalesce((F.col("event") == "view") & (F.col("_t") >= F.col("_click")), F.lit(False))).alias("s3"))
-    seg = per_day.groupBy("age_segment").agg(*[F.count_if(f"s{i}").alias(f"n{i}") for i in (1, 2, 3)])
-    names = {1: "show", 2: "click", 3: "view"}
-    entries = [F.struct(F.lit(i).alias("step"), F.lit(names[i]).alias("step_name"),
-                        F.col(f"n{i}").cast("long").alias("reader_days"),
-                        (F.lit(1.0) if i == 1 else safe_ratio(F.col(f"n{i}"), F.col(f"n{i - 1}"))).alias("step_conversion"),
-                        safe_ratio(F.col(f"n{i}"), F.col("n1")).alias("overall_conversion")) for i in (1, 2, 3)]
-    return seg.select("age_segment", F.explode(F.array(*entries)).alias("e")).select("age_segment", "e.*")
+    out = ordered_funnel(rows, ["user_id", "_day"], "event", "_t", list(EVENTS), by=["age_segment"])
+    return out.withColumnRenamed("entities", "reader_days")
 
 
 def feed_event_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,3 +33,40 @@ def outlier_trim_audit(listings: DataFrame, bounds=DEFAULT_BOUNDS) -> DataFrame:
         preds.append((name, col.between(lo, hi)))
     _, audit = trim_outliers(listings, preds)
     return audit.select(F.col("step").cast("int"), "bound", "rows_left", "share_left")
+
+
+def listing_features(listings: DataFrame, price: str = "price", area: str = "area",
+                     living_area: str | None = None, kitchen_area: str | None = None,
+                     floor: str | None = None, floors_total: str | None = None,
+                     listed: str = "listed") -> DataFrame:
+    """Derived listing columns in one projection: price per unit of area, living and kitchen
+    shares of the area, weekday / month / year listed and the floor class (first, last, other)."""
+    from bizlens.functions.numeric import position_label
+    from bizlens.functions.timefn import date_parts
+    parts = date_parts(F.col(listed))
+    cols = [F.col("*"), safe_ratio(F.col(price), F.col(area)).alias("unit_price"),
+            parts["weekday"].alias("listed_weekday"), parts["month"].alias("listed_month"),
+            parts["year"].alias("listed_year")]
+    if living_area:
+        cols.append(safe_ratio(F.col(living_area), F.col(area)).alias("living_share"))
+    if kitchen_area:
+        cols.append(safe_ratio(F.col(kitchen_area), F.col(area)).alias("kitchen_share"))
+    if floor and floors_total:
+        cols.append(position_label(F.col(floor), F.col(floors_total)).alias("floor_class"))
+    return listings.select(*cols)
+
+
+def distance_profile(listings: DataFrame, distance_m: str, value: str, radius_km: float) -> tuple[DataFrame, DataFrame]:
+    """Mean ``value`` per whole kilometre of distance, and summary statistics inside ``radius_km``
+    against all listings (``scope`` = centre or all)."""
+    from bizlens.functions.numeric import round_half_even
+    km = round_half_even(F.col(distance_m) / 1000.0, 0).cast("int")
+    per_km = listings.where(F.col(distance_m).isNotNull()).groupBy(km.alias("km")).agg(
+        F.count(F.lit(1)).alias("listings"), F.avg(F.col(value).cast("double")).alias("mean_value"))
+    scoped = (listings.select(F.lit("all").alias("scope"), F.col(value).cast("double").alias("v"))
+              .unionByName(listings.where(F.col(distance_m) <= radius_km * 1000.0)
+                           .select(F.lit("centre").alias("scope"), F.col(value).cast("double").alias("v"))))
+    summary = scoped.groupBy("scope").agg(F.count("v").alias("count"), F.avg("v").alias("mean"),
+                                          F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
+                                          F.max("v").alias("max"))
+    return per_km, summary

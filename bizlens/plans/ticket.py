@@ -170,17 +170,26 @@ def ticket_mean_romi_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return romi.groupBy("age").agg(F.count("romi").alias("cohorts"), F.avg("romi").alias("mean_romi"))
 
 
-def ticket_ltv_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ticket_ltv_by_source(spark: SparkSession, tables_dir: str, fanout: bool = False) -> DataFrame:
     """Revenue per buyer for every ad source its buyers ever came from.
 
     An order counts once per source of its buyer, however many sessions came
     from that source: sessions reduce to distinct (buyer, source) pairs and
-    orders to revenue per buyer before the join.
+    orders to revenue per buyer before the join.  ``fanout=True`` instead
+    repeats each order once per session of the buyer from that source (what a
+    plain join of sessions to orders on the user gives).
     """
     visits = read_table(spark, tables_dir, "visits", ["uid", "source_id"])
     orders = _orders(spark, tables_dir)
     per_user = orders.groupBy(F.col("uid").alias("_u")).agg(F.sum("revenue").alias("_rev"))
-    pairs = visits.select(F.col("uid").alias("_u"), F.col("source_id").alias("_s")).distinct()
+    pairs = visits.select(F.col("uid").alias("_u"), F.col("source_id").alias("_s"))
+    if fanout:
+        pairs = pairs.groupBy("_u", "_s").agg(F.count(F.lit(1)).alias("_k"))
+        joined = pairs.join(per_user, on="_u", how="inner").withColumn("_rev", F.col("_rev") * F.col("_k"))
+        return joined.groupBy(F.col("_s").alias("source_id")).agg(
+            F.count(F.lit(1)).cast("long").alias("buyers"), F.sum("_rev").cast("double").alias("revenue")).withColumn(
+            "ltv", safe_ratio(F.col("revenue"), F.col("buyers")))
+    pairs = pairs.distinct()
     joined = pairs.join(per_user, on="_u", how="inner")
     return joined.groupBy(F.col("_s").alias("source_id")).agg(
         F.count(F.lit(1)).cast("long").alias("buyers"), F.sum("_rev").cast("double").alias("revenue")).withColumn(

@@ -38,3 +38,8 @@ def stream_source_path(path: str) -> str:
     if os.path.isfile(path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
+
+
+def from_rows(spark: SparkSession, rows, schema: str | StructType) -> DataFrame:
+    """A small literal table (such as a tariff list) with a declared schema."""
+    return spark.createDataFrame(list(rows), schema)
