@@ -18,6 +18,21 @@ def hash_split_flag(key: Column, modulus: int = 10, test_buckets: int = 3) -> Co
     return F.pmod(key, F.lit(modulus)) < F.lit(test_buckets)
 
 
+def seeded_split_flag(key: Column, test_size: float = 0.3, seed: int = 0) -> Column:
+    """Random, unstratified hold-out flag from a hash of ``(seed, key)``: stable across runs and partitionings."""
+    bucket = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1_000_000))
+    return bucket < F.lit(int(round(test_size * 1_000_000)))
+
+
+def cluster_profile(df: DataFrame, cluster: str, features: Sequence[str], target: str | None = None) -> DataFrame:
+    """Size and mean features per cluster, plus the mean of ``target`` (churn rate or mean score)."""
+    aggs = [F.count(F.lit(1)).cast("long").alias("size"),
+            *[F.avg(F.col(f).cast("double")).alias(f"{f}_mean") for f in features]]
+    if target:
+        aggs.append(F.avg(F.col(target).cast("double")).alias(f"{target}_mean"))
+    return df.groupBy(cluster).agg(*aggs)
+
+
 def fit_standardizer(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
     """Mean and population standard deviation of each column (one aggregation, one small row)."""
     aggs = []

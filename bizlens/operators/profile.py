@@ -42,29 +42,23 @@ def zero_profile(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) ->
     return agg.select(*by, F.explode(F.array(*entries)).alias("e")).select(*by, "e.*")
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, exact interpolated quartiles and max per column.
+def describe_numeric(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """count, mean, sample std, min, exact interpolated quartiles and max per column (and ``by`` group).
 
-    Moments come from one aggregation; quartiles from the distributed exact
-    quantile over the (column, value) pairs.
+    Moments come from one aggregation of the (group, column, value) triples;
+    quartiles from the distributed exact quantile over the same triples.
     """
     from bizlens.operators.windows import exact_quantiles
 
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("long").alias("count"),
-                        F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"),
-                        F.col(f"hi{i}").alias("max")) for i, c in enumerate(cols)]
-    moments = _long_rows(wide, entries)
-    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x"))
-                                         for c in cols])).alias("e")).select("e.*")
-    quart = exact_quantiles(long, "x", [0.25, 0.5, 0.75], by=["column_name"])
-    out = moments.join(quart.select("column_name", "q"), on="column_name", how="left")
-    return out.select("column_name", "count", "mean", "std", "min", F.col("q")[0].alias("q25"),
+    by = list(by)
+    long = df.select(*by, F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x"))
+                                              for c in cols])).alias("e")).select(*by, "e.*")
+    keys = [*by, "column_name"]
+    moments = long.groupBy(*keys).agg(F.count("x").cast("long").alias("count"), F.avg("x").alias("mean"),
+                                      F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max"))
+    quart = exact_quantiles(long, "x", [0.25, 0.5, 0.75], by=keys)
+    out = moments.join(quart.select(*keys, "q"), on=keys, how="left")
+    return out.select(*keys, "count", "mean", "std", "min", F.col("q")[0].alias("q25"),
                       F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"), "max")
 
 

@@ -83,3 +83,15 @@ def test_standardize_constant_column(spark):
     df = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0)], "a double, b double")
     got = standardize(df, ["a", "b"], constant_value=None).collect()
     assert [(r.a, r.b) for r in got] == [(-1.0, None), (1.0, None)]
+
+
+def test_seeded_split_and_cluster_profile(spark):
+    from bizlens.operators.ml import cluster_profile, seeded_split_flag
+    df = spark.range(20000).withColumn("t", seeded_split_flag(F.col("id"), 0.3, seed=9))
+    share = df.agg(F.avg(F.col("t").cast("double"))).first()[0]
+    assert 0.28 < share < 0.32
+    again = spark.range(20000).repartition(3).withColumn("t", seeded_split_flag(F.col("id"), 0.3, seed=9))
+    assert df.exceptAll(again).count() == 0
+    rows = spark.createDataFrame([(0, 1.0, 1), (0, 3.0, 0), (1, 5.0, 1)], "c int, x double, y int")
+    got = {r.c: (r.size, r.x_mean, r.y_mean) for r in cluster_profile(rows, "c", ["x"], "y").collect()}
+    assert got == {0: (2, 2.0, 0.5), 1: (1, 5.0, 1.0)}
