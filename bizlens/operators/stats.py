@@ -242,9 +242,9 @@ def density_curve(df: DataFrame, value: str, grid_start: int = 0, grid_stop: int
     """Gaussian kernel density on the integer grid ``grid_start..grid_stop``.
 
     Bandwidth defaults to Scott's rule ``s * n^(-1/5)`` with the sample std ``s``.
-    Each value adds its kernel to every grid point; the per-point sums are
-    combined map-side before the shuffle, so only one row per grid point and
-    task crosses the network.
+    Values are first counted per distinct value; each distinct value then adds
+    its weighted kernel to every grid point, and the per-point sums are
+    combined map-side, so only one row per grid point and task is shuffled.
     """
     v = F.col(value).cast("double")
     vals = df.select(v.alias("_x")).where(F.col("_x").isNotNull())
@@ -259,8 +259,9 @@ def density_curve(df: DataFrame, value: str, grid_start: int = 0, grid_stop: int
     h = float(bandwidth)
     norm = 1.0 / (h * math.sqrt(2.0 * math.pi) * n)
     grid = F.explode(F.sequence(F.lit(grid_start), F.lit(grid_stop))).alias("_g")
-    pts = vals.select("_x", grid)
-    kern = F.exp(-F.pow((F.col("_g") - F.col("_x")) / F.lit(h), 2) / 2.0)
+    weighted = vals.groupBy("_x").agg(F.count(F.lit(1)).alias("_w"))
+    pts = weighted.select("_x", "_w", grid)
+    kern = F.col("_w") * F.exp(-F.pow((F.col("_g") - F.col("_x")) / F.lit(h), 2) / 2.0)
     out = pts.groupBy("_g").agg(F.sum(kern).alias("_k"))
     return out.select(F.col("_g").cast("double").alias("x"), (F.col("_k") * F.lit(norm)).alias("density"))
 

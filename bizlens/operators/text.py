@@ -35,12 +35,12 @@ def categorize_text(df: DataFrame, key: str, text_col: str, lexicon: DataFrame,
     repeated texts cost nothing extra and the same text always gets the same
     category.
     """
-    texts = df.select(F.col(text_col).alias("_text")).distinct().withColumn("_tid", F.xxhash64("_text"))
-    occ = _lemmas(texts, "_tid", "_text", lexicon)
+    texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
+    occ = _lemmas(texts, "_text", "_text", lexicon)
     cats = F.broadcast(categories.select("lemma", "category"))
-    first = occ.join(cats, on="lemma", how="inner").groupBy("_tid").agg(
+    first = occ.join(cats, on="lemma", how="inner").groupBy("_text").agg(
         F.min_by("category", "pos").alias("category"))
-    labelled = texts.join(first, on="_tid", how="left").select("_text", "category")
+    labelled = first.select("_text", "category")
     return df.join(labelled, df[text_col].eqNullSafe(labelled["_text"]), how="left").select(key, "category")
 
 

@@ -148,11 +148,13 @@ def mobile_churned_usage_check(spark: SparkSession, tables_dir: str) -> DataFram
                 F.lit("internet").alias("source"), "user_id", F.col("session_date").alias("d"))))
     subs = read_table(spark, tables_dir, "subscribers", ["user_id", "reg_date", "churn_date"]).withColumn(
         "_known", F.lit(True))
-    joined = recs.join(subs, on="user_id", how="left")
+    # Records are counted per (source, user, day) first, so a very busy subscriber joins as one row per day.
+    daily = recs.groupBy("source", "user_id", "d").agg(F.count(F.lit(1)).alias("_n"))
+    joined = daily.join(subs, on="user_id", how="left")
     out = (F.col("_known").isNull() | (F.col("d") < F.col("reg_date"))
            | (F.col("churn_date").isNotNull() & (F.col("d") > F.col("churn_date"))))
     return joined.where(out).groupBy("source", "user_id").agg(
-        F.count(F.lit(1)).cast("long").alias("records"), F.min("d").alias("first_date"), F.max("d").alias("last_date"))
+        F.sum("_n").cast("long").alias("records"), F.min("d").alias("first_date"), F.max("d").alias("last_date"))
 
 
 def mobile_revenue_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
