@@ -95,11 +95,14 @@ def range_scan(log: DataFrame, start, end) -> DataFrame:
     return log.where((F.col("ts") >= F.lit(lo * 1000)) & (F.col("ts") < F.lit((hi + 1) * 1000)))
 
 
+def _ntz_literal(seconds: int) -> Column:
+    text = (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds)).isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def _in_range(col: Column, start, end) -> Column:
-    s, e = dt.datetime.fromtimestamp(_seconds(start), dt.timezone.utc), dt.datetime.fromtimestamp(_seconds(end), dt.timezone.utc)
-    lo = F.lit(s.replace(tzinfo=None)).cast("timestamp_ntz")
-    hi = F.lit(e.replace(tzinfo=None)).cast("timestamp_ntz")
-    return (col >= lo) & (col <= hi)
+    """``start <= col <= end`` on naive timestamps; literals are built from text, so no zone is involved."""
+    return (col >= _ntz_literal(_seconds(start))) & (col <= _ntz_literal(_seconds(end)))
 
 
 def _range_dates(start, end) -> list[dt.date]:
