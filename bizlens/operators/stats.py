@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bizlens.functions.distributions import (
     normal_cdf, normal_two_sided_p, student_t_two_sided_p, upper_normal_p,
 )
-from bizlens.operators.windows import cumulative_before, exact_quantiles
+from bizlens.operators.windows import join_null_safe, cumulative_before, exact_quantiles
 
 
 def t_test(df: DataFrame, value: str, in_a: Column, in_b: Column, by: Sequence[str] = (),
@@ -228,12 +228,12 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     q = (q.withColumn("iqr", F.col("q3") - F.col("q1"))
          .withColumn("lower_fence", F.col("q1") - 1.5 * F.col("iqr"))
          .withColumn("upper_fence", F.col("q3") + 1.5 * F.col("iqr")))
-    joined = vals.join(F.broadcast(q.select(*keys, "lower_fence", "upper_fence")), on=keys, how="inner")
+    joined = join_null_safe(vals, q.select(*keys, "lower_fence", "upper_fence"), keys)
     inside = (F.col("_v") >= F.col("lower_fence")) & (F.col("_v") <= F.col("upper_fence"))
     w = joined.groupBy(*keys).agg(F.min(F.when(inside, F.col("_v"))).alias("lower_whisker"),
                                   F.max(F.when(inside, F.col("_v"))).alias("upper_whisker"),
                                   F.count_if(~inside).alias("outliers"))
-    out = q.join(w, on=keys, how="left")
+    out = join_null_safe(q, w, keys)
     return out.drop("_all") if not by else out
 
 

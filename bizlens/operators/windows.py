@@ -16,6 +16,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast: bool = True) -> DataFrame:
+    """Inner join on ``keys`` where a null key matches a null key (group keys may be null)."""
+    renamed = right
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    out = left.join(F.broadcast(renamed) if broadcast else renamed, cond, "inner")
+    return out.drop(*[f"_r_{k}" for k in keys])
+
+
 def range_bounds(df: DataFrame, order_col: str, buckets: int = 64, by: Sequence[str] = ()) -> DataFrame:
     """One row per ``by`` group with ``_bounds``: cut points splitting the group's
     ``order_col`` into about ``buckets`` equal ranges.
@@ -44,7 +57,7 @@ def cumulative_before(df: DataFrame, order_col: str, weight_cols: Sequence[str],
     if not by:
         keyed = keyed.withColumn("_all", F.lit(0))
     bounds = range_bounds(keyed, "_ord", buckets, keys)
-    keyed = keyed.join(F.broadcast(bounds), on=keys, how="inner").withColumn(
+    keyed = join_null_safe(keyed, bounds, keys).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_ord")))).drop("_bounds")
     inner = Window.partitionBy(*keys, "_bucket").orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
     for w in weight_cols:
@@ -53,7 +66,7 @@ def cumulative_before(df: DataFrame, order_col: str, weight_cols: Sequence[str],
     outer = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bucket", *[F.coalesce(F.sum(f"_{w}_tot").over(outer), F.lit(0)).alias(f"_{w}_off")
                                                 for w in weight_cols])
-    out = keyed.join(F.broadcast(offsets), on=[*keys, "_bucket"], how="inner")
+    out = join_null_safe(keyed, offsets, [*keys, "_bucket"])
     for w in weight_cols:
         out = out.withColumn(f"{w}_before", F.col(f"_{w}_off") + F.col(f"_{w}_in"))
     drop = ["_ord", "_bucket", *[f"_{w}_in" for w in weight_cols], *[f"_{w}_off" for w in weight_cols]]
@@ -78,7 +91,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     ranked = cumulative_before(counts, "_v", ["_c"], by=keys)
     sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("n"))
-    joined = ranked.join(F.broadcast(sizes), on=keys, how="inner")
+    joined = join_null_safe(ranked, sizes, keys)
     picks = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("n") - 1)

@@ -143,3 +143,14 @@ def test_correlation_and_trend_against_numpy(spark):
     assert math.isclose(t.slope, slope, rel_tol=1e-9) and math.isclose(t.intercept, intercept, rel_tol=1e-9)
     flat = linear_trend(df, "c", "y").first()
     assert flat.slope is None and flat.r2 is None
+
+
+def test_exact_quantiles_keep_null_groups_and_match_numpy(spark):
+    from bizlens.operators.windows import exact_quantiles
+    rng = np.random.default_rng(8)
+    rows = [(None if i % 7 == 0 else f"g{i % 3}", float(v)) for i, v in enumerate(rng.integers(0, 50, 600))]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r.g: r.q for r in exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.9, 1.0], by=["g"]).collect()}
+    for g in {r[0] for r in rows}:
+        xs = np.array([v for k, v in rows if k == g])
+        assert np.allclose(got[g], np.percentile(xs, [0, 25, 50, 90, 100]))
