@@ -425,3 +425,24 @@ UNION ALL SELECT 'calls_count', 'int', f_calls_count, f_calls_count = 0 FROM f
 UNION ALL SELECT 'call_duration', 'int', f_call_duration, f_call_duration = 0 FROM f
 UNION ALL SELECT 'total_call_duration', 'int', f_total_call_duration, f_total_call_duration = 0 FROM f
 """
+
+
+def call_operator_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls, records, talk and waiting time per operator and day, with the operator's share of the day's calls."""
+    clean = _clean(spark, tables_dir)
+    per = clean.groupBy("operator_id", "call_date").agg(
+        F.count(F.lit(1)).cast("long").alias("records"), F.sum("calls_count").cast("long").alias("calls"),
+        F.sum("call_duration").cast("long").alias("talk_duration"),
+        F.sum("waiting_time").cast("long").alias("waiting_time"))
+    day = per.groupBy("call_date").agg(F.sum("calls").alias("_day_calls"))
+    return per.join(day, on="call_date").select(
+        "operator_id", "call_date", "records", "calls", "talk_duration", "waiting_time",
+        safe_ratio(F.col("calls"), F.col("_day_calls")).alias("share_of_day"))
+
+
+CALL_OPERATOR_DAILY_LOAD_SQL = f"""
+WITH p AS (SELECT operator_id, call_date, count(*) AS records, sum(calls_count) AS calls,
+                  sum(call_duration) AS talk_duration, sum(waiting_time) AS waiting_time FROM {_CLEAN} c GROUP BY 1, 2)
+SELECT operator_id, call_date, records, calls, talk_duration, waiting_time,
+       calls / sum(calls) OVER (PARTITION BY call_date) AS share_of_day FROM p
+"""

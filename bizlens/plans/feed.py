@@ -381,3 +381,29 @@ FEED_ROLLUP_REFRESH_SQL = f"""
 SELECT * FROM ({FEED_VISITS_ROLLUP_SQL}) r
 WHERE dt BETWEEN TIMESTAMP '2026-02-05 18:00:00' AND TIMESTAMP '2026-02-05 19:00:00'
 """
+
+
+def feed_topic_hourly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct events per item topic and UTC hour, with the same hour one day earlier and the relative change.
+
+    The previous day's value comes from an equi-join on the hour shifted by
+    24 hours (no window over the whole series); hours without events have no
+    row, and a missing previous hour gives null.
+    """
+    log = _log(spark, tables_dir, ["event_id", "item_topic", "ts"]).where(F.col("item_topic").isNotNull())
+    hour = (F.floor(epoch_ms_to_seconds(F.col("ts")) / 3600) * 3600).cast("long")
+    per = log.groupBy("item_topic", hour.alias("_h")).agg(F.count_distinct("event_id").alias("visits"))
+    prev = per.select("item_topic", (F.col("_h") + 86400).alias("_h"), F.col("visits").alias("previous_day_visits"))
+    out = per.join(prev, on=["item_topic", "_h"], how="left")
+    return out.select("item_topic", ntz_from_epoch_seconds(F.col("_h")).alias("hour"),
+                      F.col("visits").cast("long"), F.col("previous_day_visits").cast("long"),
+                      (safe_ratio(F.col("visits"), F.col("previous_day_visits")) - 1).alias("change"))
+
+
+FEED_TOPIC_HOURLY_TREND_SQL = """
+WITH p AS (SELECT item_topic, CAST(floor(floor(ts / 1000.0) / 3600) * 3600 AS BIGINT) AS h,
+                  count(DISTINCT event_id) AS visits FROM feed_log WHERE item_topic IS NOT NULL GROUP BY 1, 2)
+SELECT a.item_topic, TIMESTAMP '1970-01-01 00:00:00' + to_seconds(a.h) AS hour, a.visits,
+       b.visits AS previous_day_visits, a.visits / nullif(b.visits, 0) - 1 AS change
+FROM p a LEFT JOIN p b ON a.item_topic = b.item_topic AND b.h = a.h - 86400
+"""

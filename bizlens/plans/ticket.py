@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bizlens.functions.numeric import safe_ratio
+from bizlens.functions.numeric import money_sum, safe_ratio
 from bizlens.functions.timefn import elapsed_seconds, month_start
 from bizlens.operators import cohorts
 from bizlens.operators.cleaning import normalize_text
@@ -439,3 +439,27 @@ TICKET_VISITS_CLEAN_SQL = f"""
 SELECT uid, device, source_id, start_ts, end_ts, {_LEN} AS duration_s, CAST(start_ts AS DATE) AS start_date
 FROM {_S} s WHERE end_ts >= start_ts
 """
+
+
+def ticket_romi_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return on marketing per ad source: revenue of the buyers who came from it over its spend.
+
+    A buyer's orders count once for every source the buyer had a session from
+    (as in ``ticket_ltv_by_source``); spend is the source's total over all
+    campaigns and days.  One row per source with both spend and buyers.
+    """
+    ltv = ticket_ltv_by_source(spark, tables_dir)
+    spend = _costs(spark, tables_dir).groupBy("source_id").agg(money_sum(F.col("costs")).alias("costs"))
+    return ltv.join(spend, on="source_id", how="inner").select(
+        "source_id", "buyers", "revenue", "costs",
+        F.when(F.col("costs") != 0, F.col("revenue") / F.col("costs")).alias("romi"))
+
+
+TICKET_ROMI_BY_SOURCE_SQL = f"""
+WITH u AS (SELECT uid, sum(revenue) AS rev FROM {_P} p GROUP BY uid),
+s AS (SELECT DISTINCT uid, source_id FROM visits),
+l AS (SELECT source_id, count(*) AS buyers, sum(rev) AS revenue FROM s JOIN u USING (uid) GROUP BY source_id),
+c AS (SELECT source_id, CAST(sum(CAST(costs AS DECIMAL(38, 10))) AS DOUBLE) AS costs FROM {_C} x GROUP BY source_id)
+SELECT source_id, buyers, revenue, costs, CASE WHEN costs <> 0 THEN revenue / costs END AS romi
+FROM l JOIN c USING (source_id)
+"""
