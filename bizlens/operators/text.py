@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bizlens.operators.relational import join_lookup
+
 WORD_PATTERN = r"\p{L}+"
 
 
@@ -15,10 +17,10 @@ def words(text_col: str) -> F.Column:
 
 def _lemmas(df: DataFrame, key: str, text_col: str, lexicon: DataFrame) -> DataFrame:
     """``(key, pos, lemma)`` for every word occurrence; the lexicon maps ``form`` to ``lemma``,
-    unknown forms are their own lemma.  The lexicon is a small dimension and is broadcast."""
+    unknown forms are their own lemma.  The lexicon is broadcast when its row count allows."""
     occ = df.select(key, F.posexplode(words(text_col)).alias("pos", "form"))
-    lex = F.broadcast(lexicon.select(F.col("form"), F.col("lemma").alias("_lemma")))
-    return occ.join(lex, on="form", how="left").select(key, "pos", F.coalesce("_lemma", "form").alias("lemma"))
+    lex = lexicon.select(F.col("form"), F.col("lemma").alias("_lemma"))
+    return join_lookup(occ, lex, "form").select(key, "pos", F.coalesce("_lemma", "form").alias("lemma"))
 
 
 def lemma_vocabulary(df: DataFrame, key: str, text_col: str, lexicon: DataFrame) -> DataFrame:
@@ -37,8 +39,8 @@ def categorize_text(df: DataFrame, key: str, text_col: str, lexicon: DataFrame,
     """
     texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
     occ = _lemmas(texts, "_text", "_text", lexicon)
-    cats = F.broadcast(categories.select("lemma", "category"))
-    first = occ.join(cats, on="lemma", how="inner").groupBy("_text").agg(
+    cats = categories.select("lemma", "category")
+    first = join_lookup(occ, cats, "lemma", how="inner").groupBy("_text").agg(
         F.min_by("category", "pos").alias("category"))
     labelled = first.select("_text", "category")
     return df.join(labelled, df[text_col].eqNullSafe(labelled["_text"]), how="left").select(key, "category")

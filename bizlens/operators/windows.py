@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast: bool = True) -> DataFrame:
-    """Inner join on ``keys`` where a null key matches a null key (group keys may be null)."""
+    """Inner join on ``keys`` where a null key matches a null key (group keys may be null).
+
+    Used to attach small per-group tables (cut points, offsets, sizes: at most
+    ``groups x buckets`` rows) to many rows.  They are broadcast, because a
+    shuffle join on a handful of group keys would put each group's rows on a
+    single task.
+    """
     renamed = right
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"_r_{k}")
