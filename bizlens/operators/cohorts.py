@@ -32,9 +32,14 @@ def active_users(df: DataFrame, user: str, time: str) -> DataFrame:
 
 
 def sessions_per_user(sessions: DataFrame, user: str, time: str) -> DataFrame:
-    """Per day of ``time``: sessions (rows), distinct users and their ratio."""
-    return (sessions.groupBy(F.to_date(F.col(time)).alias("day"))
-            .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct(user).alias("users"))
+    """Per day of ``time``: sessions (rows), distinct users and their ratio.
+
+    Sessions are first counted per (day, user), so the distinct user count is
+    a plain count of those pairs and a very active user arrives as one row.
+    """
+    per_user = sessions.groupBy(F.to_date(F.col(time)).alias("day"), F.col(user)).agg(F.count(F.lit(1)).alias("_n"))
+    return (per_user.groupBy("day").agg(F.sum("_n").cast("long").alias("sessions"),
+                                        F.count(F.lit(1)).cast("long").alias("users"))
             .withColumn("sessions_per_user", safe_ratio(F.col("sessions"), F.col("users"))))
 
 

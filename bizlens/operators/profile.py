@@ -88,12 +88,23 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def cardinality_profile(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = False) -> DataFrame:
     """Distinct non-null values and nulls per column, in table order."""
     cols = list(cols) if cols else df.columns
-    dist = (lambda c: F.approx_count_distinct(c)) if approx else (lambda c: F.count_distinct(c))
-    wide = df.agg(*[dist(c).alias(f"d{i}") for i, c in enumerate(cols)],
-                  *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("long").alias("distinct"),
-                        F.col(f"n{i}").cast("long").alias("nulls")) for i, c in enumerate(cols)]
-    return _long_rows(wide, entries)
+    if approx:
+        wide = df.agg(*[F.approx_count_distinct(c).alias(f"d{i}") for i, c in enumerate(cols)],
+                      *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
+        entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("long").alias("distinct"),
+                            F.col(f"n{i}").cast("long").alias("nulls")) for i, c in enumerate(cols)]
+        return _long_rows(wide, entries)
+    # Exact: one grouping per column (each reads only its own column and shuffles its distinct
+    # values after a map-side reduction), instead of expanding every row once per column.
+    parts = [df.select(c).distinct().agg(F.count(F.col(c)).cast("long").alias("distinct")).select(
+        F.lit(c).alias("column_name"), "distinct") for c in cols]
+    distinct = parts[0]
+    for p in parts[1:]:
+        distinct = distinct.unionByName(p)
+    wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
+    nulls = _long_rows(wide, [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("long").alias("nulls"))
+                              for i, c in enumerate(cols)])
+    return distinct.join(nulls, on="column_name").select("column_name", "distinct", "nulls")
 
 
 def case_variant_report(df: DataFrame, col: str) -> DataFrame:

@@ -26,8 +26,9 @@ def _lemmas(df: DataFrame, key: str, text_col: str, lexicon: DataFrame) -> DataF
 def lemma_vocabulary(df: DataFrame, key: str, text_col: str, lexicon: DataFrame) -> DataFrame:
     """Distinct lemmas over all texts: ``lemma, occurrences, texts`` (texts = rows containing it)."""
     occ = _lemmas(df, key, text_col, lexicon)
-    return occ.groupBy("lemma").agg(F.count(F.lit(1)).cast("long").alias("occurrences"),
-                                    F.count_distinct(key).cast("long").alias("texts"))
+    per_text = occ.groupBy("lemma", key).agg(F.count(F.lit(1)).alias("_n"))
+    return per_text.groupBy("lemma").agg(F.sum("_n").cast("long").alias("occurrences"),
+                                         F.count(F.lit(1)).cast("long").alias("texts"))
 
 
 def categorize_text(df: DataFrame, key: str, text_col: str, lexicon: DataFrame, categories: DataFrame) -> DataFrame:

@@ -237,13 +237,20 @@ def feed_event_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_topic_readers_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct readers (HyperLogLog++, relative std ``rsd``) and exact events per topic and day."""
+    """Approximate distinct readers (HyperLogLog++, relative std ``rsd``) and exact events per topic and day.
+
+    The sketch and the exact distinct count run as two aggregations joined on
+    (topic, day): mixing them in one aggregation makes Spark expand every row
+    for the distinct count and carry the sketch through that expansion.
+    """
     log = _log(spark, tables_dir, ["item_topic", "user_id", "event_id", "ts"])
     keyed = log.where(F.col("item_topic").isNotNull() & F.col("user_id").isNotNull())
     day = F.date_from_unix_date(F.floor(epoch_ms_to_seconds(F.col("ts")) / 86400).cast("int"))
-    return keyed.groupBy("item_topic", day.alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("readers_estimate"),
-        F.count_distinct("event_id").cast("long").alias("events"))
+    rows = keyed.select("item_topic", day.alias("day"), "user_id", "event_id")
+    readers = rows.groupBy("item_topic", "day").agg(
+        F.approx_count_distinct("user_id", rsd).cast("double").alias("readers_estimate"))
+    events = rows.groupBy("item_topic", "day").agg(F.count_distinct("event_id").cast("long").alias("events"))
+    return readers.join(events, on=["item_topic", "day"])
 
 
 def feed_cardinality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,3 +97,38 @@ def test_streams_survive_restart_and_equal_batch(spark, sf_small):
         q = start(spark, src + "/*", os.path.join(base, name), os.path.join(base, name + "_ck"), max_files_per_trigger=1)
         q.awaitTermination()
         assert _rows(feed_rollups.read_rollup(spark, os.path.join(base, name), table_cols)) == _rows(batch)
+
+
+def test_approximate_readers_stay_within_tolerance(spark, odd_dir):
+    from bizlens.functions.timefn import epoch_ms_to_seconds
+    got = {(r.item_topic, r.day): (r.readers_estimate, r.events) for r in feed.feed_topic_readers_approx(spark, odd_dir).collect()}
+    log = read_table(spark, odd_dir, "feed_log").where(F.col("item_topic").isNotNull() & F.col("user_id").isNotNull())
+    day = F.date_from_unix_date(F.floor(epoch_ms_to_seconds(F.col("ts")) / 86400).cast("int"))
+    exact = log.groupBy("item_topic", day.alias("day")).agg(F.count_distinct("user_id").alias("u"),
+                                                            F.count_distinct("event_id").alias("e")).collect()
+    assert len(exact) == len(got)
+    for r in exact:
+        est, events = got[(r.item_topic, r.day)]
+        assert events == r.e
+        assert abs(est - r.u) <= (2 if r.u < 20 else 0.1 * r.u)
+
+
+def test_approximate_session_percentiles_rank_within_one_percent(spark, sf_small):
+    import math
+    from bizlens.plans import ticket
+    from bizlens.functions.timefn import elapsed_seconds, month_start
+    got = {(r.device, r.month): r for r in ticket.ticket_session_quantiles_approx(spark, sf_small).collect()}
+    s = ticket._sessions(spark, sf_small).select("device", month_start(F.col("start_ts")).alias("month"),
+                                               elapsed_seconds(F.col("start_ts"), F.col("end_ts")).alias("len"))
+    groups = {}
+    for r in s.collect():
+        groups.setdefault((r.device, r.month), []).append(r.len)
+    assert set(groups) == set(got)
+    for k, lens in groups.items():
+        lens.sort()
+        n = len(lens)
+        assert got[k].sessions == n
+        for p, est in ((0.5, got[k].p50), (0.9, got[k].p90), (0.99, got[k].p99)):
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, v in enumerate(lens) if v == est]
+            assert ranks and min(abs(rk - target) for rk in ranks) <= max(1, 0.01 * n)
