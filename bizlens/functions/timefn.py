@@ -2,7 +2,7 @@
 
 All of them are independent of the session time zone: naive timestamps
 (``timestamp_ntz``) are built from epoch seconds with interval arithmetic,
-and differences are taken with ``timestamp_diff``, so a job returns the same
+and differences are taken from calendar fields, so a job returns the same
 wall-clock values whatever zone the cluster runs in.
 """
 
@@ -39,14 +39,31 @@ def minute_bucket_seconds(seconds: Column) -> Column:
     return (F.rint(seconds / F.lit(60.0)) * F.lit(60)).cast("long")
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a naive timestamp, read field by field.
+
+    ``timestamp_diff`` converts naive timestamps to instants in the session
+    zone first, which shifts differences across daylight-saving changes;
+    calendar fields of a naive timestamp carry no zone.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = days * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def elapsed_seconds(start: Column, end: Column) -> Column:
-    """True elapsed whole seconds from ``start`` to ``end`` (days included, may be negative)."""
-    return F.timestamp_diff("SECOND", start, end)
+    """True elapsed whole seconds from ``start`` to ``end`` (days included, may be negative, truncated toward zero)."""
+    return _trunc_div(epoch_micros(end) - epoch_micros(start), 1_000_000)
 
 
 def whole_hours_between(start: Column, end: Column) -> Column:
     """Whole hours from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("HOUR", start, end)
+    return _trunc_div(epoch_micros(end) - epoch_micros(start), 3_600_000_000)
+
+
+def _trunc_div(x: Column, d: int) -> Column:
+    """Integer division truncated toward zero."""
+    return (F.when(x >= 0, F.floor(x / F.lit(d))).otherwise(-F.floor(-x / F.lit(d)))).cast("long")
 
 
 def wall_clock_date(text: Column) -> Column:

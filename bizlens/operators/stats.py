@@ -219,22 +219,31 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     groups) are broadcast back to the values.  Without ``by`` the whole table
     is one group.
     """
-    keys = list(by) or ["_all"]
+    keys = list(by)
     v = F.col(value).cast("double")
-    vals = df.select(*(by or [F.lit(0).alias("_all")]), v.alias("_v")).where(F.col("_v").isNotNull())
+    vals = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
     q = exact_quantiles(vals, "_v", [0.25, 0.5, 0.75], by=keys, out_col="_q")
     q = q.select(*keys, F.col("n").alias("rows"), F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"))
     q = (q.withColumn("iqr", F.col("q3") - F.col("q1"))
          .withColumn("lower_fence", F.col("q1") - 1.5 * F.col("iqr"))
          .withColumn("upper_fence", F.col("q3") + 1.5 * F.col("iqr")))
-    joined = join_null_safe(vals, q.select(*keys, "lower_fence", "upper_fence"), keys)
+    whiskers = [F.min(F.when(F.col("_in"), F.col("_v"))).alias("lower_whisker"),
+                F.max(F.when(F.col("_in"), F.col("_v"))).alias("upper_whisker"),
+                F.count_if(~F.col("_in")).alias("outliers")]
     inside = (F.col("_v") >= F.col("lower_fence")) & (F.col("_v") <= F.col("upper_fence"))
-    w = joined.groupBy(*keys).agg(F.min(F.when(inside, F.col("_v"))).alias("lower_whisker"),
-                                  F.max(F.when(inside, F.col("_v"))).alias("upper_whisker"),
-                                  F.count_if(~inside).alias("outliers"))
-    out = join_null_safe(q, w, keys)
-    return out.drop("_all") if not by else out
+    if by:
+        joined = join_null_safe(vals, q.select(*keys, "lower_fence", "upper_fence"), keys).withColumn("_in", inside)
+        return join_null_safe(q, joined.groupBy(*keys).agg(*whiskers), keys)
+    # One group: its quartile row is one small row, used as literals, so no join is needed.
+    cols = q.columns
+    row = q.first()
+    if row is None:
+        return q.select(*cols, *[F.lit(None).cast(t).alias(n) for n, t in
+                                 (("lower_whisker", "double"), ("upper_whisker", "double"), ("outliers", "long"))])
+    lit = {c: F.lit(row[c]).cast("long" if c == "rows" else "double") for c in cols}
+    w = vals.withColumn("_in", (F.col("_v") >= lit["lower_fence"]) & (F.col("_v") <= lit["upper_fence"]))
+    return w.agg(*whiskers).select(*[lit[c].alias(c) for c in cols], "lower_whisker", "upper_whisker", "outliers")
 
 
 def density_curve(df: DataFrame, value: str, grid_start: int = 0, grid_stop: int = 200,

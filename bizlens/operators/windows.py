@@ -63,8 +63,14 @@ def cumulative_before(df: DataFrame, order_col: str, weight_cols: Sequence[str],
     if not by:
         keyed = keyed.withColumn("_all", F.lit(0))
     bounds = range_bounds(keyed, "_ord", buckets, keys)
-    keyed = join_null_safe(keyed, bounds, keys).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_ord")))).drop("_bounds")
+    if by:
+        keyed = join_null_safe(keyed, bounds, keys)
+    else:
+        # One group: its cut points are a bounded list, used as a literal array.
+        row = bounds.first()
+        cuts = sorted({float(b) for b in (row["_bounds"] or []) if b is not None}) if row else []
+        keyed = keyed.withColumn("_bounds", F.array(*[F.lit(b) for b in cuts]).cast("array<double>"))
+    keyed = keyed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_ord")))).drop("_bounds")
     inner = Window.partitionBy(*keys, "_bucket").orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
     for w in weight_cols:
         keyed = keyed.withColumn(f"_{w}_in", F.coalesce(F.sum(w).over(inner), F.lit(0)))
@@ -91,13 +97,16 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     whose running interval holds its rank.
     """
     by = list(by)
-    keys = by or ["_all"]
-    vals = df.select(*(by or [F.lit(0).alias("_all")]), F.col(value).cast("double").alias("_v")).where(
+    vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = cumulative_before(counts, "_v", ["_c"], by=keys)
-    sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("n"))
-    joined = join_null_safe(ranked, sizes, keys)
+    counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = cumulative_before(counts, "_v", ["_c"], by=by)
+    sizes = counts.groupBy(*by).agg(F.sum("_c").alias("n"))
+    if by:
+        joined = join_null_safe(ranked, sizes, by)
+    else:
+        row = sizes.first()
+        joined = ranked.withColumn("n", F.lit(row["n"] if row and row["n"] is not None else 0).cast("long"))
     picks = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("n") - 1)
@@ -106,10 +115,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
         picks += [F.max(F.when(holds(lo), F.col("_v"))).alias(f"_lo{i}"),
                   F.max(F.when(holds(hi), F.col("_v"))).alias(f"_hi{i}"),
                   F.first(pos - lo).alias(f"_f{i}")]
-    agg = joined.groupBy(*keys, "n").agg(*picks)
+    agg = joined.groupBy(*by, "n").agg(*picks)
     qs = [F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")) for i in range(len(probs))]
-    out = agg.select(*keys, F.col("n").cast("long").alias("n"), F.array(*qs).alias(out_col))
-    return out.drop("_all") if not by else out
+    return agg.select(*by, F.col("n").cast("long").alias("n"), F.array(*qs).alias(out_col))
 
 
 def global_rank(df: DataFrame, value_col: str, out_col: str = "rank", descending: bool = True,

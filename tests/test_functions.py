@@ -86,3 +86,16 @@ def test_tail_probabilities_match_known_values(spark):
     assert abs(r["t"] - 0.0213) < 5e-5
     assert math.isclose(r["c"], 0.5 * math.erfc(-1 / math.sqrt(2)), rel_tol=1e-12)
     assert r["c0"] is None
+
+
+def test_elapsed_time_ignores_daylight_saving_in_session_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([(dt.datetime(2025, 3, 9, 1, 0), dt.datetime(2025, 3, 9, 3, 0, 0, 500000))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        r = df.select(elapsed_seconds(F.col("a"), F.col("b")), whole_hours_between(F.col("a"), F.col("b")),
+                      elapsed_seconds(F.col("b"), F.col("a"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert tuple(r) == (7200, 2, -7200)

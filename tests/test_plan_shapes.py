@@ -21,3 +21,35 @@ def test_range_scan_pushes_ts_filter_and_prunes_columns(spark, sf_small):
     plan = _plan(feed.visits_rollup(part))
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in plan
     assert "ReadSchema: struct<event_id:bigint,age_segment:string,item_topic:string,source_topic:string,ts:bigint>" in plan
+
+
+import pytest
+
+from bizlens.plans import ab_test, call_centre, coverage, documents, feed, gym, mobile
+
+WRITING_OR_LEARNING = {"call_log_clean", "ticket_visits_clean", "feed_log_ingest", "feed_rollup_refresh",
+                       "gym_churn_logistic", "gym_churn_forest", "gym_classification_metrics", "gym_kmeans_segments",
+                       "gym_hierarchical_segments", "gym_cluster_profile", "call_agent_clusters",
+                       "call_cluster_profile", "gym_correlation_matrix", "ticket_revenue_density"}
+
+
+def _jobs():
+    import inspect
+    out = []
+    for module in (ab_test, call_centre, coverage, documents, feed, gym, mobile, ticket):
+        for name in sorted(dir(module)):
+            fn = getattr(module, name)
+            if (callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_")
+                    and name.split("_")[0] in {"ab", "call", "tables", "documents", "feed", "gym", "mobile", "ticket",
+                                               "visits", "session", "subscribers"}
+                    and name not in WRITING_OR_LEARNING and name != "feed_log_from_database"
+                    and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]):
+                out.append(pytest.param(fn, id=name))
+    return out
+
+
+@pytest.mark.parametrize("job", _jobs())
+def test_job_plan_has_no_pairs_and_no_python(spark, sf_small, job):
+    plan = _plan(job(spark, sf_small))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in plan, bad
