@@ -271,8 +271,10 @@ def call_log_cast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "date": ("timestamp", F.try_to_timestamp(text("date"), F.lit("yyyy-MM-dd HH:mm:ssXXX"))),
         "direction": ("boolean", F.when(text("direction") == "in", F.lit(True)).when(text("direction") == "out", F.lit(False))),
     }
-    for c in ("user_id", "operator_id", "calls_count", "call_duration", "total_call_duration"):
-        casts[c] = ("int", text(c).try_cast("int"))
+    # Integer columns are those of Spark type int; the 64-bit ids are bigint and keep that type.
+    for f in raw.schema.fields:
+        if f.dataType.simpleString() == "int":
+            casts[f.name] = ("int", text(f.name).try_cast("int"))
     return cast_report(raw, casts)
 
 
@@ -411,16 +413,12 @@ UNION ALL SELECT 'operator_present', v6, v6 / n FROM r
 CALL_LOG_CAST_REPORT_SQL = """
 WITH f AS (SELECT count(*) FILTER (WHERE try_strptime(date, '%Y-%m-%d %H:%M:%S%z') IS NULL) AS f_date,
                   count(*) FILTER (WHERE direction IS NULL OR direction NOT IN ('in', 'out')) AS f_direction,
-                  count(*) FILTER (WHERE try_cast(user_id AS INTEGER) IS NULL) AS f_user_id,
-                  count(*) FILTER (WHERE try_cast(operator_id AS INTEGER) IS NULL) AS f_operator_id,
                   count(*) FILTER (WHERE try_cast(calls_count AS INTEGER) IS NULL) AS f_calls_count,
                   count(*) FILTER (WHERE try_cast(call_duration AS INTEGER) IS NULL) AS f_call_duration,
                   count(*) FILTER (WHERE try_cast(total_call_duration AS INTEGER) IS NULL) AS f_total_call_duration
            FROM call_log)
 SELECT 'date' AS column_name, 'timestamp' AS target_type, f_date AS failures, f_date = 0 AS castable FROM f
 UNION ALL SELECT 'direction', 'boolean', f_direction, f_direction = 0 FROM f
-UNION ALL SELECT 'user_id', 'int', f_user_id, f_user_id = 0 FROM f
-UNION ALL SELECT 'operator_id', 'int', f_operator_id, f_operator_id = 0 FROM f
 UNION ALL SELECT 'calls_count', 'int', f_calls_count, f_calls_count = 0 FROM f
 UNION ALL SELECT 'call_duration', 'int', f_call_duration, f_call_duration = 0 FROM f
 UNION ALL SELECT 'total_call_duration', 'int', f_total_call_duration, f_total_call_duration = 0 FROM f
