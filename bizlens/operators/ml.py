@@ -90,7 +90,6 @@ def kmeans_segments(df: DataFrame, key: str, features: Sequence[str], k: int, se
     ascending first coordinate of their centroid, which makes labels
     reproducible.  Each Lloyd step is one aggregation returning k rows.
     """
-    import numpy as np
     from pyspark.ml.clustering import KMeans
 
     features = list(features)

@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 
 def _long_rows(wide: DataFrame, entries: list[Column]) -> DataFrame:
@@ -80,7 +79,6 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     out = counts.groupBy("column_name").agg(
         F.sum("n").cast("long").alias("count"), F.count(F.lit(1)).cast("long").alias("distinct"),
         F.min_by(F.struct(F.col("value"), F.col("n")), F.struct(-F.col("n"), F.col("value"))).alias("_top"))
-    order = {c: i for i, c in enumerate(cols)}
     return out.select("column_name", "count", "distinct", F.col("_top.value").alias("top"),
                       F.col("_top.n").cast("long").alias("freq"))
 
