@@ -64,3 +64,19 @@ def aggregate_twice(df: DataFrame, inner_keys: Sequence[str], inner: Sequence[Co
     """Aggregate per inner group, then aggregate those results per outer group
     (an unweighted mean of per-group results)."""
     return df.groupBy(*inner_keys).agg(*inner).groupBy(*outer_keys).agg(*outer)
+
+
+def quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (), approx: bool = False,
+              accuracy: int = 10000) -> DataFrame:
+    """Linearly interpolated quantiles per group: ``(*by, n, q)``.
+
+    Exact by default (distributed, see
+    :func:`bizlens.operators.windows.exact_quantiles`); ``approx=True`` uses the
+    bounded ``percentile_approx`` sketch, whose values are data points with a
+    rank error of about ``1 / accuracy``.
+    """
+    if not approx:
+        from bizlens.operators.windows import exact_quantiles
+        return exact_quantiles(df, col, probs, by=by)
+    return df.groupBy(*by).agg(F.count(col).cast("long").alias("n"),
+                               F.percentile_approx(F.col(col).cast("double"), list(probs), accuracy).alias("q"))

@@ -1,7 +1,7 @@
 """Readers and writers."""
 
-from bizlens.sources.tables import read_table, read_with_schema, stream_source_path
+from bizlens.sources.tables import from_rows, read_table, read_with_schema, stream_source_path
 from bizlens.sources.files import read_csv, read_delimited
 from bizlens.sources.jdbc import read_jdbc, write_jdbc
 from bizlens.sources.html import extract_html_table
-from bizlens.sources.sinks import append_table, overwrite_table, replace_partitions
+from bizlens.sources.sinks import append_table, overwrite_table, replace_partitions, replace_time_range

@@ -49,7 +49,7 @@ def replace_partitions(spark: SparkSession, new_rows: DataFrame, path: str, part
     values = list(partitions)
     if not values:
         return
-    exists = os.path.exists(path) if "://" not in path else _hadoop_exists(spark, path)
+    exists = _hadoop_exists(spark, path)
     combined = new_rows
     if exists and keep_existing is not None:
         stored = spark.read.parquet(path).where(F.col(partition_col).isin(values)).where(keep_existing)
@@ -78,3 +78,26 @@ def _hadoop_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def replace_time_range(spark: SparkSession, new_rows: DataFrame, path: str, time_col: str, start, end,
+                       partition_col: str = "dt_date") -> None:
+    """Replace the rows with ``start <= time_col <= end`` of a date-partitioned table by ``new_rows``.
+
+    ``new_rows`` must hold exactly the recomputed rows of the range (with the
+    partition column).  Stored rows of the touched dates outside the range are
+    kept; rerunning with the same rows leaves the table unchanged.
+    """
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    def parse(v):
+        return dt.datetime.fromisoformat(v) if isinstance(v, str) else v
+
+    s, e = parse(start), parse(end)
+    lo = F.lit(s.isoformat(sep=" ")).cast("timestamp_ntz")
+    hi = F.lit(e.isoformat(sep=" ")).cast("timestamp_ntz")
+    days = [(s.date() + dt.timedelta(days=i)) for i in range((e.date() - s.date()).days + 1)]
+    outside = ~((F.col(time_col) >= lo) & (F.col(time_col) <= hi))
+    replace_partitions(spark, new_rows, path, partition_col, days, outside)

@@ -132,3 +132,19 @@ def test_approximate_session_percentiles_rank_within_one_percent(spark, sf_small
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(lens) if v == est]
             assert ranks and min(abs(rk - target) for rk in ranks) <= max(1, 0.01 * n)
+
+
+def test_replace_time_range_keeps_rows_outside(spark):
+    import datetime as dt
+    from bizlens.sources.sinks import replace_time_range
+    base = _scratch()
+    path = os.path.join(base, "t")
+    rows = [(dt.datetime(2026, 2, 5, h, 0), h) for h in range(24)]
+    df = spark.createDataFrame(rows, "dt timestamp_ntz, v long").withColumn("dt_date", F.to_date("dt"))
+    df.write.partitionBy("dt_date").parquet(path)
+    new = spark.createDataFrame([(dt.datetime(2026, 2, 5, 10, 0), 100)], "dt timestamp_ntz, v long").withColumn(
+        "dt_date", F.to_date("dt"))
+    for _ in range(2):
+        replace_time_range(spark, new, path, "dt", "2026-02-05 09:30:00", "2026-02-05 11:00:00")
+        got = {r.dt.hour: r.v for r in spark.read.parquet(path).collect()}
+        assert got == {**{h: h for h in range(24) if h not in (10, 11)}, 10: 100}

@@ -102,3 +102,12 @@ def test_listing_features_and_distance(spark):
     per_km, summary = distance_profile(df, "dist", "price", 3.0)
     assert {r.km for r in per_km.collect()} == {1, 10}
     assert {r.scope: r["count"] for r in summary.collect()} == {"all": 2, "centre": 1}
+
+
+def test_quantiles_exact_and_approximate(spark):
+    from bizlens.operators.aggregates import quantiles
+    df = spark.createDataFrame([(float(x),) for x in (1, 2, 3, 10)], "v double")
+    import math
+    q = quantiles(df, "v", [0.5, 0.95]).first().q
+    assert q[0] == 2.5 and math.isclose(q[1], 8.95, rel_tol=1e-12)
+    assert quantiles(df, "v", [0.5], approx=True).first().q == [2.0]
