@@ -69,14 +69,18 @@ def _assemble(df: DataFrame, features: Sequence[str], out: str = "features") ->
 
 
 def _nearest(features: Sequence[str], centers) -> Column:
-    """Struct (squared distance, index) of the nearest centre; ties go to the lower index."""
-    cands = []
-    for j, c in enumerate(centers):
-        d = F.lit(0.0)
-        for f, v in zip(features, c):
-            d = d + F.pow(F.col(f).cast("double") - F.lit(float(v)), 2)
-        cands.append(F.struct(d.alias("d2"), F.lit(j).alias("j")))
-    return F.array_min(F.array(*cands))
+    """Struct (squared distance, index) of the nearest centre; ties go to the lower index.
+
+    The centres are one array literal, which generated code holds by
+    reference: successive Lloyd steps reuse the same compiled code instead of
+    compiling new code for every set of centre values.
+    """
+    x = F.array(*[F.col(f).cast("double") for f in features])
+    cs = F.lit([[float(v) for v in c] for c in centers]).cast("array<array<double>>")
+    d2 = F.transform(cs, lambda c, j: F.struct(
+        F.aggregate(F.zip_with(c, x, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v).alias("d2"),
+        j.alias("j")))
+    return F.array_min(d2)
 
 
 def kmeans_segments(df: DataFrame, key: str, features: Sequence[str], k: int, seed: int,
