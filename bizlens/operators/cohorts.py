@@ -89,9 +89,12 @@ def time_to_first_purchase(visits: DataFrame, orders: DataFrame, user: str, visi
     fo = orders.groupBy(F.col(user).alias("_u")).agg(F.min(order_time).alias("_fo"))
     both = fv.join(fo, on="_u", how="inner").select(
         month_start(F.col("_fv")).alias("cohort"), whole_hours_between(F.col("_fv"), F.col("_fo")).alias("_h"))
-    per = exact_quantiles(both, "_h", [0.5], by=["cohort"])
-    overall = exact_quantiles(both, "_h", [0.5]).select(F.lit(None).cast("date").alias("cohort"), "n", "q")
-    return per.unionByName(overall).select("cohort", F.col("n").alias("buyers"), F.col("q")[0].alias("median_hours"))
+    # Each buyer is counted in its cohort and once more in the all-buyers group, so one quantile pass serves both.
+    groups = both.select(F.explode(F.array(
+        F.struct(F.lit(False).alias("_all"), F.col("cohort").alias("cohort")),
+        F.struct(F.lit(True).alias("_all"), F.lit(None).cast("date").alias("cohort")))).alias("g"), "_h")
+    med = exact_quantiles(groups.select("g._all", "g.cohort", "_h"), "_h", [0.5], by=["_all", "cohort"])
+    return med.select("cohort", F.col("n").alias("buyers"), F.col("q")[0].alias("median_hours"))
 
 
 def cohort_orders(orders: DataFrame, user: str, time: str, revenue: str | None = None) -> DataFrame:
