@@ -9,20 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _partitioned_writer(df: DataFrame, mode: str, partition_by: Sequence[str]):
+    if not partition_by:
+        return df.write.mode(mode)
+    # Cluster rows by partition value before writing so each task writes few partitions (no
+    # tasks x partitions small files); adaptive execution splits an oversized partition value
+    # into several tasks and merges small ones.
+    return df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
+
+
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows to a Parquet table."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _partitioned_writer(df, "append", partition_by).parquet(path)
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a whole Parquet table; rerunning a full load gives the same table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _partitioned_writer(df, "overwrite", partition_by).parquet(path)
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
@@ -55,7 +58,7 @@ def replace_partitions(spark: SparkSession, new_rows: DataFrame, path: str, part
         stored = spark.read.parquet(path).where(F.col(partition_col).isin(values)).where(keep_existing)
         combined = new_rows.unionByName(stored.select(*new_rows.columns))
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    combined.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    _partitioned_writer(combined, "overwrite", [partition_col]).parquet(staging)
     try:
         staged = spark.read.parquet(staging).select(*new_rows.columns)
         present = {r[0] for r in staged.select(partition_col).distinct().collect()}
