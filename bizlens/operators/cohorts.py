@@ -31,6 +31,13 @@ def active_users(df: DataFrame, user: str, time: str) -> DataFrame:
     return exploded.groupBy("grain", "period_start").agg(F.count_distinct("_u").alias("active_users"))
 
 
+def mean_active_users(active: DataFrame) -> DataFrame:
+    """Mean of the daily, weekly and monthly active-user counts over the periods that have activity
+    (not truncated): ``grain, periods, mean_active_users``."""
+    return active.groupBy("grain").agg(F.count(F.lit(1)).cast("long").alias("periods"),
+                                       F.avg(F.col("active_users").cast("double")).alias("mean_active_users"))
+
+
 def sessions_per_user(sessions: DataFrame, user: str, time: str) -> DataFrame:
     """Per day of ``time``: sessions (rows), distinct users and their ratio.
 

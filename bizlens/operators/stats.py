@@ -61,8 +61,12 @@ def proportion_z_test(df: DataFrame, x_a: str = "x_a", n_a: str = "n_a", x_b: st
 
 
 def mann_whitney(df: DataFrame, value: str, in_a: Column, in_b: Column, weight: Column | None = None,
-                 by: Sequence[str] = (), alpha: float = 0.05) -> DataFrame:
-    """Two-sided Mann-Whitney U test, normal approximation with tie and continuity correction.
+                 by: Sequence[str] = (), alpha: float = 0.05, alternative: str = "two-sided") -> DataFrame:
+    """Mann-Whitney U test, normal approximation with tie and continuity correction.
+
+    ``alternative`` is ``two-sided`` (default), ``greater`` (sample a tends to
+    be larger) or ``less``; one-sided p-values use the continuity correction
+    toward the null.
 
     Each input row is an observation (or ``weight`` identical observations).
     Observations are totalled per distinct value and group first, so the
@@ -92,11 +96,17 @@ def mann_whitney(df: DataFrame, value: str, in_a: Column, in_b: Column, weight:
     n = na + nb
     u = F.col("_r_a") - na * (na + 1.0) / 2.0
     var = na * nb / 12.0 * (n + 1.0 - F.try_divide(F.col("_ties"), n * (n - 1.0)))
-    out = (agg.withColumn("u_statistic", u)
-           .withColumn("_sigma", F.sqrt(var))
-           .withColumn("z", F.when(F.col("_sigma") > 0,
-                                   (F.abs(F.col("u_statistic") - na * nb / 2.0) - 0.5) / F.col("_sigma")))
-           .withColumn("p_value", upper_normal_p(F.col("z"))))
+    out = agg.withColumn("u_statistic", u).withColumn("_sigma", F.sqrt(var))
+    dev = F.col("u_statistic") - na * nb / 2.0
+    if alternative == "two-sided":
+        out = (out.withColumn("z", F.when(F.col("_sigma") > 0, (F.abs(dev) - 0.5) / F.col("_sigma")))
+               .withColumn("p_value", upper_normal_p(F.col("z"))))
+    elif alternative in ("greater", "less"):
+        signed = dev - 0.5 if alternative == "greater" else -(dev + 0.5)
+        out = (out.withColumn("z", F.when(F.col("_sigma") > 0, signed / F.col("_sigma")))
+               .withColumn("p_value", normal_cdf(-F.col("z"), F.lit(0.0), F.lit(1.0))))
+    else:
+        raise ValueError(f"unknown alternative {alternative}")
     return out.select(*by, "n_a", "n_b",
                       F.try_divide(F.col("_sum_a"), na).alias("mean_a"),
                       F.try_divide(F.col("_sum_b"), nb).alias("mean_b"),

@@ -30,11 +30,15 @@ def tariff_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(TARIFFS, TARIFF_SCHEMA)
 
 
-def monthly_usage(subscribers: DataFrame, calls: DataFrame, messages: DataFrame, internet: DataFrame) -> DataFrame:
+def monthly_usage(subscribers: DataFrame, calls: DataFrame, messages: DataFrame, internet: DataFrame,
+                  require_all: bool = False) -> DataFrame:
     """Per (user, month) with any usage: calls, billed minutes, messages and megabytes, with tariff and city.
 
     Zero-length calls and zero-megabyte sessions are dropped; each remaining
     call is billed in whole minutes rounded up and each session in whole MB.
+    ``require_all=True`` keeps only user-months that used all three services
+    (what inner joins of the three monthly tables give); otherwise a missing
+    service counts 0.
     """
     zero = F.lit(0).cast("long")
     c = calls.where(F.col("duration") != 0).select(
@@ -47,6 +51,8 @@ def monthly_usage(subscribers: DataFrame, calls: DataFrame, messages: DataFrame,
         zero.alias("messages"), ceil_units(F.col("mb_used")).alias("mb_used"))
     usage = c.unionByName(m).unionByName(i).groupBy("user_id", "month").agg(
         *[F.sum(x).cast("long").alias(x) for x in ("calls", "minutes", "messages", "mb_used")])
+    if require_all:
+        usage = usage.where((F.col("calls") > 0) & (F.col("messages") > 0) & (F.col("mb_used") > 0))
     subs = subscribers.select("user_id", "tariff", "city")
     return usage.join(subs, on="user_id", how="left").select(
         "user_id", "month", "tariff", "city", "calls", "minutes", "messages", "mb_used")

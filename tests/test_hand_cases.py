@@ -92,3 +92,25 @@ def test_ltv_by_source_counts_an_order_once_per_source(spark, tmp_path):
                           ).write.parquet(str(d / "purchases.parquet"))
     r = ticket.ticket_ltv_by_source(spark, str(d)).first()
     assert (r.source_id, r.buyers, r.revenue, r.ltv) == (1, 1, 10.0, 10.0)
+
+
+def test_review_fanout_and_usage_switches(spark):
+    from bizlens.plans.catalog import item_review_stats
+    ratings = spark.createDataFrame([(1, 7, 3.0), (1, 8, 4.0), (1, 9, 5.0)], "book_id long, username long, rating double")
+    reviews = spark.createDataFrame([(1, 7), (1, 8)], "book_id long, username long")
+    assert item_review_stats(ratings, reviews).first().reviews == 2
+    assert item_review_stats(ratings, reviews, fanout=True).first().reviews == 6
+    subs = spark.createDataFrame([(1, "smart", "x")], "user_id long, tariff string, city string")
+    calls = spark.createDataFrame([(1, dt.date(2025, 3, 2), 1.0), (1, dt.date(2025, 4, 2), 1.0)],
+                                  "user_id long, call_date date, duration double")
+    msgs = spark.createDataFrame([(1, dt.date(2025, 3, 5))], "user_id long, message_date date")
+    net = spark.createDataFrame([(1, dt.date(2025, 3, 1), 5.0)], "user_id long, session_date date, mb_used double")
+    assert monthly_usage(subs, calls, msgs, net).count() == 2
+    assert [r.month for r in monthly_usage(subs, calls, msgs, net, require_all=True).collect()] == [dt.date(2025, 3, 1)]
+
+
+def test_mean_active_users(spark):
+    active = spark.createDataFrame([("day", dt.date(2025, 1, 1), 3), ("day", dt.date(2025, 1, 2), 4),
+                                    ("week", dt.date(2024, 12, 30), 6)], "grain string, period_start date, active_users long")
+    got = {r.grain: (r.periods, r.mean_active_users) for r in cohorts.mean_active_users(active).collect()}
+    assert got == {"day": (2, 3.5), "week": (1, 6.0)}

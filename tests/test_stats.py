@@ -154,3 +154,13 @@ def test_exact_quantiles_keep_null_groups_and_match_numpy(spark):
     for g in {r[0] for r in rows}:
         xs = np.array([v for k, v in rows if k == g])
         assert np.allclose(got[g], np.percentile(xs, [0, 25, 50, 90, 100]))
+
+
+def test_mann_whitney_one_sided_alternatives(spark):
+    df = spark.createDataFrame([("a", float(x)) for x in (5, 6, 7, 8, 9)] + [("b", float(x)) for x in (1, 2, 3, 4, 6)],
+                               "g string, v double")
+    two = mann_whitney(df, "v", F.col("g") == "a", F.col("g") == "b").first()
+    greater = mann_whitney(df, "v", F.col("g") == "a", F.col("g") == "b", alternative="greater").first()
+    less = mann_whitney(df, "v", F.col("g") == "a", F.col("g") == "b", alternative="less").first()
+    assert math.isclose(greater.p_value * 2, two.p_value, rel_tol=1e-9)
+    assert greater.p_value < 0.05 < less.p_value
