@@ -2,7 +2,9 @@
 
 ``run NAME`` runs any job of ``bizlens.plans`` taking ``(spark, tables_dir)``
 and writes its result as Parquet; ``refresh`` replaces a range of the stored
-feed rollups; ``ingest`` publishes the clean feed events.
+feed rollups; ``ingest`` publishes the clean feed events; ``stream`` keeps a
+feed rollup table up to date from arriving log files (restartable from its
+checkpoint).
 """
 
 from __future__ import annotations
@@ -40,6 +42,12 @@ def main(argv=None) -> None:
     i.add_argument("--tables", required=True)
     i.add_argument("--out", required=True)
     i.add_argument("--quarantine", required=True)
+    st = sub.add_parser("stream")
+    st.add_argument("rollup", choices=["visits", "engagement"])
+    st.add_argument("--source", required=True, help="folder (or file) the feed log files arrive in")
+    st.add_argument("--table", required=True)
+    st.add_argument("--checkpoint", required=True)
+    st.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
     args = p.parse_args(argv)
     spark = build_session("bizlens")
     if args.cmd == "run":
@@ -51,6 +59,10 @@ def main(argv=None) -> None:
     elif args.cmd == "ingest":
         from bizlens.plans.feed import feed_log_ingest
         feed_log_ingest(spark, args.tables, args.out, args.quarantine)
+    elif args.cmd == "stream":
+        from bizlens.streaming import feed_rollups
+        start = feed_rollups.stream_visits_rollup if args.rollup == "visits" else feed_rollups.stream_engagement_rollup
+        start(spark, args.source, args.table, args.checkpoint, available_now=not args.continuous).awaitTermination()
 
 
 if __name__ == "__main__":
