@@ -10,7 +10,7 @@ from bizlens.operators.stats import (
 from bizlens.operators.windows import cumulative_before, global_rank
 
 
-def _mw_reference(a, b):
+def _mw_textbook(a, b):
     """Textbook Mann-Whitney with mid-ranks, tie-corrected variance and continuity correction."""
     values = sorted(a + b)
     ranks = {}
@@ -58,14 +58,14 @@ def test_mann_whitney_hand_case(spark):
     assert abs(r.z - 0.9275) < 1e-4 and abs(r.p_value - 0.3537) < 1e-4
 
 
-def test_mann_whitney_matches_reference_on_tied_random_samples(spark):
+def test_mann_whitney_matches_textbook_formula_on_tied_random_samples(spark):
     rng = random.Random(3)
     a = [float(rng.randint(0, 30)) for _ in range(400)]
     b = [float(rng.randint(2, 33)) for _ in range(350)]
     rows = [("a", x) for x in a] + [("b", x) for x in b]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     r = mann_whitney(df, "v", F.col("g") == "a", F.col("g") == "b").first()
-    u, _, z, p = _mw_reference(a, b)
+    u, _, z, p = _mw_textbook(a, b)
     assert math.isclose(r.u_statistic, u, rel_tol=1e-12)
     assert math.isclose(r.z, z, rel_tol=1e-9) and math.isclose(r.p_value, p, rel_tol=1e-9)
     swapped = mann_whitney(df, "v", F.col("g") == "b", F.col("g") == "a").first()
