@@ -47,7 +47,6 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     local = tempfile.mkdtemp(prefix="bizlens-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 
