@@ -111,3 +111,51 @@ def test_quantiles_exact_and_approximate(spark):
     q = quantiles(df, "v", [0.5, 0.95]).first().q
     assert q[0] == 2.5 and math.isclose(q[1], 8.95, rel_tol=1e-12)
     assert quantiles(df, "v", [0.5], approx=True).first().q == [2.0]
+
+
+def test_more_relational_helpers(spark):
+    df = spark.createDataFrame([("a", "A", 1.0), ("a", "B", 3.0), ("b", "A", None), ("c", "B", 5.0)],
+                               "k string, g string, v double")
+    assert [r.k for r in R.sort_rows(df, ["v", "k"], [False, True]).collect()] == ["c", "a", "a", "b"]
+    wide = {r.k: (r.A, r.B) for r in R.pivot_wide(df, ["k"], "g", "v", "sum", values=["A", "B"]).collect()}
+    assert wide == {"a": (1.0, 3.0), "b": (None, None), "c": (None, 5.0)}
+    having = R.group_having(df, ["k"], [F.count("v").alias("n")], F.col("n") >= 2)
+    assert [r.k for r in having.collect()] == ["a"]
+    series = {(r.g, r.k): r.v for r in R.series_by_segment(df, "g", ["k"], "v", "sum").collect()}
+    assert series[("B", "a")] == 3.0
+    counts = R.count_where(df, {"big": F.col("v") > 2, "null_v": F.col("v").isNull()}).first()
+    assert (counts.big, counts.null_v) == (2, 1)
+    means = {r.k: r.v_mean for r in R.group_means(df.drop("g"), "k").collect()}
+    assert means == {"a": 2.0, "b": None, "c": 5.0}
+    other = spark.createDataFrame([("a", 10), ("c", 30)], "k string, w int")
+    assert R.join_natural(df, other).count() == 3
+    assert R.join_left_chain(df, [other, other.withColumnRenamed("w", "w2")], "k").count() == 4
+    aligned = {r.k: (r.v_A, r.v_B) for r in R.align_groups(df, "g", "A", "B", ["k"], ["v"]).collect()}
+    assert aligned == {"a": (1.0, 3.0), "b": (None, None)}
+    assert {r.k: r.v_distinct for r in R.count_distinct_by(df, ["k"], "v").collect()} == {"a": 2, "b": 0, "c": 1}
+    s1 = [r.k for r in R.sample_rows(df, 2, "v", seed=1).collect()]
+    s2 = [r.k for r in R.sample_rows(df.repartition(3), 2, "v", seed=1).collect()]
+    assert s1 == s2 and len(s1) == 2
+
+
+def test_csv_append_and_literal_tables(spark):
+    import os
+    import tempfile
+    from pyspark.sql import types as T
+    from bizlens.sources.files import read_csv
+    from bizlens.sources.sinks import append_table
+    from bizlens.sources.tables import from_rows
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(d, "a.csv"), "w") as f:
+        f.write(",name,score\n0,x,1.5\n1,y,oops\n")
+    inferred = read_csv(spark, d, drop_index=True)
+    assert inferred.columns == ["name", "score"] and inferred.count() == 2
+    schema = T.StructType([T.StructField("idx", T.IntegerType()), T.StructField("name", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
+    typed = sorted((r.name, r.score) for r in read_csv(spark, d, schema=schema).collect())
+    assert typed == [("x", 1.5), ("y", None)]
+    t = from_rows(spark, [("smart", 550), ("ultra", 1950)], "tariff string, fee long")
+    out = os.path.join(d, "tbl")
+    append_table(t, out, partition_by=["tariff"])
+    append_table(t, out, partition_by=["tariff"])
+    assert spark.read.parquet(out).count() == 4
