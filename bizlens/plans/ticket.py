@@ -463,3 +463,13 @@ c AS (SELECT source_id, CAST(sum(CAST(costs AS DECIMAL(38, 10))) AS DOUBLE) AS c
 SELECT source_id, buyers, revenue, costs, CASE WHEN costs <> 0 THEN revenue / costs END AS romi
 FROM l JOIN c USING (source_id)
 """
+
+
+def ticket_mean_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily, weekly and monthly active users over the periods with activity (not truncated)."""
+    return cohorts.mean_active_users(ticket_active_users(spark, tables_dir))
+
+
+TICKET_MEAN_ACTIVE_USERS_SQL = f"""
+SELECT grain, count(*) AS periods, avg(active_users) AS mean_active_users FROM ({TICKET_ACTIVE_USERS_SQL}) a GROUP BY grain
+"""
