@@ -95,3 +95,14 @@ def test_seeded_split_and_cluster_profile(spark):
     rows = spark.createDataFrame([(0, 1.0, 1), (0, 3.0, 0), (1, 5.0, 1)], "c int, x double, y int")
     got = {r.c: (r.size, r.x_mean, r.y_mean) for r in cluster_profile(rows, "c", ["x"], "y").collect()}
     assert got == {0: (2, 2.0, 0.5), 1: (1, 5.0, 1.0)}
+
+
+def test_operator_clusters_follow_the_laws(spark, sf_small):
+    from bizlens.operators.ml import fit_standardizer, standardized
+    from bizlens.plans import call_centre
+    seg = {r.operator_id: r.cluster for r in call_centre.call_agent_clusters(spark, sf_small).collect()}
+    feats = call_centre.call_agent_features(spark, sf_small)
+    stats = fit_standardizer(feats, call_centre.FEATURES)
+    z = feats.select("operator_id", *[standardized(c, stats, 0.0).alias(c) for c in call_centre.FEATURES]).collect()
+    rows = [(seg[r.operator_id], [r[c] for c in call_centre.FEATURES]) for r in z]
+    _check_kmeans_laws(rows, 4)
