@@ -29,10 +29,10 @@ def test_delimited_text_accepts_either_separator(spark):
 def test_html_table_cells_by_header(spark):
     page = ("<html><table id='other'><tr><th>z</th></tr><tr><td>9</td></tr></table>"
             "<TABLE class=x id=\"best\"><tr><th>name</th><th> code </th></tr>"
-            "<tr><td> <b>Alpha</b> </td><td>1</td></tr><tr><td>Beta</td><td>2</td></tr></TABLE></html>")
+            "<tr><td> <b>Alpha</b> </td><td>1</td></tr><tr><td>Beta &amp; Co&nbsp;</td><td>2</td></tr></TABLE></html>")
     pages = spark.createDataFrame([(1, page), (2, "<p>no table</p>")], "page_id long, html string")
     got = sorted(tuple(r) for r in extract_html_table(pages, "best").collect())
-    assert got == [(1, 1, "code", "1"), (1, 1, "name", "Alpha"), (1, 2, "code", "2"), (1, 2, "name", "Beta")]
+    assert got == [(1, 1, "code", "1"), (1, 1, "name", "Alpha"), (1, 2, "code", "2"), (1, 2, "name", "Beta & Co")]
 
 
 def test_jdbc_read_is_independent_of_slices(spark, sf_small):
