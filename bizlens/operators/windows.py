@@ -135,6 +135,32 @@ def global_rank(df: DataFrame, value_col: str, out_col: str = "rank", descending
         out_col, F.when(F.col(value_col).isNull(), last.cast("int")).otherwise(F.col(out_col)))
 
 
+def global_ranks(df: DataFrame, cols: Sequence[str], suffix: str = "_rank", descending: bool = True,
+                 buckets: int = 64) -> DataFrame:
+    """SQL ``rank()`` of several columns at once (nulls last, ties share a rank).
+
+    The distinct values of every column are stacked as (column, value) counts
+    and ranked in a single distributed prefix-sum pass grouped by column, then
+    joined back once per column, instead of one full pass per column.
+    """
+    cols = list(cols)
+    stacked = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_val"))
+                                            for c in cols])).alias("_e")).select("_e.*")
+    counts = stacked.where(F.col("_val").isNotNull()).groupBy("_col", "_val").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = cumulative_before(counts, "_val", ["_n"], by=["_col"], descending=descending, buckets=buckets)
+    ranked = ranked.select("_col", "_val", (F.col("_n_before") + 1).cast("int").alias("_rank"))
+    # Nulls rank after every non-null value: one count per column, a bounded result.
+    last = {r["_col"]: int(r["_last"]) for r in
+            counts.groupBy("_col").agg((F.sum("_n") + 1).alias("_last")).collect()}
+    out = df
+    for c in cols:
+        r = ranked.where(F.col("_col") == c).select(F.col("_val").alias(f"_v_{c}"), F.col("_rank").alias(f"{c}{suffix}"))
+        out = out.join(r, out[c].cast("double") == r[f"_v_{c}"], "left").drop(f"_v_{c}")
+        out = out.withColumn(f"{c}{suffix}", F.when(F.col(c).isNull(), F.lit(last.get(c, 1)))
+                             .otherwise(F.col(f"{c}{suffix}")).cast("int"))
+    return out
+
+
 def running_sum(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
                 suffix: str = "_cum") -> DataFrame:
     """Cumulative totals per key group along ``order``; rows sharing an ``order`` value share a total.

@@ -164,3 +164,13 @@ def test_mann_whitney_one_sided_alternatives(spark):
     less = mann_whitney(df, "v", F.col("g") == "a", F.col("g") == "b", alternative="less").first()
     assert math.isclose(greater.p_value * 2, two.p_value, rel_tol=1e-9)
     assert greater.p_value < 0.05 < less.p_value
+
+
+def test_global_ranks_of_several_columns_match_single_ranks(spark):
+    from bizlens.operators.windows import global_ranks
+    rows = [(i, float(i % 7) if i % 5 else None, float((i * 3) % 11)) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, a double, b double").repartition(4)
+    many = {r.id: (r.a_rank, r.b_rank) for r in global_ranks(df, ["a", "b"]).collect()}
+    one_a = {r.id: r.rank for r in global_rank(df, "a", "rank").collect()}
+    one_b = {r.id: r.rank for r in global_rank(df, "b", "rank").collect()}
+    assert many == {i: (one_a[i], one_b[i]) for i in one_a}
