@@ -58,13 +58,19 @@ def clean_call_log(raw: DataFrame) -> DataFrame:
 
 
 def cleaning_report(raw: DataFrame) -> DataFrame:
-    """Rows removed by each cleaning rule, in rule order: ``(step, rule, removed, rows_left)``."""
+    """Rows removed by each cleaning rule, in rule order: ``(step, rule, removed, rows_left)``.
+
+    Complete rows are counted per distinct row (their multiplicity), so one
+    aggregation over those groups gives the rows before and after removing
+    repeats and the over-a-day rows among the distinct ones.
+    """
     complete = raw.where(F.col("operator_id").isNotNull() & F.col("internal").isNotNull())
-    distinct = complete.distinct()
-    in_day = distinct.where((F.col("call_duration") <= DAY_SECONDS) & (F.col("total_call_duration") <= DAY_SECONDS))
-    counts = (raw.select(F.lit(0).alias("k")).unionByName(complete.select(F.lit(1).alias("k")))
-              .unionByName(distinct.select(F.lit(2).alias("k"))).unionByName(in_day.select(F.lit(3).alias("k")))
-              .groupBy().agg(*[F.count_if(F.col("k") == i).alias(f"c{i}") for i in range(4)]))
+    groups = complete.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    in_day = (F.col("call_duration") <= DAY_SECONDS) & (F.col("total_call_duration") <= DAY_SECONDS)
+    c = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("c1"), F.count(F.lit(1)).alias("c2"),
+                   F.count_if(in_day).alias("c3"))
+    total = raw.agg(F.count(F.lit(1))).scalar()
+    counts = c.withColumn("c0", total)
     names = ["incomplete", "repeated", "over_a_day"]
     entries = [F.struct(F.lit(i + 1).alias("step"), F.lit(n).alias("rule"),
                         (F.col(f"c{i}") - F.col(f"c{i + 1}")).cast("long").alias("removed"),

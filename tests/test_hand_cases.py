@@ -114,3 +114,15 @@ def test_mean_active_users(spark):
                                     ("week", dt.date(2024, 12, 30), 6)], "grain string, period_start date, active_users long")
     got = {r.grain: (r.periods, r.mean_active_users) for r in cohorts.mean_active_users(active).collect()}
     assert got == {"day": (2, 3.5), "week": (1, 6.0)}
+
+
+def test_call_log_cleaning_report_counts(spark):
+    from bizlens.plans.call_centre import CALL_LOG_SCHEMA, clean_call_log, cleaning_report
+    row = (1, "2025-08-02 00:00:00+03:00", "in", False, 5, False, 2, 10, 20)
+    rows = [row, row, (1, "2025-08-02 00:00:00+03:00", "in", None, 5, False, 2, 10, 20),
+            (1, "2025-08-03 00:00:00+03:00", "out", True, 6, False, 1, 90000, 90001),
+            (2, "2025-08-03 00:00:00+03:00", "out", True, None, True, 1, 0, 5)]
+    raw = spark.createDataFrame(rows, CALL_LOG_SCHEMA)
+    got = [(r.rule, r.removed, r.rows_left) for r in cleaning_report(raw).orderBy("step").collect()]
+    assert got == [("incomplete", 2, 3), ("repeated", 1, 2), ("over_a_day", 1, 1)]
+    assert clean_call_log(raw).count() == 1
