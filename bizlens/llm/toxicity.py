@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizlens.llm.storage import stored
-from bizlens.llm.words import BREAKS, text_chunks, words_of
+from bizlens.llm.words import BREAKS, start_hashes, text_chunks, words_of
 
-TERMS = 512
+TERMS = 1024
+STEMS = (4, 5, 6)
 FACTORS = 4
 LEAST_DOCUMENTS = 8
 
@@ -33,15 +34,20 @@ class Machine(NamedTuple):
 
 
 def active_terms(texts: pa.Array, terms: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and term of every distinct term of each text: its hash or, given ``terms``, its place among them."""
+    """Text number and term of every distinct term of each text: its hash or, given ``terms``, its place among them.
+
+    Terms are the words and, for inflected forms, the first letters of longer words.
+    """
     words = words_of(texts, lower=True, breaks=BREAKS)
     text = np.repeat(np.arange(len(texts)), np.diff(words.texts))
-    codes = words.codes
+    starts = [start_hashes(words, length) for length in STEMS]
+    codes = np.concatenate([words.codes, *[s[1] for s in starts]])
+    text = np.concatenate([text, *[text[s[0]] for s in starts]])
     if terms is not None:
-        codes = np.searchsorted(terms, codes)
-        codes[codes == len(terms)] = 0
-        known = terms[codes] == words.codes if len(terms) else np.zeros(len(codes), bool)
-        text, codes = text[known], codes[known]
+        place = np.searchsorted(terms, codes)
+        place[place == len(terms)] = 0
+        known = terms[place] == codes if len(terms) else np.zeros(len(codes), bool)
+        text, codes = text[known], place[known]
     order = np.lexsort((codes, text))
     text, codes = text[order], codes[order]
     new = np.ones(len(order), bool)
@@ -59,7 +65,7 @@ def raw_scores(texts: np.ndarray, places: np.ndarray, n: int, machine: Machine)
 
 
 def fit(texts: np.ndarray, places: np.ndarray, label: np.ndarray, terms: np.ndarray, steps: int = 300,
-        decay: float = 1e-3, seed: int = 3) -> Machine:
+        decay: float = 0.01, seed: int = 3) -> Machine:
     """Logistic loss with weight decay, minimised by Adam over all rows at once."""
     present = np.zeros((len(label), len(terms)), np.float32)
     present[texts, places] = 1
@@ -72,7 +78,7 @@ def fit(texts: np.ndarray, places: np.ndarray, label: np.ndarray, terms: np.ndar
         sums = present @ factors
         raw = constant + present @ weights + ((sums ** 2).sum(1) - present @ (factors ** 2).sum(1)) / 2
         error = ((1 / (1 + np.exp(-raw)) - label) / len(label)).astype(np.float32)
-        slopes = [present.T @ error + decay / len(terms) * weights,
+        slopes = [present.T @ error + decay / len(terms) / 20 * weights,
                   present.T @ (error[:, None] * sums) - (present.T @ error)[:, None] * factors + decay / len(terms) * factors,
                   error.sum(keepdims=True)]
         for value, slope, (mean, square) in zip(values, slopes, moments):

@@ -96,3 +96,10 @@ def run_hashes(codes: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     for i, factor in enumerate(factors[1:], 1):
         total += codes[i:i + n] * factor
     return scramble(total)
+
+
+def start_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which words are longer than ``length`` bytes, and hashes of their first ``length`` bytes with A-Z as a-z."""
+    longer = np.flatnonzero(words.ends - words.begins > length)
+    letters = LOWER_ASCII[words.data[words.begins[longer, None] + np.arange(length)]]
+    return longer, scramble((RANDOM_BYTES[letters] * np.cumprod(np.full(length, PRIME, np.uint64))).sum(1, dtype=np.uint64) + np.uint64(length))
