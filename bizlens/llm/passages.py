@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bizlens.llm.storage import stored
 from bizlens.llm.words import Words, hash_words, run_hashes, text_chunks, words_of
 
 MINIMISER_WORDS = 3
@@ -107,7 +108,11 @@ def _repeats(doc_ids: np.ndarray, firsts: np.ndarray, keys: np.ndarray, window:
     heads = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1]) if len(keys) else np.empty(0, np.int64)
     owner = np.repeat(np.minimum.reduceat(doc_ids, heads), np.diff(np.append(heads, len(keys)))) if len(keys) else doc_ids
     later = doc_ids > owner
-    doc_ids, firsts = doc_ids[later], firsts[later]
+    return _ranges(doc_ids[later], firsts[later], window)
+
+
+def _ranges(doc_ids: np.ndarray, firsts: np.ndarray, window: int) -> pa.RecordBatch:
+    """Windows of the same document that touch or overlap, joined to ranges of words."""
     order = np.lexsort((firsts, doc_ids))
     doc_ids, firsts = doc_ids[order], firsts[order]
     breaks = np.flatnonzero((doc_ids[1:] != doc_ids[:-1]) | (firsts[1:] > firsts[:-1] + window)) + 1
@@ -153,6 +158,22 @@ def _frequent_windows(window: int, frequent: np.ndarray):
     return windows
 
 
+def _common_windows(window: int, keys: np.ndarray, owners: np.ndarray):
+    """Ranges covered by windows with one of the sorted ``keys`` that a smaller document owns."""
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids = batch.column(0).to_numpy()
+            for start, stop in text_chunks(batch.column(1)):
+                words = words_of(batch.column(1).slice(start, stop - start))
+                found = run_hashes(words.codes, window, seed=9)
+                text = np.searchsorted(words.texts, np.arange(len(found)), "right") - 1
+                place = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+                hit = (keys[place] == found) & (doc_ids[start + text] > owners[place]) & (
+                    np.arange(len(found)) + window <= words.texts[text + 1])
+                yield _ranges(doc_ids[start + text[hit]], (np.arange(len(found)) - words.texts[text])[hit], window)
+    return common
+
+
 def _minimisers(window: int):
     def minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,10 +190,11 @@ def _minimisers(window: int):
 def repeated_ranges(docs: DataFrame, window: int = 13) -> DataFrame:
     """``doc_id, first, stop``: word ranges covered by windows that also start in a document with a smaller id.
 
-    Buckets are sized from the amount of text.  Minimisers found in many documents of a survey are set apart:
-    their windows are compared one by one through an aggregation and a join, which Spark can spread even if a
-    third of all documents share a passage.  The survey decides only where windows are compared; every window
-    is compared, whatever it finds.
+    Buckets are sized from the amount of text.  A survey of some documents names frequent minimisers, whose
+    buckets would be too large; their windows are counted one by one instead, with partial sums on the map side.  Those
+    in a large share of all documents are few (at most the windows of ``1 / FREQUENT_SHARE`` average documents), so
+    every task gets a list of them.  The others are joined.  The survey decides only where windows are compared:
+    all of them are, whatever it finds.
     """
     docs = docs.select("doc_id", "text")
     n_docs, n_chars = docs.agg(F.count("*"), F.sum(F.length("text"))).first()
@@ -188,9 +210,17 @@ def repeated_ranges(docs: DataFrame, window: int = 13) -> DataFrame:
     if not len(frequent):
         return found
     single = docs.mapInArrow(_frequent_windows(window, frequent), "doc_id long, first long, key long")
-    owners = single.groupBy("key").agg(F.min("doc_id").alias("owner"))
-    return found.unionByName(single.join(owners, "key").where("doc_id > owner").select(
+    owners = stored(single.groupBy("key").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n")))
+    often = max(50, FREQUENT_SHARE * n_docs)
+    common = owners.where(F.col("n") >= often).select("key", "owner").toPandas()
+    rare = owners.where((F.col("n") < often) & (F.col("n") > 1)).select("key", "owner")
+    found = found.unionByName(single.join(rare, "key").where("doc_id > owner").select(
         "doc_id", "first", (F.col("first") + window).alias("stop")))
+    if not len(common):
+        return found
+    keys, owner = common["key"].to_numpy().view(np.uint64), common["owner"].to_numpy()
+    order = np.argsort(keys)
+    return found.unionByName(docs.mapInArrow(_common_windows(window, keys[order], owner[order]), "doc_id long, first long, stop long"))
 
 
 def covered(n_words: int, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
