@@ -24,6 +24,7 @@ MINIMISER_WORDS = 3
 BUCKET_CHARS = 6_000_000
 SURVEYED_DOCUMENTS = 10_000
 FREQUENT_SHARE = 0.002
+FREQUENT_DOCUMENTS = 50
 BATCH_BYTES = 8_000_000
 BLOB_SCHEMA = "bucket int, blob binary"
 
@@ -201,7 +202,7 @@ def repeated_ranges(docs: DataFrame, window: int = 13) -> DataFrame:
     buckets = max(1, (n_chars or 0) // BUCKET_CHARS)
     share = min(1.0, SURVEYED_DOCUMENTS / max(n_docs, 1))
     surveyed = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) < int(share * (1 << 20))).select("text")
-    many = max(50, FREQUENT_SHARE * share * n_docs)
+    many = max(FREQUENT_DOCUMENTS, FREQUENT_SHARE * share * n_docs)
     # At most as many rows as there are minimisers in 1 / FREQUENT_SHARE average documents.
     frequent = np.sort(np.array([r.minimiser for r in surveyed.mapInArrow(_minimisers(window), "minimiser long")
                                  .groupBy("minimiser").count().where(F.col("count") >= many).collect()], np.int64).view(np.uint64))
@@ -211,7 +212,7 @@ def repeated_ranges(docs: DataFrame, window: int = 13) -> DataFrame:
         return found
     single = docs.mapInArrow(_frequent_windows(window, frequent), "doc_id long, first long, key long")
     owners = stored(single.groupBy("key").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n")))
-    often = max(50, FREQUENT_SHARE * n_docs)
+    often = max(FREQUENT_DOCUMENTS, FREQUENT_SHARE * n_docs)
     common = owners.where(F.col("n") >= often).select("key", "owner").toPandas()
     rare = owners.where((F.col("n") < often) & (F.col("n") > 1)).select("key", "owner")
     found = found.unionByName(single.join(rare, "key").where("doc_id > owner").select(

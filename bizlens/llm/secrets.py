@@ -103,7 +103,7 @@ def mask_secrets(docs: DataFrame, ranks_file: str, mask: str = "[secret]") -> Da
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tokenizer(shipped.value)
         for batch in batches:
-            texts = [t if t is None else masked(t, find_spans(t, encoding), mask) for t in map(pa.Scalar.as_py, batch.column("text"))]
+            texts = [t if t is None else masked(t, find_spans(t, encoding), mask) for t in batch.column("text").to_pylist()]
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, "text", pa.array(texts, batch.column("text").type))
     return docs.mapInArrow(clean, schema)

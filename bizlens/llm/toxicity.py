@@ -65,7 +65,7 @@ def raw_scores(texts: np.ndarray, places: np.ndarray, n: int, machine: Machine)
 
 
 def fit(texts: np.ndarray, places: np.ndarray, label: np.ndarray, terms: np.ndarray, steps: int = 300,
-        decay: float = 0.01, seed: int = 3) -> Machine:
+        decay: float = 5e-4, pair_decay: float = 0.01, seed: int = 3) -> Machine:
     """Logistic loss with weight decay, minimised by Adam over all rows at once."""
     present = np.zeros((len(label), len(terms)), np.float32)
     present[texts, places] = 1
@@ -77,9 +77,9 @@ def fit(texts: np.ndarray, places: np.ndarray, label: np.ndarray, terms: np.ndar
         weights, factors, constant = values
         sums = present @ factors
         raw = constant + present @ weights + ((sums ** 2).sum(1) - present @ (factors ** 2).sum(1)) / 2
-        error = ((1 / (1 + np.exp(-raw)) - label) / len(label)).astype(np.float32)
-        slopes = [present.T @ error + decay / len(terms) / 20 * weights,
-                  present.T @ (error[:, None] * sums) - (present.T @ error)[:, None] * factors + decay / len(terms) * factors,
+        error = ((1 / (1 + np.exp(-np.clip(raw, -60, 60))) - label) / len(label)).astype(np.float32)
+        slopes = [present.T @ error + decay * weights,
+                  present.T @ (error[:, None] * sums) - (present.T @ error)[:, None] * factors + pair_decay * factors,
                   error.sum(keepdims=True)]
         for value, slope, (mean, square) in zip(values, slopes, moments):
             mean += 0.1 * (slope - mean)
