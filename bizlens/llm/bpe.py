@@ -8,7 +8,6 @@ words is encoded once.  The full encoding is read off backwards.
 
 from __future__ import annotations
 
-import functools
 import json
 import re
 import unicodedata
@@ -24,7 +23,7 @@ from bizlens.llm.words import text_chunks
 
 END = "</w>"
 NEVER = float("inf")
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 #: A white-space character, so none is left in a normalised text, that Arrow does not split at.
 MARK = "\x85"
 WIDE_SPACES = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -40,7 +39,7 @@ def byte_letters() -> list[str]:
 class Vocabulary:
     """Tokens, merge ranks and split pattern of a ``tokenizers`` JSON file with word-end tokens."""
 
-    WORDS_KEPT = 500_000
+    WORDS_KEPT = 250_000
 
     def __init__(self, text: str):
         spec = json.loads(text)
@@ -148,15 +147,9 @@ class Vocabulary:
         return " ".join(found).strip(" \t\n\v\f\r")
 
 
-@functools.lru_cache(maxsize=1)
-def _vocabulary(text: str) -> Vocabulary:
-    """One vocabulary for all tasks of a worker, with the words it has learnt so far."""
-    return Vocabulary(text)
-
-
 def _encode(shipped):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(shipped.value)
+        vocabulary = Vocabulary(shipped.value)  # one per task: its words are freed with it
         for batch in batches:
             for start, stop in text_chunks(batch.column(1), CHUNK_BYTES):
                 part = batch.slice(start, stop - start)

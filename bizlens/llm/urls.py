@@ -65,9 +65,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     """``pages`` with a column ``judged``: host, path, rule and verdict.
 
     ``rules`` has ``rule`` (host followed by a path, such as ``example.org/es/``) and ``verdict``.  A rule fits
-    its host and all subdomains if the path starts with the rule's.  The longest rule wins; of equally long ones, the last
-    in alphabetical order.  Urls without a rule
-    get ``default`` and a null rule; so do null urls and texts without ``://``, whose host and path are empty.
+    its host and all subdomains if the path starts with the rule's.  The longest rule wins; of equally long ones,
+    the last in alphabetical order.  Urls without a rule get ``default`` and a null rule; so do null urls and texts without ``://``, whose host and path are empty.
     A rule given twice counts with its smallest verdict.  Repeated rows and all other columns are kept; a column
     named ``judged`` is replaced.
     """
