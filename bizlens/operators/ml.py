@@ -63,6 +63,19 @@ def standardize(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = N
     return df
 
 
+ROWS_PER_PART = 50_000
+
+
+def laid_out(df: DataFrame, key: str) -> DataFrame:
+    """The rows in an order and partitioning that depend on the data only.
+
+    MLlib draws random numbers per partition and adds doubles in row order, so
+    fits on the same rows agree only if the rows lie in the same places.
+    """
+    parts = max(1, -(-df.count() // ROWS_PER_PART))
+    return df.repartition(parts, key).sortWithinPartitions(*[key, *[c for c in df.columns if c != key]])
+
+
 def _assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="keep").transform(df)
@@ -84,7 +97,7 @@ def _nearest(features: Sequence[str], centers) -> Column:
 
 
 def kmeans_segments(df: DataFrame, key: str, features: Sequence[str], k: int, seed: int,
-                    max_iter: int = 40, refine_iter: int = 100) -> DataFrame:
+                    max_iter: int = 40, refine_iter: int = 10_000) -> DataFrame:
     """K-means clusters ``(key, cluster, distance)`` on already scaled feature columns.
 
     MLlib trains from its seeded k-means|| start; Lloyd steps then continue on
@@ -93,23 +106,34 @@ def kmeans_segments(df: DataFrame, key: str, features: Sequence[str], k: int, se
     nearest centroid (ties to the lower number).  Clusters are numbered by the
     ascending first coordinate of their centroid, which makes labels
     reproducible.  Each Lloyd step is one aggregation returning k rows.
+    Coordinates are added as decimals, so the result depends on the rows and
+    the seed only.  A cluster that loses all rows restarts at the row farthest
+    from its centre.  Steps that do not settle within ``refine_iter`` raise an error.
     """
     from pyspark.ml.clustering import KMeans
 
     features = list(features)
-    data = df.select(key, *[F.col(f).cast("double").alias(f) for f in features]).persist()
+    data = laid_out(df.select(key, *[F.col(f).cast("double").alias(f) for f in features]), key).persist()
     try:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(_assemble(data, features))
         centers = [list(map(float, c)) for c in model.clusterCenters()]
         for _ in range(refine_iter):
-            assigned = data.withColumn("_c", _nearest(features, centers)["j"])
-            rows = assigned.groupBy("_c").agg(*[F.avg(f).alias(f) for f in features]).collect()
+            assigned = data.withColumn("_n", _nearest(features, centers)).withColumn("_c", F.col("_n.j"))
+            rows = assigned.groupBy("_c").agg(
+                F.count(F.lit(1)).alias("_rows"), *[F.sum(F.col(f).cast("decimal(28,12)")).alias(f) for f in features]).collect()
             new = [list(c) for c in centers]
             for r in rows:
-                new[r["_c"]] = [float(r[f]) for f in features]
+                new[r["_c"]] = [float(r[f]) / r["_rows"] if r[f] is not None else float("nan") for f in features]
+            empty = sorted(set(range(len(centers))) - {r["_c"] for r in rows})
+            if empty:
+                far = assigned.where("_n.d2 > 0").orderBy(F.col("_n.d2").desc(), key).limit(len(empty)).collect()
+                for c, r in zip(empty, far):
+                    new[c] = [float(r[f]) for f in features]
             if new == centers:
                 break
             centers = new
+        else:
+            raise RuntimeError(f"k-means did not settle within {refine_iter} steps")
         order = sorted(range(len(centers)), key=lambda j: (centers[j][0], j))
         centers = [centers[j] for j in order]
         near = _nearest(features, centers)
@@ -130,7 +154,8 @@ def logistic_churn(train: DataFrame, test: DataFrame, key: str, features: Sequen
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import vector_to_array
 
-    data = _assemble(train, features).withColumn("_label", F.col(label).cast("double")).select("features", "_label")
+    data = _assemble(laid_out(train.select(key, *features, label), key), features).withColumn(
+        "_label", F.col(label).cast("double")).select("features", "_label")
     data = data.persist()
     try:
         n = data.count()
@@ -146,7 +171,7 @@ def logistic_churn(train: DataFrame, test: DataFrame, key: str, features: Sequen
 
 
 def forest_churn(train: DataFrame, test: DataFrame, key: str, features: Sequence[str], label: str,
-                 seed: int, num_trees: int = 100, max_depth: int = 10) -> DataFrame:
+                 seed: int, num_trees: int = 100, max_depth: int = 12) -> DataFrame:
     """Random forest of ``num_trees`` classification trees; scores ``test``: ``(key, probability, prediction)``.
 
     The probability is the mean of the trees' leaf class shares.  Trees grow
@@ -160,7 +185,8 @@ def forest_churn(train: DataFrame, test: DataFrame, key: str, features: Sequence
     rf = RandomForestClassifier(featuresCol="features", labelCol="_label", numTrees=num_trees, maxDepth=max_depth,
                                 seed=seed, featureSubsetStrategy="sqrt", minInstancesPerNode=1, cacheNodeIds=True,
                                 maxMemoryInMB=1024)
-    data = _assemble(train, features).withColumn("_label", F.col(label).cast("double")).select("features", "_label")
+    data = _assemble(laid_out(train.select(key, *features, label), key), features).withColumn(
+        "_label", F.col(label).cast("double")).select("features", "_label")
     data = data.persist()
     try:
         model = rf.fit(data)
@@ -184,7 +210,7 @@ def classification_metrics(scored: DataFrame, label: str, prediction: str, by: S
                       d(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"))
 
 
-def ward_tree(df: DataFrame, features: Sequence[str], leaves: int = 64, seed: int = 0) -> DataFrame:
+def ward_tree(df: DataFrame, features: Sequence[str], leaves: int = 256, seed: int = 0) -> DataFrame:
     """Ward merge tree used to choose a number of segments.
 
     All rows are first grouped into at most ``leaves`` k-means leaves on

@@ -32,7 +32,8 @@ def t_test(df: DataFrame, value: str, in_a: Column, in_b: Column, by: Sequence[s
     agg = df.groupBy(*by).agg(
         F.count(a).alias("n_a"), F.count(b).alias("n_b"),
         F.avg(a).alias("mean_a"), F.avg(b).alias("mean_b"),
-        F.var_samp(a).alias("_var_a"), F.var_samp(b).alias("_var_b"))
+        # A sample of one has no variance of its own and adds nothing to the pooled one.
+        F.coalesce(F.var_samp(a), F.lit(0.0)).alias("_var_a"), F.coalesce(F.var_samp(b), F.lit(0.0)).alias("_var_b"))
     dof = F.col("n_a") + F.col("n_b") - 2
     pooled = F.try_divide((F.col("n_a") - 1) * F.col("_var_a") + (F.col("n_b") - 1) * F.col("_var_b"),
                           dof.cast("double"))

@@ -12,7 +12,8 @@ WORD_PATTERN = r"\p{L}+"
 
 def words(text_col: str) -> F.Column:
     """Maximal runs of Unicode letters, lower-cased, in text order."""
-    return F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(WORD_PATTERN), 0)
+    # Lowering first could split a word: a dotted capital I becomes a letter and a combining mark.
+    return F.transform(F.regexp_extract_all(F.col(text_col), F.lit(WORD_PATTERN), 0), F.lower)
 
 
 def _lemmas(df: DataFrame, key: str, text_col: str, lexicon: DataFrame) -> DataFrame:

@@ -193,7 +193,8 @@ def feed_topic_history(spark: SparkSession, tables_dir: str, topics: Sequence[st
                        segments: Sequence[str] = DEFAULT_SEGMENTS, start=DEFAULT_RANGE[0],
                        end=DEFAULT_RANGE[1]) -> DataFrame:
     """Dashboard series: visits per item topic and minute under topic, segment and time filters."""
-    rows = _filtered(feed_visits_rollup(spark, tables_dir), topics, segments, start, end)
+    log = range_scan(_log(spark, tables_dir, ["event_id", *VISITS_KEYS, "ts"]), start, end)
+    rows = _filtered(visits_rollup(log), topics, segments, start, end)
     return rows.groupBy("item_topic", "dt").agg(F.sum("visits").cast("long").alias("visits"))
 
 
@@ -201,7 +202,8 @@ def feed_source_share(spark: SparkSession, tables_dir: str, topics: Sequence[str
                       segments: Sequence[str] = DEFAULT_SEGMENTS, start=DEFAULT_RANGE[0],
                       end=DEFAULT_RANGE[1]) -> DataFrame:
     """Dashboard pie: visits and share per source topic under the filters."""
-    rows = _filtered(feed_visits_rollup(spark, tables_dir), topics, segments, start, end)
+    log = range_scan(_log(spark, tables_dir, ["event_id", *VISITS_KEYS, "ts"]), start, end)
+    rows = _filtered(visits_rollup(log), topics, segments, start, end)
     per = rows.groupBy("source_topic").agg(F.sum("visits").cast("long").alias("visits"))
     total = per.agg(F.sum("visits")).scalar()
     return per.withColumn("share", F.col("visits") / total.cast("double"))
@@ -211,7 +213,8 @@ def feed_engagement_funnel(spark: SparkSession, tables_dir: str, topics: Sequenc
                            segments: Sequence[str] = DEFAULT_SEGMENTS, start=DEFAULT_RANGE[0],
                            end=DEFAULT_RANGE[1]) -> DataFrame:
     """Dashboard funnel: mean distinct readers per event, relative to the largest (2 decimals, halves to even)."""
-    rows = _filtered(feed_engagement_rollup(spark, tables_dir), topics, segments, start, end)
+    log = range_scan(_log(spark, tables_dir, [*ENGAGEMENT_KEYS, "ts", "user_id"]), start, end)
+    rows = _filtered(engagement_rollup(log), topics, segments, start, end)
     per = rows.groupBy("event").agg(F.avg(F.col("unique_users").cast("double")).alias("avg_unique_users"))
     top = per.agg(F.max("avg_unique_users")).scalar()
     return per.withColumn("share", round_half_even(F.col("avg_unique_users") / top, 2))

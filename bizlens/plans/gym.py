@@ -96,7 +96,7 @@ def gym_kmeans_segments(spark: SparkSession, tables_dir: str, k: int = 5, seed:
     return kmeans_segments(_segment_features(spark, tables_dir), KEY, FEATURES, k=k, seed=seed)
 
 
-def gym_hierarchical_segments(spark: SparkSession, tables_dir: str, leaves: int = 64, seed: int = SEED) -> DataFrame:
+def gym_hierarchical_segments(spark: SparkSession, tables_dir: str, leaves: int = 256, seed: int = SEED) -> DataFrame:
     """Ward merge tree over standardised member features (k-means leaves merged by Ward's rule)."""
     return ward_tree(_segment_features(spark, tables_dir), FEATURES, leaves=leaves, seed=seed)
 

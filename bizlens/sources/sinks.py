@@ -25,7 +25,7 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a whole Parquet table; rerunning a full load gives the same table."""
-    _partitioned_writer(df, "overwrite", partition_by).parquet(path)
+    _partitioned_writer(df, "overwrite", partition_by).option("partitionOverwriteMode", "static").parquet(path)
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
@@ -45,7 +45,8 @@ def replace_partitions(spark: SparkSession, new_rows: DataFrame, path: str, part
     is staged first, because Spark cannot overwrite files it is reading in the
     same job, and then written with dynamic partition overwrite, which touches
     only those partitions.  A partition left with no rows is overwritten by an
-    empty file set.  The staging folder is made by this call and removed by it.
+    empty file set.  The staging folder is made by this call and removed by it,
+    unless the write fails: then it may hold the only copy of the carried-over rows, and the error names it.
     """
     from pyspark.sql import functions as F
 
@@ -62,18 +63,15 @@ def replace_partitions(spark: SparkSession, new_rows: DataFrame, path: str, part
     try:
         staged = spark.read.parquet(staging).select(*new_rows.columns)
         present = {r[0] for r in staged.select(partition_col).distinct().collect()}
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
+         .parquet(path))
         for value in values:
             if value not in present and exists:
                 empty = staged.where(F.lit(False)).drop(partition_col)
                 empty.write.mode("overwrite").parquet(os.path.join(path, f"{partition_col}={value}"))
-    finally:
-        _delete_own(spark, staging)
+    except Exception as error:
+        raise RuntimeError(f"{path} may be incomplete; all its new and carried-over rows are kept in {staging}") from error
+    _delete_own(spark, staging)
 
 
 def _hadoop_exists(spark: SparkSession, path: str) -> bool:

@@ -27,7 +27,6 @@ from bizlens.functions.timefn import epoch_ms_to_seconds, minute_bucket_seconds,
 from bizlens.plans.feed import (
     ENGAGEMENT_KEYS, FEED_ENGAGEMENT_ROLLUP_SQL, FEED_SCHEMA, FEED_VISITS_ROLLUP_SQL, VISITS_KEYS,
 )
-from bizlens.session import shared_dir
 from bizlens.sources.sinks import replace_partitions
 from bizlens.sources.tables import stream_source_path
 
@@ -110,11 +109,16 @@ def _run(updates: DataFrame, merge, checkpoint: str, available_now: bool, name:
     return writer.start()
 
 
+def default_checkpoint(table_path: str) -> str:
+    """A stream's progress lies beside its table, so each table has its own."""
+    return f"{table_path.rstrip('/')}.checkpoint"
+
+
 def stream_visits_rollup(spark: SparkSession, source_path: str, table_path: str, checkpoint: str | None = None,
                          delay: str = DEFAULT_DELAY, max_files_per_trigger: int | None = None,
                          available_now: bool = True):
     """Start the visits rollup stream; returns the running query (``awaitTermination`` to wait)."""
-    checkpoint = checkpoint or f"{shared_dir(spark)}/feed_visits_stream_checkpoint"
+    checkpoint = checkpoint or default_checkpoint(table_path)
     updates = visits_updates(_events(spark, source_path, max_files_per_trigger), delay)
     merge = _merger(table_path, VISITS_KEYS, "visits", [*VISITS_KEYS, "dt", "visits"])
     return _run(updates, merge, checkpoint, available_now, "feed_visits_stream")
@@ -124,7 +128,7 @@ def stream_engagement_rollup(spark: SparkSession, source_path: str, table_path:
                              delay: str = DEFAULT_DELAY, max_files_per_trigger: int | None = None,
                              available_now: bool = True):
     """Start the engagement rollup stream; returns the running query."""
-    checkpoint = checkpoint or f"{shared_dir(spark)}/feed_engagement_stream_checkpoint"
+    checkpoint = checkpoint or default_checkpoint(table_path)
     updates = engagement_updates(_events(spark, source_path, max_files_per_trigger), delay)
     merge = _merger(table_path, ENGAGEMENT_KEYS, "unique_users", ["dt", *ENGAGEMENT_KEYS, "unique_users"])
     return _run(updates, merge, checkpoint, available_now, "feed_engagement_stream")
