@@ -67,25 +67,32 @@ def raw_scores(texts: np.ndarray, places: np.ndarray, n: int, machine: Machine)
 def fit(texts: np.ndarray, places: np.ndarray, label: np.ndarray, terms: np.ndarray, steps: int = 300,
         decay: float = 5e-4, pair_decay: float = 0.01, seed: int = 3) -> Machine:
     """Logistic loss with weight decay, minimised by Adam over all rows at once."""
-    present = np.zeros((len(label), len(terms)), np.float32)
-    present[texts, places] = 1
+    def by_text(values: np.ndarray) -> np.ndarray:
+        """Sums over the terms present in each text, column by column."""
+        return np.stack([np.bincount(texts, column[places], len(label)) for column in values.T], 1)
+
+    def by_term(values: np.ndarray) -> np.ndarray:
+        """Sums over the texts that hold each term, column by column."""
+        return np.stack([np.bincount(places, column[texts], len(terms)) for column in values.T], 1)
+
     rng = np.random.default_rng(seed)
-    values = [np.zeros(len(terms), np.float32), rng.normal(0, 0.01, (len(terms), FACTORS)).astype(np.float32),
-              np.array([np.log((label.mean() + 1e-3) / (1 - label.mean() + 1e-3))], np.float32)]
+    values = [np.zeros(len(terms)), rng.normal(0, 0.01, (len(terms), FACTORS)),
+              np.array([np.log((label.mean() + 1e-3) / (1 - label.mean() + 1e-3))])]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
     for step in range(1, steps + 1):
         weights, factors, constant = values
-        sums = present @ factors
-        raw = constant + present @ weights + ((sums ** 2).sum(1) - present @ (factors ** 2).sum(1)) / 2
-        error = ((1 / (1 + np.exp(-np.clip(raw, -60, 60))) - label) / len(label)).astype(np.float32)
-        slopes = [present.T @ error + decay * weights,
-                  present.T @ (error[:, None] * sums) - (present.T @ error)[:, None] * factors + pair_decay * factors,
+        totals = by_text(np.column_stack([weights - (factors ** 2).sum(1) / 2, factors]))
+        sums = totals[:, 1:]
+        raw = constant + totals[:, 0] + (sums ** 2).sum(1) / 2
+        error = (1 / (1 + np.exp(-np.clip(raw, -60, 60))) - label) / len(label)
+        slopes = by_term(np.column_stack([error, error[:, None] * sums]))
+        slopes = [slopes[:, 0] + decay * weights, slopes[:, 1:] - slopes[:, :1] * factors + pair_decay * factors,
                   error.sum(keepdims=True)]
         for value, slope, (mean, square) in zip(values, slopes, moments):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope ** 2 - square)
             value -= 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    return Machine(terms, values[0].astype(float), values[1].astype(float), float(values[2][0]))
+    return Machine(terms, values[0], values[1], float(values[2][0]))
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
