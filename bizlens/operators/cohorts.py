@@ -71,18 +71,26 @@ def _user_months(df: DataFrame, user: str, time: str, aggs: list[Column] | None
             .withColumn("age", months_apart(F.col("cohort"), F.col("_m"))))
 
 
-def cohort_retention(df: DataFrame, user: str, time: str) -> DataFrame:
+def cohort_retention(df: DataFrame, user: str, time: str, segment: str | None = None) -> DataFrame:
     """Monthly cohort retention: ``cohort, age, users, cohort_size, retention``.
 
     A user's cohort is the month of their first event and they are active in
     every month with an event; retention is active users over cohort size.
+    With ``segment``, cohorts are split by that column's value at the user's
+    first event (the smallest value if several events share the moment).
     """
-    um = _user_months(df, user, time)
-    per_age = um.groupBy("cohort", "age").agg(F.count(F.lit(1)).alias("users"))
-    w = Window.partitionBy("cohort")
+    keys = [segment, "cohort"] if segment else ["cohort"]
+    if segment:
+        first = F.when(F.col(time).isNotNull(), F.struct(time, F.col(segment).isNull().alias("unknown"), segment))
+        um = _user_months(df, user, time, [F.min(first).alias("_first")])
+        um = um.withColumn(segment, F.min("_first").over(Window.partitionBy("_u"))[segment])
+    else:
+        um = _user_months(df, user, time)
+    per_age = um.groupBy(*keys, "age").agg(F.count(F.lit(1)).alias("users"))
+    w = Window.partitionBy(*keys)
     return (per_age.withColumn("cohort_size", F.max(F.when(F.col("age") == 0, F.col("users"))).over(w))
             .withColumn("retention", safe_ratio(F.col("users"), F.col("cohort_size")))
-            .select("cohort", "age", F.col("users").cast("long"), F.col("cohort_size").cast("long"), "retention"))
+            .select(*keys, "age", F.col("users").cast("long"), F.col("cohort_size").cast("long"), "retention"))
 
 
 def time_to_first_purchase(visits: DataFrame, orders: DataFrame, user: str, visit_time: str,

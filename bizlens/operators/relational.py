@@ -143,6 +143,11 @@ def join_left_chain(base: DataFrame, tables: Sequence[DataFrame], on) -> DataFra
     return out
 
 
+def has_few_rows(df: DataFrame, most: int = 1_000_000) -> bool:
+    """Whether ``df`` has at most ``most`` rows, so that a table of this size may be broadcast."""
+    return df.limit(most + 1).count() <= most
+
+
 def join_lookup(facts: DataFrame, dim: DataFrame, on, how: str = "left",
                 max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Attach a dimension table; it is broadcast only after its row count is checked.
@@ -151,7 +156,7 @@ def join_lookup(facts: DataFrame, dim: DataFrame, on, how: str = "left",
     sort-merge join), so a dimension that grows with the data never exhausts
     executor memory.
     """
-    small = dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    small = has_few_rows(dim, max_broadcast_rows)
     return facts.join(F.broadcast(dim) if small else dim, on=on, how=how)
 
 

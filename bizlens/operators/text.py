@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizlens.operators.relational import join_lookup
+from bizlens.operators.relational import has_few_rows, join_lookup
 
 WORD_PATTERN = r"\p{L}+"
 
@@ -45,6 +45,8 @@ def categorize_text(df: DataFrame, key: str, text_col: str, lexicon: DataFrame,
     first = join_lookup(occ, cats, "lemma", how="inner").groupBy("_text").agg(
         F.min_by("category", "pos").alias("category"))
     labelled = first.select("_text", "category")
+    if has_few_rows(texts, 100_000):  # a frequent text is then not shuffled to one task
+        labelled = F.broadcast(labelled)
     return df.join(labelled, df[text_col].eqNullSafe(labelled["_text"]), how="left").select(key, "category")
 
 

@@ -15,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Distinct values of a column whose ranks are still broadcast to all executors.
+MOST_BROADCAST_ROWS = 1_000_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast: bool = True) -> DataFrame:
     """Inner join on ``keys`` where a null key matches a null key (group keys may be null).
@@ -149,14 +152,17 @@ def global_ranks(df: DataFrame, cols: Sequence[str], suffix: str = "_rank", desc
     counts = stacked.where(F.col("_val").isNotNull()).groupBy("_col", "_val").agg(F.count(F.lit(1)).alias("_n"))
     ranked = cumulative_before(counts, "_val", ["_n"], by=["_col"], descending=descending, buckets=buckets)
     ranked = ranked.select("_col", "_val", (F.col("_n_before") + 1).cast("int").alias("_rank"))
-    # Nulls rank after every non-null value: one count per column, a bounded result.
-    last = {r["_col"]: int(r["_last"]) for r in
-            counts.groupBy("_col").agg((F.sum("_n") + 1).alias("_last")).collect()}
+    # Nulls rank after every non-null value: two counts per column, a bounded result.
+    sizes = {r["_col"]: r for r in counts.groupBy("_col").agg(
+        (F.sum("_n") + 1).cast("int").alias("last"), F.count(F.lit(1)).alias("distinct")).collect()}
     out = df
     for c in cols:
         r = ranked.where(F.col("_col") == c).select(F.col("_val").alias(f"_v_{c}"), F.col("_rank").alias(f"{c}{suffix}"))
+        last, distinct = (sizes[c]["last"], sizes[c]["distinct"]) if c in sizes else (1, 0)
+        if distinct <= MOST_BROADCAST_ROWS:  # a frequent value is then not shuffled to one task
+            r = F.broadcast(r)
         out = out.join(r, out[c].cast("double") == r[f"_v_{c}"], "left").drop(f"_v_{c}")
-        out = out.withColumn(f"{c}{suffix}", F.when(F.col(c).isNull(), F.lit(last.get(c, 1)))
+        out = out.withColumn(f"{c}{suffix}", F.when(F.col(c).isNull(), F.lit(last))
                              .otherwise(F.col(f"{c}{suffix}")).cast("int"))
     return out
 

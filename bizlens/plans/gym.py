@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bizlens.operators.ml import (
     classification_metrics, fit_standardizer, forest_churn, hash_split_flag, kmeans_segments, logistic_churn,
-    standardized, ward_tree,
+    standardize, standardized, ward_tree,
 )
 from bizlens.operators.profile import describe_numeric
 from bizlens.operators.stats import correlation_matrix, linear_trend
@@ -47,27 +47,20 @@ def gym_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _split(_members(spark, tables_dir)).select(KEY, "is_test", F.col(LABEL).cast("int"))
 
 
-def _standardized_split(spark, tables_dir, constant_value=None):
-    m = _split(_members(spark, tables_dir))
-    stats = fit_standardizer(m.where(~F.col("is_test")), FEATURES)
-    z = m.select(KEY, "is_test", F.col(LABEL).cast("int").alias(LABEL),
-                 *[standardized(c, stats, constant_value).alias(c) for c in FEATURES])
-    return m, z
-
-
 def gym_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long table of raw and z-scored features for all members; statistics from training rows only."""
-    m, z = _standardized_split(spark, tables_dir)
-    raw = m.select(KEY, F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-                                            for c in FEATURES])).alias("e")).select(KEY, "e.*")
-    zs = z.select(KEY, F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("z"))
-                                           for c in FEATURES])).alias("e")).select(KEY, "e.*")
-    return raw.join(zs, on=[KEY, "feature"])
+    m = _split(_members(spark, tables_dir))
+    stats = fit_standardizer(m.where(~F.col("is_test")), FEATURES)
+    cells = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"),
+                      standardized(c, stats, None).alias("z")) for c in FEATURES]
+    return m.select(KEY, F.explode(F.array(*cells)).alias("e")).select(KEY, "e.*")
 
 
 def gym_churn_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn probability of held-out members from L2 logistic regression (C = 1) on standardised features."""
-    _, z = _standardized_split(spark, tables_dir, constant_value=0.0)
+    m = _split(_members(spark, tables_dir))
+    z = standardize(m.select(KEY, "is_test", F.col(LABEL).cast("int").alias(LABEL), *FEATURES), FEATURES,
+                    fit_on=m.where(~F.col("is_test")))
     return logistic_churn(z.where(~F.col("is_test")), z.where(F.col("is_test")), KEY, FEATURES, LABEL, c=1.0)
 
 

@@ -92,6 +92,12 @@ def ticket_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_retention(visits, "uid", "start_ts")
 
 
+def ticket_device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort retention by the device of each visitor's first session, to compare desktop and touch cohorts."""
+    visits = read_table(spark, tables_dir, "visits", ["uid", "start_ts", "device"])
+    return cohorts.cohort_retention(visits.withColumn("device", normalize_text(F.col("device"))), "uid", "start_ts", "device")
+
+
 def ticket_time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median hours from first visit to first purchase per first-visit month, plus an overall row."""
     visits = read_table(spark, tables_dir, "visits", ["uid", "start_ts"])
@@ -196,22 +202,31 @@ def ticket_ltv_by_source(spark: SparkSession, tables_dir: str, fanout: bool = Fa
         "ltv", safe_ratio(F.col("revenue"), F.col("buyers")))
 
 
-def ticket_segment_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per device and month: mean session seconds, buyers that month who ever used the device, their revenue."""
+def _segment_trends(spark: SparkSession, tables_dir: str, segment: str) -> DataFrame:
     sessions = _sessions(spark, tables_dir)
     orders = _orders(spark, tables_dir)
-    lengths = sessions.groupBy("device", month_start(F.col("start_ts")).alias("month")).agg(
+    lengths = sessions.groupBy(segment, month_start(F.col("start_ts")).alias("month")).agg(
         F.avg(elapsed_seconds(F.col("start_ts"), F.col("end_ts"))).alias("mean_session_seconds"))
-    devices = sessions.select(F.col("uid"), "device").distinct()
+    visitors = sessions.select("uid", segment).distinct()
     buys = orders.groupBy("uid", month_start(F.col("buy_ts")).alias("month")).agg(F.sum("revenue").alias("_rev"))
-    buyer_side = devices.join(buys, on="uid", how="inner").groupBy("device", "month").agg(
+    buyer_side = visitors.join(buys, on="uid", how="inner").groupBy(segment, "month").agg(
         F.count(F.lit(1)).alias("buyers"), F.sum("_rev").alias("revenue"))
-    both = lengths.join(buyer_side, on=["device", "month"], how="full_outer")
-    return both.select("device", "month", "mean_session_seconds",
+    both = lengths.join(buyer_side, on=[segment, "month"], how="full_outer")
+    return both.select(segment, "month", "mean_session_seconds",
                        F.coalesce(F.col("buyers"), F.lit(0)).cast("long").alias("buyers"),
                        F.coalesce(F.col("revenue"), F.lit(0.0)).cast("double").alias("revenue"))
 
 
+def ticket_segment_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and month: mean session seconds, buyers that month who ever used the device, their revenue."""
+    return _segment_trends(spark, tables_dir, "device")
+
+
+def ticket_source_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same per ad source and month, to see which channels bring engaged visitors and buyers over time."""
+    return _segment_trends(spark, tables_dir, "source_id")
+
+
 def ticket_session_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per device in 60 one-minute bins of length over [0, 3600] seconds."""
     s = _sessions(spark, tables_dir).select("device", elapsed_seconds(F.col("start_ts"), F.col("end_ts")).alias("len"))
@@ -455,6 +470,26 @@ def ticket_romi_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("costs") != 0, F.col("revenue") / F.col("costs")).alias("romi"))
 
 
+def ticket_source_romi_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return on marketing per ad source and month, to follow each channel over time.
+
+    An order counts in its own month, once for every source its buyer ever had
+    a session from.  Months with only spend or only orders are kept.
+    """
+    sources = read_table(spark, tables_dir, "visits", ["uid", "source_id"]).distinct()
+    buys = _orders(spark, tables_dir).groupBy("uid", month_start(F.col("buy_ts")).alias("month")).agg(
+        F.sum("revenue").alias("revenue"))
+    earned = sources.join(buys, "uid").groupBy("source_id", "month").agg(
+        F.count(F.lit(1)).alias("buyers"), money_sum(F.col("revenue")).alias("revenue"))
+    spent = _costs(spark, tables_dir).groupBy("source_id", month_start(F.col("dt")).alias("month")).agg(
+        money_sum(F.col("costs")).alias("costs"))
+    # Stacked and added up rather than joined: one row per key whichever side has it.
+    both = earned.unionByName(spent, allowMissingColumns=True).groupBy("source_id", "month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c)
+          for c, kind in (("buyers", "long"), ("revenue", "double"), ("costs", "double"))])
+    return both.withColumn("romi", safe_ratio(F.col("revenue"), F.col("costs")))
+
+
 TICKET_ROMI_BY_SOURCE_SQL = f"""
 WITH u AS (SELECT uid, sum(revenue) AS rev FROM {_P} p GROUP BY uid),
 s AS (SELECT DISTINCT uid, source_id FROM visits),
