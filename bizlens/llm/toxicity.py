@@ -19,6 +19,9 @@ from bizlens.llm.storage import stored
 from bizlens.llm.words import BREAKS, start_hashes, text_chunks, words_of
 
 TERMS = 1024
+#: Terms chosen for what they tell together with another one, and the most frequent terms, among which these are sought.
+PAIR_TERMS = 512
+COMMON = 3072
 STEMS = (4, 5, 6)
 FACTORS = 4
 LEAST_DOCUMENTS = 8
@@ -55,6 +58,24 @@ def active_terms(texts: pa.Array, terms: np.ndarray | None = None) -> tuple[np.n
     return text[new], codes[new]
 
 
+def pair_evidence(texts: np.ndarray, places: np.ndarray, label: np.ndarray, n: int) -> np.ndarray:
+    """How much more unevenly the best pair of each of ``n`` terms is spread over the labels than either term alone."""
+    both, positive = np.zeros((n, n), np.float32), np.zeros((n, n), np.float32)
+    for start in range(0, len(label), 2048):
+        labels = label[start:start + 2048]
+        first, last = np.searchsorted(texts, [start, start + 2048])
+        present = np.zeros((len(labels), n), np.float32)
+        present[texts[first:last] - start, places[first:last]] = 1
+        both += present.T @ present
+        present = present[labels > 0]
+        positive += present.T @ present
+
+    def uneven(found, of):
+        return np.where(of >= LEAST_DOCUMENTS, (found - of * np.float32(label.mean())) ** 2 / np.maximum(of, 1), 0)
+    alone = uneven(positive.diagonal(), both.diagonal())
+    return np.array([(uneven(positive[i], both[i]) - np.maximum(alone, alone[i])).max() for i in range(n)])
+
+
 def raw_scores(texts: np.ndarray, places: np.ndarray, n: int, machine: Machine) -> np.ndarray:
     """Log-odds of ``n`` texts from the terms that are present in them."""
     linear = np.bincount(texts, machine.weights[places], n)
@@ -65,8 +86,12 @@ def raw_scores(texts: np.ndarray, places: np.ndarray, n: int, machine: Machine)
 
 
 def fit(texts: np.ndarray, places: np.ndarray, label: np.ndarray, terms: np.ndarray, steps: int = 300,
-        decay: float = 5e-4, pair_decay: float = 0.01, seed: int = 3) -> Machine:
-    """Logistic loss with weight decay, minimised by Adam over all rows at once."""
+        decay: float = 5e-4, pair_decay: float = 1e-5, seed: int = 3) -> Machine:
+    """Logistic loss with weight decay, minimised by Adam over all rows at once.
+
+    The loss is a mean over all texts, so a pair found in few of them is only learnt if ``pair_decay`` is far below
+    their share.
+    """
     def by_text(values: np.ndarray) -> np.ndarray:
         """Sums over the terms present in each text, column by column."""
         return np.stack([np.bincount(texts, column[places], len(label)) for column in values.T], 1)
@@ -109,31 +134,36 @@ def _places(terms: np.ndarray):
             for start, stop in text_chunks(batch.column(0)):
                 n = stop - start
                 texts, found = active_terms(batch.column(0).slice(start, n), terms)
-                lists = np.split(found, np.searchsorted(texts, np.arange(1, n)))
-                yield pa.RecordBatch.from_arrays([pa.array(lists, pa.list_(pa.int64())), batch.column(1).slice(start, n)], ["places", "label"])
+                lists = np.split(found.astype(np.int16), np.searchsorted(texts, np.arange(1, n)))
+                yield pa.RecordBatch.from_arrays([pa.array(lists, pa.list_(pa.int16())), batch.column(1).slice(start, n)], ["places", "label"])
     return places
 
 
 def train(labelled: DataFrame) -> Machine:
     """Fit a machine to ``labelled(text, label)``, a bounded sample of labelled texts.
 
-    The terms are those most unevenly spread over the labels, counted with Spark.  Only their places in the texts
-    come to the driver.  Without rows or useful terms, the score is constant.
+    The terms are those most unevenly spread over the labels, counted with Spark, and those that are so together with
+    another term.  The latter are sought among the most frequent ones: a rare term that matters in a pair is uneven by
+    itself.  Only the places of these terms in the texts come to the driver.  Without rows or useful terms, the score
+    is constant.
     """
     labelled = stored(labelled.dropDuplicates(["text"]))
     n, positive = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     share = positive / max(n, 1)
-    counts = labelled.mapInArrow(_terms, "term long, label double").groupBy("term").agg(
-        F.count("*").alias("n"), F.sum("label").alias("positive")).where(F.col("n") >= LEAST_DOCUMENTS)
+    counts = stored(labelled.mapInArrow(_terms, "term long, label double").groupBy("term").agg(
+        F.count("*").alias("n"), F.sum("label").alias("positive")).where(F.col("n") >= LEAST_DOCUMENTS))
     uneven = F.pow(F.col("positive") - F.col("n") * share, 2) / F.col("n")
-    chosen = counts.orderBy(uneven.desc(), "term").limit(TERMS).collect()
-    terms = np.sort(np.array([r.term for r in chosen], np.int64).view(np.uint64))
-    rows = labelled.mapInArrow(_places(terms), "places array<long>, label double").toPandas()
-    places = [np.asarray(p, np.int64) for p in rows["places"]]
-    texts = np.repeat(np.arange(len(places)), [len(p) for p in places])
+    alone, common = ([r.term for r in counts.orderBy(order.desc(), "term").limit(most).collect()]
+                     for order, most in ((uneven, TERMS), (F.col("n"), COMMON)))
+    terms = np.unique(np.array(alone + common, np.int64).view(np.uint64))
     if not len(terms) or not 0 < share < 1:
         return Machine(terms, np.zeros(len(terms)), np.zeros((len(terms), FACTORS)), np.log((positive + 0.1) / (n - positive + 0.9)))
-    return fit(texts, np.concatenate(places), rows["label"].to_numpy(), terms)
+    rows = labelled.mapInArrow(_places(terms), "places array<short>, label double").toPandas()
+    texts, places, label = np.repeat(np.arange(len(rows)), rows["places"].str.len()), np.concatenate(rows["places"]), rows["label"].to_numpy()
+    chosen = np.isin(terms, np.array(alone, np.int64).view(np.uint64))
+    chosen[np.argsort(-pair_evidence(texts, places, label, len(terms)), kind="stable")[:PAIR_TERMS]] = True
+    known = chosen[places]
+    return fit(texts[known], (np.cumsum(chosen) - 1)[places[known]], label, terms[chosen])
 
 
 def _score(machine: Machine):

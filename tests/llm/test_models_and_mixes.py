@@ -47,6 +47,33 @@ def test_factors_learn_a_pair_that_weights_miss():
     assert ((toxicity.raw_scores(texts, places, len(rows), machine) > 0) == label).all()
 
 
+def test_rare_pair_among_many_terms():
+    # Two terms, each common and harmless alone, are toxic together in about 0.5% of the rows.
+    rng = np.random.default_rng(5)
+    rows = rng.random((8000, 300)) < 0.07
+    rows[:, 2] = rng.random(8000) < 0.05
+    pair = rows[:, 0] & rows[:, 1]
+    texts, places = np.nonzero(rows)
+    machine = toxicity.fit(texts, places, (pair | rows[:, 2]).astype(float), np.arange(300, dtype=np.uint64))
+    toxic = toxicity.raw_scores(texts, places, len(rows), machine) > 0
+    assert 0.003 < pair.mean() < 0.007 and toxic[pair].mean() > 0.9 and toxic[~pair & ~rows[:, 2]].mean() < 0.001
+    assert machine.factors[0] @ machine.factors[1] > 1
+
+
+def test_terms_that_matter_only_in_pairs_are_chosen(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TERMS", 20)
+    monkeypatch.setattr(toxicity, "PAIR_TERMS", 10)
+    rng = np.random.default_rng(1)
+    words = np.array(["ka", "lo", *(f"w{i}" for i in range(60))])
+    rows = rng.random((2000, len(words))) < 0.3
+    rows[:, :2] = rng.random((2000, 2)) < 0.5
+    # Toxic if exactly one of two words is there, so that each of them is as frequent in toxic texts as in others.
+    table = spark.createDataFrame([(" ".join(words[r]), float(r[0] != r[1])) for r in rows], "text string, label double")
+    machine = toxicity.train(table)
+    scored = toxicity.score_toxicity(table, machine)
+    assert scored.agg(F.avg(((F.col("toxicity") > 0.5) == (F.col("label") > 0.5)).cast("double"))).first()[0] > 0.95
+
+
 def test_quality_on_held_out_rows(labelled, odd_documents, no_documents):
     tables = quality.train(training_rows(labelled, labelled, "quality", 10_000, 3, 1))
     assert accuracy(quality.score_quality(labelled.drop("quality"), tables).join(labelled.select("doc_id", F.col("quality").alias("good")), "doc_id"),
