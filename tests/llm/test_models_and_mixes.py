@@ -142,3 +142,21 @@ def test_vector_groups_match_all_pairs(spark, monkeypatch):
     assert (counts <= truth).all() and counts.sum() >= 0.97 * truth.sum() > 100
     assert all(found[r[0]].n_links == 0 and found[r[0]].kept for r in odd)
     assert vectors.near_duplicate_vectors(table.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("cell", [500, 20_000])
+def test_large_group_of_near_copies(spark, monkeypatch, cell):
+    monkeypatch.setattr(vectors, "CELL", cell)
+    sizes, components = [], vectors.connected_components
+    monkeypatch.setattr(vectors, "connected_components", lambda links: sizes.append(links.count()) or components(links))
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(3000, 16))
+    points[:2000] = points[0] + 0.2 * rng.normal(size=(2000, 16))
+    table = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r for r in vectors.near_duplicate_vectors(table).collect()}
+    units = points / np.linalg.norm(points, axis=1)[:, None]
+    truth = (units @ units.T >= 0.93).sum(1) - 1
+    counts = np.array([found[i].n_links for i in range(3000)])
+    assert (counts <= truth).all() and counts.sum() >= 0.99 * truth.sum() > 1_000_000
+    assert len({found[i].component_id for i in range(2000) if counts[i]}) == 1
+    assert sizes[0] < 50 * len(points)
