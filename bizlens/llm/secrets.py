@@ -23,11 +23,15 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGNED = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+SHORTEST = 20
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+LETTERS = re.compile(r"[A-Za-z]+")
 #: Digests of the usual lengths, and UUIDs.
 KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
                    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
 MOST_CHARS_PER_TOKEN = 2.2
+#: For strings without digits; some long compound words come close to the limit above.
+MOST_LETTERS_PER_TOKEN = 2.05
 SPANS = "array<struct<kind:string,start:int,stop:int>>"
 
 
@@ -40,16 +44,19 @@ def tokenizer(ranks: str) -> tiktoken.Encoding:
 
 
 def is_random(string: str, encoding: tiktoken.Encoding) -> bool:
-    """Letters and digits mixed, no known form, and few characters per token."""
-    if KNOWN.fullmatch(string) or string.isalpha() or not any(c.isdigit() for c in string) or not any(c.isalpha() for c in string):
+    """No known form, and few characters per token; without digits, only the letters are counted, so that short words joined by signs pass."""
+    if KNOWN.fullmatch(string) or not any(c.isalpha() for c in string):
         return False
-    return len(string) / len(encoding.encode_ordinary(string)) < MOST_CHARS_PER_TOKEN
+    if any(c.isdigit() for c in string):
+        return len(string) / len(encoding.encode_ordinary(string)) < MOST_CHARS_PER_TOKEN
+    words = LETTERS.findall(string)
+    return sum(map(len, words)) / sum(len(encoding.encode_ordinary(w)) for w in words) < MOST_LETTERS_PER_TOKEN
 
 
 def find_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int, int]]:
     """``kind, start, stop`` of all findings in code points, by start, then in the order of :data:`KINDS`.
 
-    Random strings that touch another finding are left to it.
+    Other findings are cut out of a string before what is left of it is tested for randomness.
     """
     found = []
     lowered = text.lower()
@@ -58,9 +65,14 @@ def find_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int, i
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
+    usual = sorted((start, stop) for _, start, stop in found)
     for match in CANDIDATE.finditer(text):
-        if all(match.end() <= start or match.start() >= stop for _, start, stop in found) and is_random(match[0], encoding):
-            found.append(("random", *match.span()))
+        at, end = match.span()
+        inside = [span for span in usual if span[0] < end and span[1] > at]
+        for start, stop in [*inside, (end, end)]:
+            if start - at >= SHORTEST and is_random(text[at:start], encoding):
+                found.append(("random", at, start))
+            at = max(at, stop)
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
