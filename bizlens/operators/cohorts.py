@@ -112,6 +112,20 @@ def time_to_first_purchase(visits: DataFrame, orders: DataFrame, user: str, visi
     return med.select("cohort", F.col("n").alias("buyers"), F.col("q")[0].alias("median_hours"))
 
 
+def time_to_first_purchase_by_age(visits: DataFrame, orders: DataFrame, user: str, visit_time: str,
+                                  order_time: str) -> DataFrame:
+    """Median whole hours from first visit to first order, per first-visit month and month of age with a visit.
+
+    A buyer votes once in every month in which they visited.
+    """
+    um = _user_months(visits.where(F.col(visit_time).isNotNull()), user, visit_time, [F.min(visit_time).alias("_first")])
+    fo = orders.groupBy(F.col(user).alias("_u")).agg(F.min(order_time).alias("_fo"))
+    votes = um.withColumn("_fv", F.min("_first").over(Window.partitionBy("_u"))).join(fo, on="_u", how="inner").select(
+        "cohort", "age", whole_hours_between(F.col("_fv"), F.col("_fo")).alias("_h"))
+    med = exact_quantiles(votes, "_h", [0.5], by=["cohort", "age"])
+    return med.select("cohort", "age", F.col("n").alias("buyers"), F.col("q")[0].alias("median_hours"))
+
+
 def cohort_orders(orders: DataFrame, user: str, time: str, revenue: str | None = None) -> DataFrame:
     """Orders, buyers and (optionally) revenue per first-order cohort and order month.
 

@@ -106,6 +106,14 @@ def ticket_time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataF
         "cohort", F.col("buyers").cast("long"), "median_hours")
 
 
+def ticket_first_purchase_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median hours from first visit to first purchase per first-visit month and month in which the buyers came back."""
+    visits = read_table(spark, tables_dir, "visits", ["uid", "start_ts"])
+    orders = read_table(spark, tables_dir, "purchases", ["uid", "buy_ts"])
+    return cohorts.time_to_first_purchase_by_age(visits, orders, "uid", "start_ts", "buy_ts").select(
+        "cohort", F.col("age").cast("int"), F.col("buyers").cast("long"), "median_hours")
+
+
 def ticket_cohort_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and distinct buyers per first-order month and order month."""
     per = cohorts.cohort_orders(_orders(spark, tables_dir), "uid", "buy_ts")

@@ -50,6 +50,16 @@ def test_time_to_first_purchase_votes_once_per_buyer(spark):
     assert got == {dt.date(2025, 1, 1): (1, 5.0), dt.date(2025, 2, 1): (1, -1.0), None: (2, 2.0)}
 
 
+def test_time_to_first_purchase_by_age_votes_once_per_month(spark):
+    visits = spark.createDataFrame([(1, dt.datetime(2025, 1, 1)), (1, dt.datetime(2025, 3, 5)), (1, dt.datetime(2025, 3, 6)),
+                                    (2, dt.datetime(2025, 1, 2))], "uid long, start_ts timestamp_ntz")
+    orders = spark.createDataFrame([(1, dt.datetime(2025, 1, 1, 5, 59)), (2, dt.datetime(2025, 1, 2, 8)), (3, dt.datetime(2025, 2, 1))],
+                                   "uid long, buy_ts timestamp_ntz")
+    got = {(r.cohort, r.age): (r.buyers, r.median_hours) for r in
+           cohorts.time_to_first_purchase_by_age(visits, orders, "uid", "start_ts", "buy_ts").collect()}
+    assert got == {(dt.date(2025, 1, 1), 0): (2, 6.5), (dt.date(2025, 1, 1), 2): (1, 5.0)}
+
+
 def test_conversion_sample_excludes_buyers_without_adding_zeros(spark):
     orders = spark.createDataFrame(
         [(i, v, dt.date(2025, 8, 1), 100.0, "A") for i, v in [(1, 10), (2, 11), (3, 12), (4, 12), (5, 12), (6, 12), (7, 12)]],
