@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import (bpe, mixing, near_duplicates, order_minhash, passages, quality, sampling, secrets, toxicity, urls,
+from bizlens.llm import (bpe, class_model, mixing, near_duplicates, order_minhash, passages, quality, sampling, secrets, toxicity, urls,
                          vectors)
 from bizlens.sources.tables import from_rows, read_table
 
@@ -91,3 +91,13 @@ def token_ids(spark: SparkSession, tables_dir: str, vocabulary_file: str | None
     vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), vocabulary_file)
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a language model learnt from six sevenths of them, and under plain word counts."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    held_out = sampling.fold(F.col("doc_id"), 7) == 2
+    model = class_model.train(docs.where(~held_out))
+    return class_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
