@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bizlens.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-KEY_BINS = 4096
+KEY_BINS = 2 ** 16
 BROADCAST_SOURCES = 100_000
 
 
@@ -63,6 +63,11 @@ def source_targets(sizes: DataFrame, weights=(5.0, 2.0, 1.0), share: float = 1.5
             .select("source", "source_size", "target"))
 
 
+def key_bin(key: Column) -> Column:
+    """Ordered bins of keys; with quality weights from 0.1 to 1, none holds more than one in ten thousand of a source's documents."""
+    return F.floor(key / (1 + key) * KEY_BINS)
+
+
 def sampling_plan(measured: DataFrame, **targets) -> DataFrame:
     """One row per source: its target, whole epochs, and the key where fractional selection stops.
 
@@ -71,7 +76,7 @@ def sampling_plan(measured: DataFrame, **targets) -> DataFrame:
     passes the budget are sorted, so a source holding most rows is never ordered
     in one task.  The document on the edge is taken if that comes nearer the target.
     """
-    bins = stored(measured.withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * KEY_BINS))
+    bins = stored(measured.withColumn("bin", key_bin(F.col("key")))
                   .groupBy("source", "bin").agg(F.sum("size").alias("words")))
     plan = (source_targets(bins.groupBy("source").agg(F.sum("words").alias("source_size")), **targets)
             .withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
@@ -84,7 +89,7 @@ def sampling_plan(measured: DataFrame, **targets) -> DataFrame:
             .groupBy("p.source", "source_size", "target", "epochs", "rest")
             .agg(F.min(F.struct("bin", (F.col("upto") - F.col("words")).alias("before"))).alias("edge")))
     edge = stored(edge.select("source", "rest", "edge.bin", "edge.before"))
-    in_edge = (measured.withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * KEY_BINS)).alias("m")
+    in_edge = (measured.withColumn("bin", key_bin(F.col("key"))).alias("m")
                .join(F.broadcast(edge).alias("e") if edge.count() <= BROADCAST_SOURCES else edge.alias("e"),
                      F.col("m.source").eqNullSafe(F.col("e.source")) & (F.col("m.bin") == F.col("e.bin")))
                .select("m.source", "doc_id", "size", "key", "rest", "before"))
@@ -115,7 +120,7 @@ def mix_sources(docs: DataFrame, seed: int = 17, **targets) -> DataFrame:
     keyed = docs.withColumn("mix", F.struct(size.alias("size"), key.alias("key"))).alias("d")
     rows = keyed.join((F.broadcast(plan) if small else plan).alias("p"),
                       F.col("d.source").eqNullSafe(F.col("p.source")))
-    bin_ = F.floor((1 - F.exp(-F.col("d.mix.key"))) * KEY_BINS)
+    bin_ = key_bin(F.col("d.mix.key"))
     place = F.struct(F.col("d.mix.key").alias("key"), F.col("d.doc_id").alias("doc_id"))
     chosen = (bin_ < F.col("p.edge_bin")) | ((bin_ == F.col("p.edge_bin")) & F.coalesce(
         place <= F.col("p.last"), F.lit(False)))
@@ -127,6 +132,7 @@ def mix_sources(docs: DataFrame, seed: int = 17, **targets) -> DataFrame:
 
 def mixed_rows(docs: DataFrame, seed: int = 17, **targets) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as :func:`mix_sources` takes it, with the columns of ``docs``."""
-    taken = mix_sources(docs, seed, **targets).where(F.col("mix.times") > 0)
+    kept = docs.withColumnRenamed("mix", "mix, as given")
+    taken = mix_sources(kept, seed, **targets).where(F.col("mix.times") > 0)
     return (taken.withColumn("mix", F.explode(F.sequence(F.lit(1), F.col("mix.times").cast("int"))))
-            .select(*[c for c in docs.columns if c != "mix"]))
+            .drop("mix").withColumnRenamed("mix, as given", "mix").select(*docs.columns))

@@ -27,8 +27,11 @@ SHORTEST = 20
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 LETTERS = re.compile(r"[A-Za-z]+")
 #: Digests of the usual lengths, and UUIDs.
-KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-                   r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
+KNOWN = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
+                   r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})(?![0-9A-Za-z])")
+PARTS = re.compile(r"[A-Za-z0-9]+")
+#: How many letters and digits of a string have to be in parts that look random.
+LEAST_RANDOM = 12
 MOST_CHARS_PER_TOKEN = 2.2
 #: For strings without digits; some long compound words come close to the limit above.
 MOST_LETTERS_PER_TOKEN = 2.05
@@ -44,13 +47,19 @@ def tokenizer(ranks: str) -> tiktoken.Encoding:
 
 
 def is_random(string: str, encoding: tiktoken.Encoding) -> bool:
-    """No known form, and few characters per token; without digits, only the letters are counted, so that short words joined by signs pass."""
-    if KNOWN.fullmatch(string) or not any(c.isalpha() for c in string):
-        return False
+    """Few characters per token in the parts between signs, once known digests and identifiers are cut out.
+
+    Numbers are left out, so links with dates, file names and the like pass.  Without digits, all letters count
+    together, so that short words joined by signs pass.
+    """
+    string = KNOWN.sub("/", string)
+    tokens = lambda part: len(encoding.encode_ordinary(part))
     if any(c.isdigit() for c in string):
-        return len(string) / len(encoding.encode_ordinary(string)) < MOST_CHARS_PER_TOKEN
+        parts = [p for p in PARTS.findall(string) if not p.isdigit()]
+        limits = [MOST_LETTERS_PER_TOKEN if p.isalpha() else MOST_CHARS_PER_TOKEN for p in parts]
+        return sum(len(p) for p, limit in zip(parts, limits) if len(p) / tokens(p) < limit) >= LEAST_RANDOM
     words = LETTERS.findall(string)
-    return sum(map(len, words)) / sum(len(encoding.encode_ordinary(w)) for w in words) < MOST_LETTERS_PER_TOKEN
+    return sum(map(len, words)) >= LEAST_RANDOM and sum(map(len, words)) / sum(map(tokens, words)) < MOST_LETTERS_PER_TOKEN
 
 
 def find_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int, int]]:

@@ -139,15 +139,32 @@ def _places(terms: np.ndarray):
     return places
 
 
+def _fit(terms: np.ndarray, alone: np.ndarray):
+    """Choose the terms that tell something in pairs besides those ``alone``, and fit the machine, inside one task."""
+    def fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        lists, label = rows["places"].combine_chunks(), rows["label"].to_numpy()
+        texts = np.repeat(np.arange(len(label)), lists.value_lengths().to_numpy(zero_copy_only=False))
+        places = lists.flatten().to_numpy()
+        chosen = alone.copy()
+        chosen[np.argsort(-pair_evidence(texts, places, label, len(terms)), kind="stable")[:PAIR_TERMS]] = True
+        known = chosen[places]
+        machine = fit(texts[known], (np.cumsum(chosen) - 1)[places[known]], label, terms[chosen])
+        yield pa.RecordBatch.from_arrays([
+            pa.array(machine.terms.view(np.int64)), pa.array(machine.weights), pa.array(machine.factors.tolist(), pa.list_(pa.float64())),
+            pa.array(np.full(len(machine.terms), machine.constant))], ["term", "weight", "factors", "constant"])
+    return fit_rows
+
+
 def train(labelled: DataFrame) -> Machine:
     """Fit a machine to ``labelled(text, label)``, a bounded sample of labelled texts.
 
     The terms are those most unevenly spread over the labels, counted with Spark, and those that are so together with
     another term.  The latter are sought among the most frequent ones: a rare term that matters in a pair is uneven by
-    itself.  Only the places of these terms in the texts come to the driver.  Without rows or useful terms, the score
-    is constant.
+    itself.  One task fits the machine to the places of these terms in the sample; only the machine comes to the driver.
+    Of equal texts the highest label counts.  Without rows or useful terms, the score is constant.
     """
-    labelled = stored(labelled.dropDuplicates(["text"]))
+    labelled = stored(labelled.groupBy("text").agg(F.max("label").alias("label")))
     n, positive = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     share = positive / max(n, 1)
     counts = stored(labelled.mapInArrow(_terms, "term long, label double").groupBy("term").agg(
@@ -158,12 +175,13 @@ def train(labelled: DataFrame) -> Machine:
     terms = np.unique(np.array(alone + common, np.int64).view(np.uint64))
     if not len(terms) or not 0 < share < 1:
         return Machine(terms, np.zeros(len(terms)), np.zeros((len(terms), FACTORS)), np.log((positive + 0.1) / (n - positive + 0.9)))
-    rows = labelled.mapInArrow(_places(terms), "places array<short>, label double").toPandas()
-    texts, places, label = np.repeat(np.arange(len(rows)), rows["places"].str.len()), np.concatenate(rows["places"]), rows["label"].to_numpy()
-    chosen = np.isin(terms, np.array(alone, np.int64).view(np.uint64))
-    chosen[np.argsort(-pair_evidence(texts, places, label, len(terms)), kind="stable")[:PAIR_TERMS]] = True
-    known = chosen[places]
-    return fit(texts[known], (np.cumsum(chosen) - 1)[places[known]], label, terms[chosen])
+    rows = labelled.mapInArrow(_places(terms), "places array<short>, label double")
+    # Sorted, so that sums don't depend on how the rows were spread.
+    fitted = rows.repartition(1).sortWithinPartitions("places", "label").mapInArrow(
+        _fit(terms, np.isin(terms, np.array(alone, np.int64).view(np.uint64))),
+        "term long, weight double, factors array<double>, constant double").toArrow()
+    return Machine(fitted["term"].to_numpy().view(np.uint64), fitted["weight"].to_numpy(), np.array(fitted["factors"].to_pylist()),
+                   fitted["constant"][0].as_py())
 
 
 def _score(machine: Machine):

@@ -123,6 +123,28 @@ def test_mix_meets_targets(odd_documents, no_documents):
     assert mixing.mix_sources(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("weight", [0.1, 0.4, 1.0])
+def test_no_bin_of_keys_holds_many_documents(spark, weight):
+    keys = spark.range(200_000).select(mixing.sampling_key(F.col("id"), F.lit(weight), 17).alias("key"))
+    bins = keys.groupBy(mixing.key_bin(F.col("key")).alias("bin")).agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+    rows = bins.orderBy("bin").collect()
+    assert max(r.n for r in rows) < 60 and all(a.high <= b.low for a, b in zip(rows, rows[1:]))
+
+
+def test_chosen_documents_are_those_with_the_least_keys(spark):
+    docs = spark.createDataFrame([document(i, "w " * (1 + i % 40), "abc"[min(i % 7, 2)]) for i in range(900)], "doc_id long, text string, lang string, "
+                                 "source string, n_chars long, part int, size string, label double")
+    keys = {r.doc_id: r.key for r in docs.select("doc_id", mixing.sampling_key(F.col("doc_id"), mixing.quality_weight(F.col("text")), 17).alias("key")).collect()}
+    rows = mixing.mix_sources(docs).select("doc_id", "source", "mix.*").collect()
+    for source in "abc":
+        own = sorted((r for r in rows if r.source == source), key=lambda r: keys[r.doc_id])
+        epochs, rest = divmod(own[0].target, own[0].source_size)
+        total = 0
+        for r in own:
+            total += r["size"]
+            assert r.times == epochs + (total - r["size"] / 2 <= rest)
+
+
 def test_vector_groups_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "LEAF", 40)
     monkeypatch.setattr(vectors, "CELL", 150)
