@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame, which is
 written as Parquet and read again for the next one.  All but the last return
-documents with their original columns.
+documents with their original columns, whatever their names.  Null and empty texts
+are ordinary documents: they are not toxic, near duplicates of nothing, hold no
+secrets and have no words or tokens.  Without documents every stage returns none.
 """
 
 from __future__ import annotations
@@ -20,23 +22,45 @@ TRAINING_ROWS = 20_000
 TOXIC = 0.3
 
 
+def _unused(name: str, docs: DataFrame) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that a factorization machine, fitted to the labelled ones, does not find toxic."""
+    """Documents that a factorization machine, fitted to the labelled ones, does not find toxic.
+
+    Repeated rows share their fate.
+    """
     labelled = sampling.training_rows(read_table(spark, tables_dir, "documents", ["doc_id", "text"]),
                                       read_table(spark, tables_dir, "labels", ["doc_id", "toxic"]), "toxic", TRAINING_ROWS, 4, 2)
-    scored = toxicity.score_toxicity(docs, toxicity.train(labelled), "toxicity")
-    return scored.where(F.col("toxicity") < TOXIC).select(*docs.columns)
+    score = _unused("toxicity", docs)
+    scored = toxicity.score_toxicity(docs, toxicity.train(labelled), score)
+    return scored.where(F.col(score) < TOXIC).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of every group sharing 80 per cent of their five-word shingles."""
-    dropped = near_duplicates.near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document, that with the smallest id, of every group sharing 80 per cent of their five-word shingles.
+
+    Of rows that repeat a ``doc_id`` one stays, that with the greatest text.
+    """
+    groups = near_duplicates.near_duplicate_groups(docs)
+    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("kept").alias("kept")).where("rows > 1 or not kept")
+    # Few ids are repeated, so only their rows are gathered.
+    whole = F.struct(*docs.columns)
+    once = docs.join(repeated.where("kept").select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.max_by(whole, F.struct("text", F.xxhash64(*docs.columns))).alias("row")).select("row.*")
+    return docs.join(repeated.select("doc_id"), "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with likely credentials masked and ``n_chars`` brought up to date."""
+    """All documents, with likely credentials masked and ``n_chars``, if there, brought up to date."""
     masked = secrets.mask_secrets(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
