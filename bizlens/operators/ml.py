@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -210,7 +211,44 @@ def classification_metrics(scored: DataFrame, label: str, prediction: str, by: S
                       d(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"))
 
 
-def ward_tree(df: DataFrame, features: Sequence[str], leaves: int = 256, seed: int = 0) -> DataFrame:
+def ward_merges(centers: np.ndarray, weights: np.ndarray) -> list[tuple[int, int, float, int]]:
+    """``left, right, distance, size`` of all merges of weighted points by Ward's rule, the nearest first.
+
+    Follows a chain of nearest neighbours until two clusters are nearest to each other, and merges them.  That finds the
+    same tree as looking for the nearest pair each time, in time quadratic in the points.  New clusters are
+    numbered on from the points, in order of distance.
+    """
+    n = len(weights)
+    centers, sizes, alive = centers.astype(float), weights.astype(float), np.ones(n, bool)
+    found, chain = [], []
+    while len(found) < n - 1:
+        chain = chain or [int(alive.argmax())]
+        last = chain[-1]
+        rise = sizes * sizes[last] / (sizes + sizes[last]) * ((centers - centers[last]) ** 2).sum(1)
+        rise[~alive] = np.inf
+        rise[last] = np.inf
+        near = int(rise.argmin())
+        if len(chain) == 1 or rise[near] < rise[chain[-2]]:
+            chain.append(near)
+            continue
+        near = chain[-2]
+        del chain[-2:]
+        found.append((float(np.sqrt(2 * rise[near])), last, near))
+        centers[near] = (centers[last] * sizes[last] + centers[near] * sizes[near]) / (sizes[last] + sizes[near])
+        sizes[near] += sizes[last]
+        alive[last] = False
+
+    # Each merge was noted by one point of either side; look up the clusters that hold them now.
+    cluster, weight, merges = np.arange(n), list(map(float, weights)), []
+    for distance, one, other in sorted(found, key=lambda f: f[0]):
+        left, right = sorted((int(cluster[one]), int(cluster[other])))
+        cluster[(cluster == left) | (cluster == right)] = n + len(merges)
+        weight.append(weight[left] + weight[right])
+        merges.append((left, right, distance, int(weight[-1])))
+    return merges
+
+
+def ward_tree(df: DataFrame, key: str, features: Sequence[str], leaves: int = 256, seed: int = 0) -> DataFrame:
     """Ward merge tree used to choose a number of segments.
 
     All rows are first grouped into at most ``leaves`` k-means leaves on
@@ -219,36 +257,20 @@ def ward_tree(df: DataFrame, features: Sequence[str], leaves: int = 256, seed: i
     whole leaves).  Output, one row per merge in order: ``step, left, right,
     distance, size`` where ids below the leaf count are leaves and larger ids
     are earlier merges (``leaf count + step - 1``); ``distance`` is
-    ``sqrt(2 * increase)``.
+    ``sqrt(2 * increase)``.  Features are rounded to nine decimals, and the rows
+    laid out by ``key``, so that the tree depends on the data only.
     """
-    import numpy as np
     from pyspark.ml.clustering import KMeans
 
-    spark = df.sparkSession
-    data = _assemble(df.select(*[F.col(f).cast("double").alias(f) for f in features]), features)
-    n_rows = data.count()
-    k = max(1, min(leaves, n_rows))
-    data = data.persist()
-    model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=20).fit(data)
-    sizes = {r["prediction"]: r["count"] for r in model.transform(data).groupBy("prediction").count().collect()}
-    data.unpersist()
-    centers = np.array(model.clusterCenters(), dtype=float)
-    active = {i: (centers[i], float(sizes.get(i, 0))) for i in range(len(centers)) if sizes.get(i, 0) > 0}
-    merges = []
-    next_id = len(centers)
-    while len(active) > 1:
-        ids = sorted(active)
-        best = None
-        for ai, a in enumerate(ids):
-            ca, na = active[a]
-            for b in ids[ai + 1:]:
-                cb, nb = active[b]
-                inc = na * nb / (na + nb) * float(np.sum((ca - cb) ** 2))
-                if best is None or inc < best[0]:
-                    best = (inc, a, b)
-        inc, a, b = best
-        (ca, na), (cb, nb) = active.pop(a), active.pop(b)
-        active[next_id] = ((ca * na + cb * nb) / (na + nb), na + nb)
-        merges.append((len(merges) + 1, int(a), int(b), float(np.sqrt(2.0 * inc)), int(na + nb)))
-        next_id += 1
-    return spark.createDataFrame(merges, "step int, left int, right int, distance double, size long")
+    rounded = df.select(key, *[F.round(F.col(f).cast("double"), 9).alias(f) for f in features])
+    data = _assemble(laid_out(rounded, key), features).persist()
+    try:
+        k = max(1, min(leaves, data.count()))
+        model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=20).fit(data)
+        sizes = {r["prediction"]: r["count"] for r in model.transform(data).groupBy("prediction").count().collect()}
+    finally:
+        data.unpersist()
+    filled = sorted(sizes)
+    merges = ward_merges(np.array(model.clusterCenters())[filled], np.array([sizes[i] for i in filled]))
+    return df.sparkSession.createDataFrame(
+        [(step, *merge) for step, merge in enumerate(merges, 1)], "step int, left int, right int, distance double, size long")

@@ -189,3 +189,29 @@ def ratio_to_first(df: DataFrame, keys: Sequence[str], order: str, value: str, o
     """Divide ``value`` by the value on the first row (by ``order``) of its key group."""
     w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return df.withColumn(out_col, F.try_divide(F.col(value).cast("double"), F.first(value).over(w).cast("double")))
+
+
+def attach_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, out_col: str) -> DataFrame:
+    """Put the last row of ``right`` at or before each row of ``left`` on it, as a struct; null if there is none.
+
+    Both tables are sorted together by time and the last row of ``right`` is carried forward, so nothing is paired.  ``right`` should
+    hold one row per key and moment; among several at the same moment the choice is open.  A null key or time matches nothing.
+    """
+    own, other = F.struct(*left.columns), F.struct(*right.columns)
+    before = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(right_time).alias("_time"), F.lit(0).alias("_kind"), other.alias("_right"))
+    rows = left.select(F.col(key).alias("_key"), F.col(left_time).alias("_time"), F.lit(1).alias("_kind"), own.alias("_left"))
+    both = before.unionByName(rows, allowMissingColumns=True)
+    past = Window.partitionBy("_key").orderBy("_time", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return both.withColumn(out_col, F.last("_right", ignorenulls=True).over(past)).where("_kind = 1").select("_left.*", out_col)
+
+
+def gap_sessions(moments: DataFrame, entity: str, second: str, gap: int, out_col: str = "session_start") -> DataFrame:
+    """Add the first second of the session that each distinct ``entity, second`` belongs to.
+
+    A session ends before a silence of more than ``gap`` seconds.
+    """
+    past = Window.partitionBy(entity).orderBy(second)
+    opens = F.when(F.coalesce(F.col(second) - F.lag(second).over(past) > gap, F.lit(True)), F.col(second))
+    return moments.withColumn(out_col, opens).withColumn(
+        out_col, F.last(out_col, ignorenulls=True).over(past.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

@@ -18,8 +18,10 @@ from pyspark.sql import types as T
 
 from bizlens.functions.numeric import round_half_even, safe_ratio
 from bizlens.functions.timefn import epoch_ms_to_seconds, minute_bucket_seconds, ntz_from_epoch_seconds
+from bizlens.operators.aggregates import top_k_per_group
 from bizlens.operators.funnels import ordered_funnel
 from bizlens.operators.profile import cardinality_profile, describe_categorical
+from bizlens.operators.windows import gap_sessions
 from bizlens.session import job_dir
 from bizlens.sources.sinks import overwrite_table, replace_partitions
 from bizlens.sources.tables import read_table, read_with_schema, table_path
@@ -294,6 +296,90 @@ _SEC = "CAST(floor(ts / 1000.0) AS BIGINT)"
 _BUCKET = f"CAST(round_even({_SEC} / 60.0, 0) * 60 AS BIGINT)"
 _TS = "(TIMESTAMP '1970-01-01 00:00:00' + to_seconds({}))"
 
+SESSION_GAP = 1800
+
+
+def reader_sessions(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """One row per reader and session; a session ends before more than ``gap`` seconds of silence.
+
+    Only the distinct seconds of a reader are put in order, so a very active reader sends at most one row per second to one
+    task; events and items are then counted per session with partial aggregation.
+    """
+    events = log.select("event_id", "user_id", "event", "item_id", epoch_ms_to_seconds(F.col("ts")).alias("second")).dropDuplicates(["event_id"])
+    starts = gap_sessions(events.select("user_id", "second").distinct(), "user_id", "second", gap)
+    sessions = events.join(starts, ["user_id", "second"]).groupBy("user_id", "session_start").agg(
+        F.max("second").alias("session_end"), F.count("*").alias("events"),
+        *[F.count_if(F.col("event") == e).alias(f"{e}s") for e in EVENTS], F.count_distinct("item_id").alias("items"))
+    return sessions.select(
+        "user_id", ntz_from_epoch_seconds(F.col("session_start")).alias("session_start"),
+        ntz_from_epoch_seconds(F.col("session_end")).alias("session_end"), (F.col("session_end") - F.col("session_start")).alias("duration_s"),
+        "events", "shows", "clicks", "views", "items")
+
+
+def feed_reader_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long and how actively people read: their events grouped into sessions split by 30 minutes of silence."""
+    return reader_sessions(_log(spark, tables_dir))
+
+
+FEED_READER_SESSIONS_SQL = """
+WITH e AS (SELECT event_id, any_value(user_id) AS user_id, any_value(event) AS event, any_value(item_id) AS item_id,
+                  CAST(floor(any_value(ts) / 1000) AS BIGINT) AS s FROM feed_log GROUP BY event_id),
+g AS (SELECT *, CASE WHEN s - lag(s) OVER (PARTITION BY user_id ORDER BY s, event_id) <= 1800 THEN 0 ELSE 1 END AS opens FROM e),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY s, event_id) AS number FROM g)
+SELECT user_id, CAST(make_timestamp(min(s) * 1000000) AS TIMESTAMP) AS session_start,
+       CAST(make_timestamp(max(s) * 1000000) AS TIMESTAMP) AS session_end, max(s) - min(s) AS duration_s, count(*) AS events,
+       count(*) FILTER (WHERE event = 'show') AS shows, count(*) FILTER (WHERE event = 'click') AS clicks,
+       count(*) FILTER (WHERE event = 'view') AS views, count(DISTINCT item_id) AS items
+FROM n GROUP BY user_id, number
+"""
+
+ITEMS_PER_BLOCK = 1000
+
+
+def item_neighbours(clicks: DataFrame, k: int = 10, block: int = ITEMS_PER_BLOCK) -> DataFrame:
+    """The ``k`` items whose readers overlap most with those of each item of ``clicks(user_id, item_id)``.
+
+    Items meet through their common readers.  The items of a reader with very many are split into blocks that meet pairwise
+    in tasks of their own, each with at most about ``block`` times ``block`` pairs; pairs are counted where they
+    arise, so only totals are shuffled.
+    """
+    clicks = clicks.where("user_id is not null and item_id is not null").distinct()
+    readers = clicks.groupBy("item_id").agg(F.count("*").alias("readers"))
+    blocks = clicks.groupBy("user_id").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    placed = clicks.join(blocks, "user_id").withColumn("part", F.pmod(F.xxhash64("item_id"), F.col("blocks")).cast("int"))
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    left = placed.select("user_id", F.col("part").alias("a"), F.explode(others).alias("b"), "item_id")
+    right = placed.select("user_id", F.explode(others).alias("a"), F.col("part").alias("b"), F.col("item_id").alias("neighbour_id"))
+    pairs = left.join(right, ["user_id", "a", "b"]).where("item_id < neighbour_id").groupBy("item_id", "neighbour_id").agg(
+        F.count("*").alias("common_readers"))
+    total = F.col("readers") + F.col("other_readers") - F.col("common_readers")
+    scored = (pairs.join(readers, "item_id")
+              .join(readers.select(F.col("item_id").alias("neighbour_id"), F.col("readers").alias("other_readers")), "neighbour_id")
+              .select("item_id", "neighbour_id", "common_readers", (F.col("common_readers") / total).alias("similarity")))
+    back = scored.select(F.col("neighbour_id").alias("item_id"), F.col("item_id").alias("neighbour_id"), "common_readers", "similarity")
+    top = top_k_per_group(scored.unionByName(back), ["item_id"],
+                          [F.desc("similarity"), F.desc("common_readers"), F.asc("neighbour_id")], k)
+    return top.select("item_id", F.col("rank").cast("int"), "neighbour_id", "common_readers", "similarity")
+
+
+def feed_item_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to show next: for each item, the ten whose clicking readers overlap most with its own."""
+    clicks = _log(spark, tables_dir, ["user_id", "item_id", "event"]).where("event = 'click'").select("user_id", "item_id")
+    return item_neighbours(clicks)
+
+
+FEED_ITEM_NEIGHBOURS_SQL = """
+WITH c AS (SELECT DISTINCT user_id, item_id FROM feed_log WHERE event = 'click'),
+n AS (SELECT item_id, count(*) AS n FROM c GROUP BY item_id),
+p AS (SELECT a.item_id, b.item_id AS neighbour_id, count(*) AS common_readers
+      FROM c a JOIN c b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL),
+s AS (SELECT p.*, common_readers / (x.n + y.n - common_readers) AS similarity
+      FROM p JOIN n x ON p.item_id = x.item_id JOIN n y ON p.neighbour_id = y.item_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, common_readers DESC, neighbour_id) AS rank FROM s)
+SELECT item_id, CAST(rank AS INTEGER) AS rank, neighbour_id, common_readers, similarity FROM r WHERE rank <= 10
+"""
+
+
 FEED_VISITS_ROLLUP_SQL = f"""
 SELECT item_topic, source_topic, age_segment, {_TS.format('b')} AS dt, count(DISTINCT event_id) AS visits
 FROM (SELECT *, {_BUCKET} AS b FROM feed_log) x

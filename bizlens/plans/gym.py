@@ -91,7 +91,7 @@ def gym_kmeans_segments(spark: SparkSession, tables_dir: str, k: int = 5, seed:
 
 def gym_hierarchical_segments(spark: SparkSession, tables_dir: str, leaves: int = 256, seed: int = SEED) -> DataFrame:
     """Ward merge tree over standardised member features (k-means leaves merged by Ward's rule)."""
-    return ward_tree(_segment_features(spark, tables_dir), FEATURES, leaves=leaves, seed=seed)
+    return ward_tree(_segment_features(spark, tables_dir), KEY, FEATURES, leaves=leaves, seed=seed)
 
 
 def gym_cluster_profile(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:

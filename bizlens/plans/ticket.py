@@ -8,6 +8,8 @@ months apart; session lengths are true elapsed seconds.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,9 @@ from bizlens.operators import cohorts
 from bizlens.operators.cleaning import normalize_text
 from bizlens.operators.stats import box_stats, density_curve, histogram, mean_interval
 from bizlens.operators.profile import case_variant_report
+from bizlens.operators.windows import attach_latest
 from bizlens.session import job_dir
+from bizlens.sources.loads import load_exports, read_export, read_loaded
 from bizlens.sources.sinks import overwrite_table
 from bizlens.sources.tables import read_table, read_with_schema, table_path
 
@@ -458,6 +462,50 @@ SELECT month, count(*) AS n, avg(len) AS mean,
 FROM l GROUP BY month
 """
 
+EXPORT_SCHEMA = T.StructType([
+    T.StructField("Device", T.StringType()), T.StructField("End Ts", T.TimestampNTZType()),
+    T.StructField("Source Id", T.IntegerType()), T.StructField("Start Ts", T.TimestampNTZType()),
+    T.StructField("Uid", T.LongType())])
+
+
+def visits_csv_load(spark: SparkSession, exports: Iterable[tuple[str, str]], table_path: str) -> DataFrame:
+    """Append CSV exports of sessions, given as ``(name, path)``, to a stored table, each once; returns all its rows."""
+    load_exports(spark, exports, table_path, lambda path: read_export(spark, path, EXPORT_SCHEMA))
+    return read_loaded(spark, table_path, VISITS_SCHEMA)
+
+
+def credited_orders(orders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Every order with the ad source and start of its buyer's last session before it; both null without one.
+
+    Orders are logged to the minute, so a session precedes an order if its minute is not later.  Sessions are first reduced
+    to the last one in each minute, of equal ones that with the smallest source, so that a visitor with very many of
+    them sends at most one row per minute; visitors who never buy are left out early.
+    """
+    minute = F.expr("start_ts - make_dt_interval(0, 0, 0, extract(SECOND FROM start_ts))")
+    last = F.max(F.struct("start_ts", (-F.col("source_id")).alias("source")))
+    buyers = sessions.join(orders.select("uid").distinct(), "uid", "left_semi")
+    minutes = buyers.groupBy("uid", minute.alias("minute")).agg(last.alias("last"))
+    credited = attach_latest(orders, minutes, "uid", "buy_ts", "minute", "session")
+    return credited.select(*orders.columns, (-F.col("session.last.source")).cast("int").alias("source_id"),
+                           F.col("session.last.start_ts").alias("session_start"))
+
+
+def ticket_order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct order credited to the ad source of the buyer's last session before it, so that channels add up to the total."""
+    sessions = read_table(spark, tables_dir, "visits", ["uid", "source_id", "start_ts"])
+    orders = _orders(spark, tables_dir).select("uid", "buy_ts", "revenue")
+    return credited_orders(orders, sessions)
+
+
+TICKET_ORDER_ATTRIBUTION_SQL = """
+SELECT o.uid, o.buy_ts, o.revenue, s.source_id, s.start_ts AS session_start
+FROM (SELECT DISTINCT * FROM purchases) o LEFT JOIN LATERAL (
+  SELECT source_id, start_ts FROM visits v
+  WHERE v.uid = o.uid AND date_trunc('minute', v.start_ts) <= o.buy_ts
+  ORDER BY start_ts DESC, source_id LIMIT 1) s ON true
+"""
+
+
 TICKET_VISITS_CLEAN_SQL = f"""
 SELECT uid, device, source_id, start_ts, end_ts, {_LEN} AS duration_s, CAST(start_ts AS DATE) AS start_date
 FROM {_S} s WHERE end_ts >= start_ts

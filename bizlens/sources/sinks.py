@@ -53,7 +53,7 @@ def replace_partitions(spark: SparkSession, new_rows: DataFrame, path: str, part
     values = list(partitions)
     if not values:
         return
-    exists = _hadoop_exists(spark, path)
+    exists = path_exists(spark, path)
     combined = new_rows
     if exists and keep_existing is not None:
         stored = spark.read.parquet(path).where(F.col(partition_col).isin(values)).where(keep_existing)
@@ -74,7 +74,7 @@ def replace_partitions(spark: SparkSession, new_rows: DataFrame, path: str, part
     _delete_own(spark, staging)
 
 
-def _hadoop_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -59,7 +59,7 @@ def test_failed_replacement_keeps_the_staged_rows(spark, tmp_path, monkeypatch):
     replace_partitions(spark, old.where("v = 1"), path, "p", ["x"])
     assert {r.v for r in spark.read.parquet(path).collect()} == {1, 3}
     from bizlens.sources import sinks
-    monkeypatch.setattr(sinks, "_hadoop_exists", lambda *a: True)
+    monkeypatch.setattr(sinks, "path_exists", lambda *a: True)
     (tmp_path / "file").write_text("no folder")
     with pytest.raises(RuntimeError, match="staging"):
         replace_partitions(spark, old, str(tmp_path / "file"), "p", ["x", "y"])
