@@ -44,14 +44,19 @@ def ordered_funnel(df: DataFrame, entity: Sequence[str], event: str, time: str,
     return grp.select(*by, F.explode(F.array(*entries)).alias("e")).select(*by, "e.*")
 
 
-def funnel_group_tests(funnel: DataFrame, group: str, a: str, b: str, alpha: float = 0.05) -> DataFrame:
-    """Per step: two-proportion z-test of the share of entities reaching it (over step 1) between groups."""
+def funnel_group_tests(funnel: DataFrame, group: str, a: str, b: str, alpha: float = 0.05,
+                       sizes: DataFrame | None = None) -> DataFrame:
+    """Per step: two-proportion z-test of the share of entities reaching it between groups.
+
+    Shares are those of the entities at step 1, or of all in ``sizes(<group>, size)``.  A group without entities counts 0.
+    """
     from bizlens.functions.distributions import normal_two_sided_p
 
     def pick(g: str, c: str) -> Column:
-        return F.max(F.when(F.col(group) == g, F.col(c)))
+        return F.coalesce(F.max(F.when(F.col(group) == g, F.col(c))), F.lit(0)).cast("long")
 
-    first = funnel.where(F.col("step") == 1).select(group, F.col("entities").alias("_base"))
+    first = (funnel.where(F.col("step") == 1).select(group, F.col("entities").alias("_base")) if sizes is None
+             else sizes.select(group, F.col("size").alias("_base")))
     wide = funnel.join(first, on=group).groupBy("step", "step_name").agg(
         pick(a, "entities").alias("x_a"), pick(a, "_base").alias("n_a"),
         pick(b, "entities").alias("x_b"), pick(b, "_base").alias("n_b"))

@@ -2,10 +2,9 @@
 
 A window with no partition key sends every row to one task.  The helpers
 here compute "total of everything ordered before this row" in a distributed
-way: rows are placed into ordered range buckets (boundaries from an
-approximate quantile sketch, a bounded list), running sums are taken inside
-each bucket in parallel, and each bucket's offset comes from a table of
-bucket totals that has at most ``buckets`` rows per group.
+way: rows are sorted over the cluster into ordered parts and stored, running sums
+are taken inside each part in parallel, and the totals of earlier parts are
+added.
 """
 
 from __future__ import annotations
@@ -15,17 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.session import stored
+
 #: Distinct values of a column whose ranks are still broadcast to all executors.
 MOST_BROADCAST_ROWS = 1_000_000
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast: bool = True) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on ``keys`` where a null key matches a null key (group keys may be null).
 
-    Used to attach small per-group tables (cut points, offsets, sizes: at most
-    ``groups x buckets`` rows) to many rows.  They are broadcast, because a
-    shuffle join on a handful of group keys would put each group's rows on a
-    single task.
+    Used to attach per-group tables to many rows.  How is left to Spark: small ones are broadcast once their size is known.
     """
     renamed = right
     for k in keys:
@@ -34,60 +32,35 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], broad
     for k in keys:
         c = left[k].eqNullSafe(renamed[f"_r_{k}"])
         cond = c if cond is None else cond & c
-    out = left.join(F.broadcast(renamed) if broadcast else renamed, cond, "inner")
-    return out.drop(*[f"_r_{k}" for k in keys])
-
-
-def range_bounds(df: DataFrame, order_col: str, buckets: int = 64, by: Sequence[str] = ()) -> DataFrame:
-    """One row per ``by`` group with ``_bounds``: cut points splitting the group's
-    ``order_col`` into about ``buckets`` equal ranges.
-
-    The cut points come from ``percentile_approx``, whose per-group state is a
-    bounded sketch, so even a group holding most rows is summarised without
-    gathering its values.
-    """
-    probs = [i / buckets for i in range(1, max(buckets, 2))]
-    return df.groupBy(*by).agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10000).alias("_bounds"))
+    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
 
 
-def cumulative_before(df: DataFrame, order_col: str, weight_cols: Sequence[str],
-                      by: Sequence[str] = (), buckets: int = 64, descending: bool = False) -> DataFrame:
+def cumulative_before(df: DataFrame, order_col: str, weight_cols: Sequence[str], by: Sequence[str] = (),
+                      descending: bool = False, all_suffix: str | None = None) -> DataFrame:
     """Add ``<w>_before``: the total of ``w`` over rows of the same ``by`` group
-    whose ``order_col`` is strictly earlier (later when ``descending``).
+    whose ``order_col`` is strictly earlier (later when ``descending``), and with ``all_suffix`` also the group's total.
 
     ``order_col`` must be numeric and unique within each ``by`` group, so
-    aggregate to distinct values first.  The number of ``by`` groups should be
-    modest (months, variants, column names): the cut points and range offsets
-    are tables of ``groups x buckets`` values joined by broadcast.
+    aggregate to distinct values first.  Rows are sorted by group and value and stored once; a group may span many parts, and
+    many groups may share one, so neither large nor numerous groups matter.
     """
-    keys = list(by) or ["_all"]
+    keys = list(by)
     key = F.col(order_col).cast("double")
-    keyed = df.withColumn("_ord", -key if descending else key)
-    if not by:
-        keyed = keyed.withColumn("_all", F.lit(0))
-    bounds = range_bounds(keyed, "_ord", buckets, keys)
-    if by:
-        keyed = join_null_safe(keyed, bounds, keys)
-    else:
-        # One group: its cut points are a bounded list, used as a literal array.
-        row = bounds.first()
-        cuts = sorted({float(b) for b in (row["_bounds"] or []) if b is not None}) if row else []
-        keyed = keyed.withColumn("_bounds", F.array(*[F.lit(b) for b in cuts]).cast("array<double>"))
-    keyed = keyed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_ord")))).drop("_bounds")
-    inner = Window.partitionBy(*keys, "_bucket").orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
-    for w in weight_cols:
-        keyed = keyed.withColumn(f"_{w}_in", F.coalesce(F.sum(w).over(inner), F.lit(0)))
-    totals = keyed.groupBy(*keys, "_bucket").agg(*[F.sum(w).alias(f"_{w}_tot") for w in weight_cols])
-    outer = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_bucket", *[F.coalesce(F.sum(f"_{w}_tot").over(outer), F.lit(0)).alias(f"_{w}_off")
-                                                for w in weight_cols])
-    out = join_null_safe(keyed, offsets, [*keys, "_bucket"])
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = stored(df.withColumn("_ord", -key if descending else key).repartitionByRange(parts, *keys, "_ord")
+                    .withColumn("_part", F.spark_partition_id()))
+    inner = Window.partitionBy("_part", *keys).orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
+    rows = placed.select("*", *[F.coalesce(F.sum(w).over(inner), F.lit(0)).alias(f"_{w}_in") for w in weight_cols])
+    totals = placed.groupBy("_part", *keys).agg(*[F.sum(w).alias(f"_{w}_tot") for w in weight_cols])
+    # At most one row per part and one per group.
+    group = Window.partitionBy(*keys)
+    outer = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *keys, *[F.coalesce(F.sum(f"_{w}_tot").over(outer), F.lit(0)).alias(f"_{w}_off") for w in weight_cols],
+                            *[F.sum(f"_{w}_tot").over(group).alias(f"{w}{all_suffix}") for w in weight_cols if all_suffix])
+    out = join_null_safe(rows, offsets, ["_part", *keys])
     for w in weight_cols:
         out = out.withColumn(f"{w}_before", F.col(f"_{w}_off") + F.col(f"_{w}_in"))
-    drop = ["_ord", "_bucket", *[f"_{w}_in" for w in weight_cols], *[f"_{w}_off" for w in weight_cols]]
-    if not by:
-        drop.append("_all")
-    return out.drop(*drop)
+    return out.drop("_ord", "_part", *[f"_{w}_in" for w in weight_cols], *[f"_{w}_off" for w in weight_cols])
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
@@ -103,13 +76,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = cumulative_before(counts, "_v", ["_c"], by=by)
-    sizes = counts.groupBy(*by).agg(F.sum("_c").alias("n"))
-    if by:
-        joined = join_null_safe(ranked, sizes, by)
-    else:
-        row = sizes.first()
-        joined = ranked.withColumn("n", F.lit(row["n"] if row and row["n"] is not None else 0).cast("long"))
+    joined = cumulative_before(counts, "_v", ["_c"], by=by, all_suffix="_all").withColumnRenamed("_c_all", "n")
     picks = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("n") - 1)
@@ -123,14 +90,13 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     return agg.select(*by, F.col("n").cast("long").alias("n"), F.array(*qs).alias(out_col))
 
 
-def global_rank(df: DataFrame, value_col: str, out_col: str = "rank", descending: bool = True,
-                buckets: int = 64) -> DataFrame:
+def global_rank(df: DataFrame, value_col: str, out_col: str = "rank", descending: bool = True) -> DataFrame:
     """SQL ``rank()`` over the whole table: 1 + number of rows with a strictly
     better value; ties share a rank and nulls rank last.  Computed over distinct values with
     :func:`cumulative_before`, then joined back, so no task sees all rows."""
     counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
     known = counts.where(F.col(value_col).isNotNull())
-    ranked = cumulative_before(known, value_col, ["_n"], descending=descending, buckets=buckets)
+    ranked = cumulative_before(known, value_col, ["_n"], descending=descending)
     ranked = ranked.select(value_col, (F.col("_n_before") + 1).cast("int").alias(out_col))
     # Nulls sort last, as in SQL ranking: they follow every non-null row.
     last = known.agg(F.coalesce(F.sum("_n"), F.lit(0)) + 1).scalar()
@@ -138,8 +104,7 @@ def global_rank(df: DataFrame, value_col: str, out_col: str = "rank", descending
         out_col, F.when(F.col(value_col).isNull(), last.cast("int")).otherwise(F.col(out_col)))
 
 
-def global_ranks(df: DataFrame, cols: Sequence[str], suffix: str = "_rank", descending: bool = True,
-                 buckets: int = 64) -> DataFrame:
+def global_ranks(df: DataFrame, cols: Sequence[str], suffix: str = "_rank", descending: bool = True) -> DataFrame:
     """SQL ``rank()`` of several columns at once (nulls last, ties share a rank).
 
     The distinct values of every column are stacked as (column, value) counts
@@ -150,7 +115,7 @@ def global_ranks(df: DataFrame, cols: Sequence[str], suffix: str = "_rank", desc
     stacked = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_val"))
                                             for c in cols])).alias("_e")).select("_e.*")
     counts = stacked.where(F.col("_val").isNotNull()).groupBy("_col", "_val").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = cumulative_before(counts, "_val", ["_n"], by=["_col"], descending=descending, buckets=buckets)
+    ranked = cumulative_before(counts, "_val", ["_n"], by=["_col"], descending=descending)
     ranked = ranked.select("_col", "_val", (F.col("_n_before") + 1).cast("int").alias("_rank"))
     # Nulls rank after every non-null value: two counts per column, a bounded result.
     sizes = {r["_col"]: r for r in counts.groupBy("_col").agg(

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizlens.functions.distributions import normal_two_sided_p
 from bizlens.functions.numeric import safe_ratio
-from bizlens.functions.timefn import wall_clock_date
+from bizlens.functions.timefn import wall_clock_date, week_start
 from bizlens.operators.cleaning import check_rules
 from bizlens.operators.ml import fit_standardizer, kmeans_segments, standardized
 from bizlens.operators.profile import cast_report, null_profile
@@ -309,6 +309,25 @@ _CLEAN = """(SELECT user_id, CAST(substr(date, 1, 10) AS DATE) AS call_date, dir
  FROM (SELECT DISTINCT * FROM call_log WHERE operator_id IS NOT NULL AND internal IS NOT NULL)
  WHERE call_duration <= 86400 AND total_call_duration <= 86400)"""
 
+def missed_share_trend(log: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Share of missed inbound records per client and week, with a test between the client's first and last week."""
+    weeks = log.distinct().where("direction = 'in'").groupBy(
+        "user_id", week_start(wall_clock_date(F.col("date"))).alias("week")).agg(
+        F.count("*").alias("records"), F.count_if("is_missed_call").alias("missed"))
+    client = Window.partitionBy("user_id").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    both = weeks.withColumns({f"{c}_{end}": pick(c).over(client) for c in ("week", "records", "missed")
+                              for end, pick in (("f", F.first), ("l", F.last))})
+    z = F.when(F.col("week_f") < F.col("week_l"), proportion_z(*map(F.col, ("missed_l", "records_l", "missed_f", "records_f"))))
+    return (both.withColumn("z", z).withColumn("p_value", normal_two_sided_p(F.col("z")))
+            .select("user_id", "week", "records", "missed", (F.col("missed") / F.col("records")).alias("missed_share"), "z", "p_value",
+                    (F.col("p_value") < alpha).alias("reject")))
+
+
+def call_missed_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly share of missed inbound records per client, and whether it changed from the first to the last week."""
+    return missed_share_trend(_raw(spark, tables_dir))
+
+
 CALL_LOG_CLEAN_SQL = "SELECT * FROM " + _CLEAN
 
 _KPIS = f"""(SELECT operator_id, count(*) AS records, sum(calls_count) AS calls,

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from bizlens.functions.numeric import round_half_even, safe_ratio
 from bizlens.functions.timefn import epoch_ms_to_seconds, minute_bucket_seconds, ntz_from_epoch_seconds
 from bizlens.operators.aggregates import top_k_per_group
-from bizlens.operators.funnels import ordered_funnel
+from bizlens.operators.funnels import funnel_group_tests, ordered_funnel
 from bizlens.operators.profile import cardinality_profile, describe_categorical
 from bizlens.operators.windows import gap_sessions
 from bizlens.session import job_dir
@@ -333,6 +333,19 @@ SELECT user_id, CAST(make_timestamp(min(s) * 1000000) AS TIMESTAMP) AS session_s
 FROM n GROUP BY user_id, number
 """
 
+def funnel_experiment(log: DataFrame) -> DataFrame:
+    """Readers of groups ``a`` and ``b`` who saw, then clicked, then viewed cards, and whether the groups differ at each step.
+
+    ``log(user_id, group, event, ts)``; shares are those of all readers of a group.
+    """
+    events = log.select("user_id", "group", "event", epoch_ms_to_seconds(F.col("ts")).alias("second"))
+    funnel = ordered_funnel(events, ["user_id"], "event", "second", EVENTS, by=["group"])
+    sizes = events.groupBy("group").agg(F.count_distinct("user_id").alias("size"))
+    tests = funnel_group_tests(funnel, "group", "a", "b", sizes=sizes)
+    share = lambda g: safe_ratio(F.col(f"x_{g}"), F.col(f"n_{g}")).alias(f"share_{g}")
+    return tests.select("step", "step_name", "x_a", "n_a", "x_b", "n_b", share("a"), share("b"), "z", "p_value", "reject")
+
+
 ITEMS_PER_BLOCK = 1000
 
 

@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizlens.functions.numeric import safe_ratio
+from bizlens.functions.numeric import money_sum, position_label, safe_ratio
+from bizlens.functions.timefn import date_parts
 from bizlens.operators.aggregates import top_k
 from bizlens.operators.cleaning import trim_outliers
+from bizlens.operators.windows import exact_quantiles, join_null_safe
 
 
 def top_localities(listings: DataFrame, k: int = 10) -> DataFrame:
@@ -25,35 +27,45 @@ def top_localities(listings: DataFrame, k: int = 10) -> DataFrame:
 DEFAULT_BOUNDS = [("area", 2.0, 49.0), ("price", 1500.0, 90000.0), ("listed", 1993, 1998)]
 
 
+def _bounds(bounds):
+    column = lambda name: F.year(F.col(name)) if name == "listed" else F.col(name)
+    return [(name, column(name).between(low, high)) for name, low, high in bounds]
+
+
 def outlier_trim_audit(listings: DataFrame, bounds=DEFAULT_BOUNDS) -> DataFrame:
     """Rows left after each bound, in order (a null fails a bound)."""
-    preds = []
-    for name, lo, hi in bounds:
-        col = F.year(F.col(name)) if name == "listed" else F.col(name)
-        preds.append((name, col.between(lo, hi)))
-    _, audit = trim_outliers(listings, preds)
+    _, audit = trim_outliers(listings, _bounds(bounds))
     return audit.select(F.col("step").cast("int"), "bound", "rows_left", "share_left")
 
 
-def listing_features(listings: DataFrame, price: str = "price", area: str = "area",
-                     living_area: str | None = None, kitchen_area: str | None = None,
-                     floor: str | None = None, floors_total: str | None = None,
-                     listed: str = "listed") -> DataFrame:
-    """Derived listing columns in one projection: price per unit of area, living and kitchen
-    shares of the area, weekday / month / year listed and the floor class (first, last, other)."""
-    from bizlens.functions.numeric import position_label
-    from bizlens.functions.timefn import date_parts
-    parts = date_parts(F.col(listed))
-    cols = [F.col("*"), safe_ratio(F.col(price), F.col(area)).alias("unit_price"),
-            parts["weekday"].alias("listed_weekday"), parts["month"].alias("listed_month"),
-            parts["year"].alias("listed_year")]
-    if living_area:
-        cols.append(safe_ratio(F.col(living_area), F.col(area)).alias("living_share"))
-    if kitchen_area:
-        cols.append(safe_ratio(F.col(kitchen_area), F.col(area)).alias("kitchen_share"))
-    if floor and floors_total:
-        cols.append(position_label(F.col(floor), F.col(floors_total)).alias("floor_class"))
-    return listings.select(*cols)
+def listing_features(listings: DataFrame) -> DataFrame:
+    """``listings`` with the derived columns of a property study.
+
+    ``unit_price``, ``living_share`` and ``kitchen_share`` divide ``price``, ``living_area`` and ``kitchen_area`` by ``area``,
+    to two decimals; ``weekday`` (Monday 0), ``month`` and ``year`` are those of ``listed``; ``floor_group`` is first, last or
+    other.  A null gives null in what is made from it, but leaves the floor group at other.
+    """
+    parts = date_parts(F.col("listed"))
+    share = lambda part: F.round(safe_ratio(F.col(part), F.col("area")), 2)
+    return listings.withColumns({
+        "unit_price": share("price"), "living_share": share("living_area"), "kitchen_share": share("kitchen_area"),
+        **{p: parts[p] for p in ("weekday", "month", "year")}, "floor_group": position_label(F.col("floor"), F.col("floors_total"))})
+
+
+FACTORS = ("floor_group", "weekday", "month", "year")
+
+
+def price_drivers(listings: DataFrame, bounds=DEFAULT_BOUNDS) -> DataFrame:
+    """Number, mean, median and total of prices for every value of each factor, over listings within all bounds.
+
+    All factors are grouped in one pass: each listing counts once for each of them.
+    """
+    kept, _ = trim_outliers(listing_features(listings), _bounds(bounds))
+    factors = F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("value")) for f in FACTORS])
+    rows = kept.select(F.explode(factors).alias("f"), F.col("price").cast("double").alias("price")).select("f.*", "price")
+    stats = rows.groupBy("factor", "value").agg(F.count("*").alias("listings"), F.avg("price").alias("mean_price"), money_sum(F.col("price")).alias("total_price"))
+    medians = exact_quantiles(rows, "price", [0.5], by=["factor", "value"]).select("factor", "value", F.col("q")[0].alias("median_price"))
+    return join_null_safe(stats, medians, ["factor", "value"]).select("factor", "value", "listings", "mean_price", "median_price", "total_price")
 
 
 def distance_profile(listings: DataFrame, distance_m: str, value: str, radius_km: float) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.functions.numeric import ceil_units, round_half_even
+from bizlens.functions.numeric import ceil_units, money_sum, round_half_even
 from bizlens.functions.timefn import month_start
 from bizlens.operators.profile import value_counts
 from bizlens.operators.stats import histogram, normal_fit_cdf, t_test
@@ -70,6 +70,27 @@ def overage_billing(usage: DataFrame, tariffs: DataFrame) -> DataFrame:
                          round_half_even(revenue.cast("double"), 2).alias("revenue"))
 
 
+def tariff_comparison(usage: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Per subscriber: what their months cost under each tariff, the cheaper one, and the saving; their own if equal."""
+    names = F.array(*[F.lit(t[0]) for t in TARIFFS])
+    bills = overage_billing(usage.drop("tariff").withColumn("tariff", F.explode(names)), tariffs)
+    # One row per subscriber and tariff at most, so the own tariff can be taken along.
+    costs = bills.groupBy("user_id").agg(
+        F.count_distinct("month").alias("months"),
+        *[F.round(F.coalesce(money_sum(F.when(F.col("tariff") == t[0], F.col("revenue"))), F.lit(0.0)), 2).alias(f"{t[0]}_cost") for t in TARIFFS])
+    own = usage.groupBy("user_id").agg(F.first("tariff").alias("tariff"))
+    best = F.when(F.col("smart_cost") < F.col("ultra_cost"), "smart").when(F.col("ultra_cost") < F.col("smart_cost"), "ultra").otherwise(F.col("tariff"))
+    paid = F.when(F.col("tariff") == "smart", F.col("smart_cost")).when(F.col("tariff") == "ultra", F.col("ultra_cost"))
+    return costs.join(own, "user_id").select(
+        "user_id", "tariff", "months", "smart_cost", "ultra_cost", best.alias("best_tariff"),
+        F.round(paid - F.least("smart_cost", "ultra_cost"), 2).alias("saving"))
+
+
+def mobile_cheapest_tariff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every subscriber's real usage billed under both tariffs: who would pay less on the other one, and how much."""
+    return tariff_comparison(_usage(spark, tables_dir), tariff_table(spark))
+
+
 def _usage(spark, tables_dir) -> DataFrame:
     return monthly_usage(read_table(spark, tables_dir, "subscribers"), read_table(spark, tables_dir, "calls"),
                          read_table(spark, tables_dir, "messages"), read_table(spark, tables_dir, "internet"))
@@ -195,6 +216,19 @@ _BILLS = f"""(SELECT u.*, round_even((fee + greatest(minutes - mi, 0) * pm + gre
         + greatest(mb_used - bi, 0) / 1024.0 * pg) * 100, 0) / 100 AS revenue
  FROM ({MOBILE_MONTHLY_USAGE_SQL}) u LEFT JOIN {_TARIFF_SQL} USING (tariff))"""
 
+MOBILE_CHEAPEST_TARIFF_SQL = f"""
+WITH b AS (
+ SELECT user_id, u.own, month, tariff,
+   CAST(round_even((fee + greatest(minutes - mi, 0) * pm + greatest(messages - si, 0) * ps + greatest(mb_used - bi, 0) / 1024.0 * pg) * 100, 0)
+        AS BIGINT) AS cents
+ FROM (SELECT * EXCLUDE tariff, tariff AS own FROM ({MOBILE_MONTHLY_USAGE_SQL}) m) u CROSS JOIN {_TARIFF_SQL}),
+c AS (SELECT user_id, any_value(own) AS tariff, count(DISTINCT month) AS months,
+        sum(cents) FILTER (WHERE tariff = 'smart') AS s, sum(cents) FILTER (WHERE tariff = 'ultra') AS u FROM b GROUP BY user_id)
+SELECT user_id, tariff, months, s / 100 AS smart_cost, u / 100 AS ultra_cost,
+  CASE WHEN s < u THEN 'smart' WHEN u < s THEN 'ultra' ELSE tariff END AS best_tariff,
+  (CASE WHEN tariff = 'smart' THEN s WHEN tariff = 'ultra' THEN u END - least(s, u)) / 100 AS saving FROM c
+"""
+
 MOBILE_OVERAGE_BILLING_SQL = f"SELECT user_id, month, tariff, revenue FROM {_BILLS} b"
 
 MOBILE_PLAN_USAGE_STATS_SQL = f"""

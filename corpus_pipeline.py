@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm import bpe, mixing, near_duplicates, sampling, secrets, toxicity
-from bizlens.session import job_dir
+from bizlens.session import job_dir, stored
 from bizlens.sources.tables import read_table
 
 TRAINING_ROWS = 20_000
@@ -48,12 +48,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Of rows that repeat a ``doc_id`` one stays, that with the greatest text.
     """
     groups = near_duplicates.near_duplicate_groups(docs)
-    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("kept").alias("kept")).where("rows > 1 or not kept")
-    # Few ids are repeated, so only their rows are gathered.
+    repeated = stored(groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("kept").alias("kept")).where("rows > 1 or not kept"))
+    once = docs.join(repeated.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    if repeated.where("kept").isEmpty():
+        return once
     whole = F.struct(*docs.columns)
-    once = docs.join(repeated.where("kept").select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(
+    chosen = docs.join(repeated.where("kept").select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(
         F.max_by(whole, F.struct("text", F.xxhash64(*docs.columns))).alias("row")).select("row.*")
-    return docs.join(repeated.select("doc_id"), "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    return once.unionByName(chosen)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -53,3 +53,10 @@ def test_job_plan_has_no_pairs_and_no_python(spark, sf_small, job):
     plan = _plan(job(spark, sf_small))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, bad
+
+
+@pytest.mark.parametrize("job,most", [(ab_test.ab_conversion_test, 35), (ab_test.ab_order_value_test, 35), (call_centre.call_duration_box_stats, 20),
+                                      (ticket.ticket_revenue_box_stats, 20), (gym.gym_describe_numeric, 20)])
+def test_jobs_with_exact_quantiles_shuffle_little(spark, sf_small, job, most):
+    plan = _plan(job(spark, sf_small))
+    assert sum("Exchange" in line and "Reused" not in line for line in plan.splitlines()) < most

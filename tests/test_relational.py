@@ -95,10 +95,10 @@ def test_ordered_funnel_and_group_tests(spark):
 def test_listing_features_and_distance(spark):
     df = spark.createDataFrame([(5_000_000.0, 50.0, 30.0, 1, 5, dt.datetime(2019, 3, 4), 1200.0),
                                 (3_000_000.0, 0.0, None, 5, 5, dt.datetime(2019, 3, 5), 9800.0)],
-                               "price double, area double, living double, floor int, floors int, listed timestamp_ntz, dist double")
-    f = listing_features(df, living_area="living", floor="floor", floors_total="floors").collect()
+                               "price double, area double, living_area double, floor int, floors_total int, listed timestamp_ntz, dist double")
+    f = listing_features(df.withColumn("kitchen_area", F.lit(7.126))).collect()
     assert f[0].unit_price == 100000.0 and f[1].unit_price is None and f[0].living_share == 0.6
-    assert (f[0].floor_class, f[1].floor_class, f[0].listed_weekday) == ("first", "last", 0)
+    assert (f[0].floor_group, f[1].floor_group, f[0].weekday, f[0].kitchen_share) == ("first", "last", 0, 0.14)
     per_km, summary = distance_profile(df, "dist", "price", 3.0)
     assert {r.km for r in per_km.collect()} == {1, 10}
     assert {r.scope: r["count"] for r in summary.collect()} == {"all": 2, "centre": 1}

@@ -96,3 +96,35 @@ def test_ward_tree_is_the_same_for_any_layout(spark, sf_small, tmp_path):
     members.orderBy(F.desc("member_id")).repartition(7).write.parquet(str(tmp_path / "gym_members.parquet"))
     trees = [gym.gym_hierarchical_segments(spark, folder, leaves=64).collect() for folder in (sf_small, str(tmp_path))]
     assert len(trees[0]) == 63 and trees[0] == trees[1]
+
+
+def test_missed_calls_between_first_and_last_week(spark):
+    from bizlens.plans.call_centre import missed_share_trend
+    rows = [(1, f"2025-08-{day:02} 00:00:00+03:00", "in", n, n < missed) for day, missed in ((4, 40), (13, 5), (24, 60)) for n in range(100)]
+    rows += [(2, "2025-08-04 00:00:00+03:00", "in", 0, True), (1, "2025-09-24 00:00:00+03:00", "out", 0, True)]
+    log = spark.createDataFrame(rows + rows[:50], "user_id long, date string, direction string, n int, is_missed_call boolean")
+    found = missed_share_trend(log).orderBy("user_id", "week").collect()
+    assert [(r.week, r.records, r.missed) for r in found[:3]] == [(dt.date(2025, 8, d), 100, m) for d, m in ((4, 40), (11, 5), (18, 60))]
+    assert {round(r.z, 4) for r in found[:3]} == {2.8284} and found[0].reject and found[3].z is None
+
+
+def test_funnel_of_two_groups(spark):
+    rng = random.Random(6)
+    rows = [(rng.randint(1, 60), rng.choice(["show", "click", "view", "like"]), 1000 * rng.randint(0, 50)) for _ in range(300)]
+    table = spark.createDataFrame([(u, "ab"[u % 2], e, t) for u, e, t in rows], "user_id long, group string, event string, ts long")
+    reached = [set(), set(), set()]
+    for user in {r[0] for r in rows}:
+        since = -1
+        for step, name in enumerate(("show", "click", "view")):
+            since = min((t for u, e, t in rows if u == user and e == name and t >= since), default=None)
+            if since is None:
+                break
+            reached[step].add(user)
+    sizes = [len({u for u, *_ in rows if u % 2 == g}) for g in (0, 1)]
+    for r in feed.funnel_experiment(table).collect():
+        x = [sum(u % 2 == g for u in reached[r.step - 1]) for g in (0, 1)]
+        p = sum(x) / sum(sizes)
+        assert (r.x_a, r.n_a, r.x_b, r.n_b) == (x[0], sizes[0], x[1], sizes[1])
+        assert r.z == pytest.approx((x[0] / sizes[0] - x[1] / sizes[1]) / (p * (1 - p) * (1 / sizes[0] + 1 / sizes[1])) ** 0.5)
+    alone = feed.funnel_experiment(table.where("group = 'a'")).collect()
+    assert len(alone) == 3 and all(r.n_b == 0 and r.z is None for r in alone)

@@ -86,12 +86,12 @@ def test_cumulative_before_matches_brute_force(spark):
     vals = sorted(rng.sample(range(-5000, 5000), 700))
     rows = [(v, rng.randint(1, 9)) for v in vals]
     df = spark.createDataFrame(rows, "v long, w long").repartition(7)
-    got = {r.v: r.w_before for r in cumulative_before(df, "v", ["w"], buckets=16).collect()}
+    got = {r.v: r.w_before for r in cumulative_before(df, "v", ["w"]).collect()}
     running = 0
     for v, w in rows:
         assert got[v] == running
         running += w
-    desc = {r.v: r.w_before for r in cumulative_before(df, "v", ["w"], buckets=16, descending=True).collect()}
+    desc = {r.v: r.w_before for r in cumulative_before(df, "v", ["w"], descending=True).collect()}
     total = sum(w for _, w in rows)
     for v, w in rows:
         assert desc[v] == total - got[v] - w
