@@ -8,6 +8,8 @@ wall-clock values whatever zone the cluster runs in.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -143,3 +145,12 @@ def elapsed(start: Column, end: Column, unit: str = "second", wrap_days: bool =
         return whole_hours_between(start, end)
     s = elapsed_seconds(start, end)
     return F.pmod(s, F.lit(86400)) if wrap_days else s
+
+
+def seconds_since_epoch(value) -> int:
+    """Whole seconds of a naive UTC time, given as text (``2026-02-05 18:00:00``), datetime or seconds."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if isinstance(value, dt.datetime):
+        return int((value.replace(tzinfo=None) - dt.datetime(1970, 1, 1)).total_seconds())
+    return int(value)

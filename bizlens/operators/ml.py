@@ -144,16 +144,14 @@ def kmeans_segments(df: DataFrame, key: str, features: Sequence[str], k: int, se
         data.unpersist()
 
 
-def logistic_churn(train: DataFrame, test: DataFrame, key: str, features: Sequence[str], label: str,
-                   c: float = 1.0, max_iter: int = 200) -> DataFrame:
-    """L2 logistic regression with an unpenalised intercept; scores ``test``: ``(key, probability, prediction)``.
+def fit_logistic(train: DataFrame, key: str, features: Sequence[str], label: str, c: float = 1.0, max_iter: int = 200):
+    """L2 logistic regression with an unpenalised intercept, as an MLlib model.
 
     An inverse regularisation ``C`` on the summed log-loss equals MLlib's mean
     log-loss with ``regParam = 1 / (C n)`` (``n`` training rows); features are
     used as given (standardise them first).
     """
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import vector_to_array
 
     data = _assemble(laid_out(train.select(key, *features, label), key), features).withColumn(
         "_label", F.col(label).cast("double")).select("features", "_label")
@@ -163,9 +161,17 @@ def logistic_churn(train: DataFrame, test: DataFrame, key: str, features: Sequen
         lr = LogisticRegression(featuresCol="features", labelCol="_label", regParam=1.0 / (c * max(n, 1)),
                                 elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter,
                                 tol=1e-9)
-        model = lr.fit(data)
+        return lr.fit(data)
     finally:
         data.unpersist()
+
+
+def logistic_churn(train: DataFrame, test: DataFrame, key: str, features: Sequence[str], label: str,
+                   c: float = 1.0, max_iter: int = 200) -> DataFrame:
+    """Fits :func:`fit_logistic` to ``train`` and scores ``test``: ``(key, probability, prediction)``."""
+    from pyspark.ml.functions import vector_to_array
+
+    model = fit_logistic(train, key, features, label, c, max_iter)
     scored = model.transform(_assemble(test, features))
     prob = vector_to_array(F.col("probability"))[1]
     return scored.select(key, prob.alias("probability"), (prob >= 0.5).cast("int").alias("prediction"))

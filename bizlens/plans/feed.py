@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizlens.functions.numeric import round_half_even, safe_ratio
-from bizlens.functions.timefn import epoch_ms_to_seconds, minute_bucket_seconds, ntz_from_epoch_seconds
+from bizlens.functions.timefn import epoch_ms_to_seconds, minute_bucket_seconds, ntz_from_epoch_seconds, seconds_since_epoch
 from bizlens.operators.aggregates import top_k_per_group
 from bizlens.operators.funnels import funnel_group_tests, ordered_funnel
 from bizlens.operators.profile import cardinality_profile, describe_categorical
@@ -49,14 +49,6 @@ def _log(spark, tables_dir, columns=None) -> DataFrame:
     return read_table(spark, tables_dir, "feed_log", columns)
 
 
-def _seconds(value) -> int:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    if isinstance(value, dt.datetime):
-        return int((value.replace(tzinfo=None) - dt.datetime(1970, 1, 1)).total_seconds())
-    return int(value)
-
-
 def visits_rollup(log: DataFrame) -> DataFrame:
     """Distinct events per (item topic, source topic, age segment, minute bucket); null keys left out."""
     keyed = log.where(F.col("item_topic").isNotNull() & F.col("source_topic").isNotNull()
@@ -93,7 +85,7 @@ def range_scan(log: DataFrame, start, end) -> DataFrame:
     widened by 30 s; the condition is a plain range on ``ts`` and reaches the
     Parquet reader as a pushed filter.
     """
-    lo, hi = _seconds(start) - 30, _seconds(end) + 30
+    lo, hi = seconds_since_epoch(start) - 30, seconds_since_epoch(end) + 30
     return log.where((F.col("ts") >= F.lit(lo * 1000)) & (F.col("ts") < F.lit((hi + 1) * 1000)))
 
 
@@ -104,11 +96,11 @@ def _ntz_literal(seconds: int) -> Column:
 
 def _in_range(col: Column, start, end) -> Column:
     """``start <= col <= end`` on naive timestamps; literals are built from text, so no zone is involved."""
-    return (col >= _ntz_literal(_seconds(start))) & (col <= _ntz_literal(_seconds(end)))
+    return (col >= _ntz_literal(seconds_since_epoch(start))) & (col <= _ntz_literal(seconds_since_epoch(end)))
 
 
 def _range_dates(start, end) -> list[dt.date]:
-    s, e = _seconds(start) // 86400, _seconds(end) // 86400
+    s, e = seconds_since_epoch(start) // 86400, seconds_since_epoch(end) // 86400
     return [dt.date(1970, 1, 1) + dt.timedelta(days=d) for d in range(s, e + 1)]
 
 
@@ -150,7 +142,7 @@ def feed_rollup_refresh(spark: SparkSession, tables_dir: str, visits_path: str |
 
 def validate_events(log: DataFrame, start="2026-02-02 00:00:00", end="2026-02-16 00:00:00") -> Column:
     """Row validity: required fields present, a known event name, ``ts`` inside ``[start, end)``."""
-    lo, hi = _seconds(start) * 1000, _seconds(end) * 1000
+    lo, hi = seconds_since_epoch(start) * 1000, seconds_since_epoch(end) * 1000
     present = F.lit(True)
     for c in ("event_id", "event", "item_id", "ts", "user_id"):
         present = present & F.col(c).isNotNull()

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.operators.ml import (
-    classification_metrics, fit_standardizer, forest_churn, hash_split_flag, kmeans_segments, logistic_churn,
+    classification_metrics, fit_logistic, fit_standardizer, forest_churn, hash_split_flag, kmeans_segments, logistic_churn,
     standardize, standardized, ward_tree,
 )
 from bizlens.operators.profile import describe_numeric
 from bizlens.operators.stats import correlation_matrix, linear_trend
+from bizlens.session import job_dir
+from bizlens.sources.sinks import overwrite_table
 from bizlens.sources.tables import read_table
 
 FEATURES = ["gender", "near_location", "partner", "promo_friends", "phone", "contract_period", "group_visits",
@@ -64,6 +66,43 @@ def gym_churn_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logistic_churn(z.where(~F.col("is_test")), z.where(F.col("is_test")), KEY, FEATURES, LABEL, c=1.0)
 
 
+def fit_churn_model(members: DataFrame, model_path: str) -> None:
+    """Fit the churn model of :func:`gym_churn_logistic` and store it: one row per feature with its mean, spread and coefficient.
+
+    The row without a feature holds the intercept.
+    """
+    train = members.where(~hash_split_flag(F.col(KEY), 10, 3) & F.col(LABEL).isNotNull())
+    stats = fit_standardizer(train, FEATURES)
+    z = train.select(KEY, F.col(LABEL).cast("int").alias(LABEL), *[F.coalesce(standardized(f, stats), F.lit(0.0)).alias(f) for f in FEATURES])
+    model = fit_logistic(z, KEY, FEATURES, LABEL)
+    rows = [(f, *stats[f], float(b)) for f, b in zip(FEATURES, model.coefficients)] + [(None, None, None, float(model.intercept))]
+    overwrite_table(members.sparkSession.createDataFrame(rows, "feature string, mean double, std double, coefficient double").coalesce(1), model_path)
+
+
+def forecast_churn(members: DataFrame, model_path: str) -> DataFrame:
+    """Every member's probability of churn under a stored model, and the feature that raises it most.
+
+    A feature's effect is its coefficient times the member's standardised value; a missing value counts as average.  Without any
+    effect above 0 there is no reason.
+    """
+    model = {r.feature: r for r in members.sparkSession.read.parquet(model_path).collect()}
+    intercept = model.pop(None).coefficient
+    stats = {f: (r.mean, r.std) for f, r in model.items()}
+    effects = [F.coalesce(standardized(f, stats), F.lit(0.0)) * r.coefficient for f, r in model.items()]
+    top = F.array_max(F.array(*[F.struct(e.alias("effect"), F.lit(f).alias("feature")) for f, e in zip(model, effects)]))
+    scored = members.select(KEY, (1 / (1 + F.exp(-sum(effects, F.lit(intercept))))).alias("probability"), top.alias("top"))
+    raises = F.col("top.effect") > 0
+    return scored.select(KEY, "probability", F.when(raises, F.col("top.feature")).alias("reason"),
+                         F.when(raises, F.col("top.effect")).alias("reason_effect"))
+
+
+def gym_churn_forecast(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Whom to approach and why: fit and store a churn model, then score all members with it."""
+    model_path = model_path or job_dir(spark, "gym_churn_model")
+    fit_churn_model(_members(spark, tables_dir), model_path)
+    return forecast_churn(_members(spark, tables_dir), model_path)
+
+
 def gym_churn_forest(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Churn probability of held-out members from a seeded random forest of 100 trees on raw features."""
     m = _split(_members(spark, tables_dir))

@@ -5,10 +5,10 @@ Expected input ``listings(locality, price, area, listed)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bizlens.functions.numeric import money_sum, position_label, safe_ratio
+from bizlens.functions.numeric import money_sum, position_label, round_half_even, safe_ratio
 from bizlens.functions.timefn import date_parts
 from bizlens.operators.aggregates import top_k
 from bizlens.operators.cleaning import trim_outliers
@@ -68,10 +68,31 @@ def price_drivers(listings: DataFrame, bounds=DEFAULT_BOUNDS) -> DataFrame:
     return join_null_safe(stats, medians, ["factor", "value"]).select("factor", "value", "listings", "mean_price", "median_price", "total_price")
 
 
+def city_centres(listings: DataFrame, bounds=DEFAULT_BOUNDS) -> DataFrame:
+    """How far each locality's expensive centre reaches, and how much more its listings cost than the locality's average.
+
+    ``listings`` also has ``distance``, in metres from the centre.  The centre ends at the whole kilometre after which the mean
+    price falls most, the nearer one of equals; without any fall there is none.  Listings outside ``bounds`` or without locality or
+    distance are left out.  Only totals per kilometre are put in order.
+    """
+    kept, _ = trim_outliers(listings.where("locality is not null and distance is not null"), _bounds(bounds))
+    km = round_half_even(F.col("distance") / 1000, 0).cast("int")
+    rings = kept.groupBy("locality", km.alias("km")).agg(F.count("*").alias("n"), money_sum(F.col("price")).alias("total"))
+    outward = Window.partitionBy("locality").orderBy("km")
+    mean = F.col("total") / F.col("n")
+    rings = rings.withColumn("fall", mean - F.lead(mean).over(outward))
+    steepest = F.max(F.when(F.col("fall") > 0, F.struct("fall", (-F.col("km")).alias("nearest")))).over(Window.partitionBy("locality"))
+    rings = rings.withColumn("border_km", -steepest["nearest"])
+    inside = lambda c: F.sum(F.when(F.col("km") <= F.col("border_km"), F.col(c)))
+    per = rings.groupBy("locality", "border_km").agg(
+        F.sum("n").alias("listings"), (F.sum("total") / F.sum("n")).alias("mean_price"),
+        inside("n").alias("centre_listings"), (inside("total") / inside("n")).alias("centre_mean_price"))
+    return per.withColumn("premium", safe_ratio(F.col("centre_mean_price"), F.col("mean_price")) - 1)
+
+
 def distance_profile(listings: DataFrame, distance_m: str, value: str, radius_km: float) -> tuple[DataFrame, DataFrame]:
     """Mean ``value`` per whole kilometre of distance, and summary statistics inside ``radius_km``
     against all listings (``scope`` = centre or all)."""
-    from bizlens.functions.numeric import round_half_even
     km = round_half_even(F.col(distance_m) / 1000.0, 0).cast("int")
     per_km = listings.where(F.col(distance_m).isNotNull()).groupBy(km.alias("km")).agg(
         F.count(F.lit(1)).alias("listings"), F.avg(F.col(value).cast("double")).alias("mean_value"))

@@ -13,14 +13,14 @@ Design:
   batch never counts twice.
 * The aggregate runs in update mode: every micro-batch emits the current
   totals of the buckets it touched.  ``foreachBatch`` merges them into a
-  Parquet table partitioned by date, replacing the touched keys.  A replayed
-  batch writes the same totals again, so recovery after a failure is
-  idempotent.
+  Parquet table partitioned by hour, replacing the touched keys, so that a late
+  row rewrites one hour.  A replayed batch writes the same totals again, so
+  recovery after a failure is idempotent.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.timefn import epoch_ms_to_seconds, minute_bucket_seconds, ntz_from_epoch_seconds
@@ -58,26 +58,31 @@ def engagement_updates(log: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     return once.groupBy("bucket", *ENGAGEMENT_KEYS).agg(F.count(F.lit(1)).alias("unique_users"))
 
 
+def _hour(t: Column) -> Column:
+    """The hour of a naive time as a number, such as 2026020518."""
+    return ((F.year(t) * 100 + F.month(t)) * 100 + F.day(t)) * 100 + F.hour(t)
+
+
 def _merger(table_path: str, keys: list[str], value: str, columns: list[str]):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*keys, ntz_from_epoch_seconds(F.unix_seconds("bucket")).alias("dt"),
                             F.col(value).cast("long").alias(value))
-        rows = rows.select(*columns).withColumn("dt_date", F.to_date("dt")).persist()
+        rows = rows.select(*columns).withColumn("dt_hour", _hour(F.col("dt"))).persist()
         try:
-            dates = [r[0] for r in rows.select("dt_date").distinct().collect()]
-            if not dates:
+            hours = [r[0] for r in rows.select("dt_hour").distinct().collect()]
+            if not hours:
                 return
             touched = rows.select(*keys, "dt").withColumn("_touched", F.lit(True))
             existing_keep = None
             if _exists(spark, table_path):
-                stored = spark.read.parquet(table_path).where(F.col("dt_date").isin(dates))
-                kept = stored.join(touched, on=[*keys, "dt"], how="left_anti").select(*columns, "dt_date")
+                stored = spark.read.parquet(table_path).where(F.col("dt_hour").isin(hours))
+                kept = stored.join(touched, on=[*keys, "dt"], how="left_anti").select(*columns, "dt_hour")
                 combined = rows.unionByName(kept)
                 existing_keep = F.lit(False)
             else:
                 combined = rows
-            replace_partitions(spark, combined, table_path, "dt_date", dates, existing_keep)
+            replace_partitions(spark, combined, table_path, "dt_hour", hours, existing_keep)
         finally:
             rows.unpersist()
     return merge
@@ -92,7 +97,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpointed) unless the
     cluster already chose a provider: deduplication state covers days of event ids."""
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -102,7 +107,7 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 
 def _run(updates: DataFrame, merge, checkpoint: str, available_now: bool, name: str):
-    _use_rocksdb(updates.sparkSession)
+    use_rocksdb(updates.sparkSession)
     writer = (updates.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint).queryName(name))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
