@@ -27,7 +27,7 @@ from bizlens.functions.timefn import epoch_ms_to_seconds, minute_bucket_seconds,
 from bizlens.plans.feed import (
     ENGAGEMENT_KEYS, FEED_ENGAGEMENT_ROLLUP_SQL, FEED_SCHEMA, FEED_VISITS_ROLLUP_SQL, VISITS_KEYS,
 )
-from bizlens.sources.sinks import replace_partitions
+from bizlens.sources.sinks import path_exists, replace_partitions
 from bizlens.sources.tables import stream_source_path
 
 DEFAULT_DELAY = "3 days"
@@ -73,27 +73,20 @@ def _merger(table_path: str, keys: list[str], value: str, columns: list[str]):
             hours = [r[0] for r in rows.select("dt_hour").distinct().collect()]
             if not hours:
                 return
-            touched = rows.select(*keys, "dt").withColumn("_touched", F.lit(True))
-            existing_keep = None
-            if _exists(spark, table_path):
-                stored = spark.read.parquet(table_path).where(F.col("dt_hour").isin(hours))
-                kept = stored.join(touched, on=[*keys, "dt"], how="left_anti").select(*columns, "dt_hour")
-                combined = rows.unionByName(kept)
-                existing_keep = F.lit(False)
-            else:
-                combined = rows
-            replace_partitions(spark, combined, table_path, "dt_hour", hours, existing_keep)
+            # A few tasks at a time write the hours, however little each holds.
+            tasks = min(len(hours), spark.sparkContext.defaultParallelism)
+            if not path_exists(spark, table_path):
+                (rows.repartition(tasks, "dt_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("dt_hour").parquet(table_path))
+                return
+            stored = spark.read.schema(rows.schema).parquet(table_path).where(F.col("dt_hour").isin(hours))
+            kept = stored.join(rows.select(*keys, "dt"), on=[*keys, "dt"], how="left_anti").select(*columns, "dt_hour")
+            replace_partitions(spark, rows.unionByName(kept), table_path, "dt_hour", hours)
         finally:
             rows.unpersist()
     return merge
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

@@ -99,6 +99,23 @@ def test_streams_survive_restart_and_equal_batch(spark, sf_small):
         assert _rows(feed_rollups.read_rollup(spark, os.path.join(base, name), table_cols)) == _rows(batch)
 
 
+def test_late_row_rewrites_one_hour(spark, sf_small):
+    base = _scratch()
+    log = read_table(spark, sf_small, "feed_log")
+    log.coalesce(1).write.parquet(f"{base}/in/a")
+    files = lambda: {(d, f) for d in os.listdir(f"{base}/out") if "=" in d for f in os.listdir(f"{base}/out/{d}") if f.endswith(".parquet")}
+    run = lambda: feed_rollups.stream_visits_rollup(spark, f"{base}/in/*", f"{base}/out").awaitTermination()
+    run()
+    before = files()
+    newest = log.where("item_topic is not null and source_topic is not null and age_segment is not null").orderBy(F.desc("ts")).limit(1)
+    late = newest.withColumn("event_id", F.lit(-1).cast("long")).withColumn("ts", F.col("ts") - 86_400_000)
+    late.write.parquet(f"{base}/in/b")
+    run()
+    assert len(before) > 50 and len({d for d, _ in before ^ files()}) == 1
+    assert _rows(feed_rollups.read_rollup(spark, f"{base}/out", [*feed.VISITS_KEYS, "dt", "visits"])) == _rows(
+        feed.visits_rollup(log.unionByName(late)))
+
+
 def test_approximate_readers_stay_within_tolerance(spark, odd_dir):
     from bizlens.functions.timefn import epoch_ms_to_seconds
     got = {(r.item_topic, r.day): (r.readers_estimate, r.events) for r in feed.feed_topic_readers_approx(spark, odd_dir).collect()}
