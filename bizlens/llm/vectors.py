@@ -163,6 +163,46 @@ def _count_crowds(distinct: DataFrame, seats: DataFrame, least: float) -> DataFr
     return blocks.groupBy("label", "crowd", "i", "j").applyInPandas(_count(least), "node long, other long, near long")
 
 
+def fit_forests(distinct: DataFrame) -> dict[object, tuple[int, list[dict[int, float]]]]:
+    """Depth and trees of every label with more than ``CELL`` vectors.
+
+    Each label has trees of its own, since only its vectors are compared: borders between labels would not split them.  There is at
+    most one such label per ``CELL`` vectors.
+    """
+    sizes = distinct.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") > CELL)
+    large = {r["label"]: r["n"] for r in sizes.collect()}
+    if not large:
+        return {}
+    wanted = F.greatest(F.lit(FITTED_VECTORS) * F.col("n") / sum(large.values()), F.lit(float(LEAF)))
+    drawn = distinct.join(F.broadcast(sizes), "label").where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < wanted / F.col("n") * (1 << 30))
+    sample = drawn.select("label", "unit").toArrow().combine_chunks()
+    labels = np.array(sample["label"].to_pylist())
+    units = sample["unit"].combine_chunks().flatten().to_numpy().reshape(len(labels), -1) if len(labels) else np.empty((0, 1))
+    depths = {label: int(np.ceil(np.log2(n / CELL))) for label, n in large.items()}
+    return {label: (depth, [fit_tree(units[labels == label], depth, tree) for tree in range(TREES)]) for label, depth in depths.items()}
+
+
+def place(distinct: DataFrame, forests: dict) -> DataFrame:
+    """``label, tree, cell, part, id, unit``: every vector in its cells of every tree.
+
+    Members of cells that could not be split are only listed, in parts and without their vectors; other cells have part -1.
+    """
+    def placed(frames):
+        for frame in frames:
+            for label, own in frame.groupby("label", dropna=False):
+                depth, trees = forests.get(label, (0, [{}] * TREES))
+                units = np.stack(own["unit"].to_list())
+                for tree, borders in enumerate(trees):
+                    at, cell = cells(units, borders, depth, tree)
+                    crowded = cell < 2 ** depth
+                    rows = own.iloc[at].assign(tree=tree, cell=cell, part=np.where(crowded, at % CROWD_PARTS, -1))
+                    rows["unit"] = rows["unit"].where(~crowded, None)
+                    yield rows[["label", "tree", "cell", "part", "id", "unit"]]
+
+    rows = distinct.select("label", "id", "unit")
+    return rows.mapInPandas(placed, f"label {dict(rows.dtypes)['label']}, tree int, cell long, part int, id long, unit array<double>")
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``least``, and group them.
 
@@ -171,7 +211,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     Equal vectors are compared once and count as linked with each other.  Other columns are ignored; an empty table
     gives an empty result.
 
-    The first levels of each tree are fitted to at most about 20,000 vectors; every vector is placed in every tree.
+    The first levels of the trees are fitted to about 20,000 vectors in all, but to at least 256 of each large label; every
+    vector is placed in every tree of its label.
     """
     rows = vectors.select("vec_id", "label", F.transform("embedding", lambda x: x.cast("double")).alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -179,27 +220,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     usable = rows.where(F.col("label").isNotNull() & finite).withColumn("length", length).where("length > 0")
     distinct = stored(usable.groupBy("label", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("length").alias("length"))
                       .select("label", "v", "id", "copies", F.transform("v", lambda x: x / F.col("length")).alias("unit")))
-    n = distinct.count()
-    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    depth = max(0, int(np.ceil(np.log2(max(largest, 1) / CELL))))
-    trees = [{}] * TREES
-    if depth:
-        share = int(min(1.0, FITTED_VECTORS / n) * (1 << 20))
-        sample = np.array([r.unit for r in distinct.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share).select("unit").collect()])
-        trees = [fit_tree(sample, depth, tree) for tree in range(TREES)]
-
-    def place(frames):
-        for frame in frames:
-            units = np.stack(frame["unit"].to_list()) if len(frame) else np.empty((0, 1))
-            for tree, borders in enumerate(trees):
-                at, cell = cells(units, borders, depth, tree)
-                # Cells above the last level could not be split: only their members are listed here, in parts.
-                crowded = cell < 2 ** depth
-                placed = frame.iloc[at].assign(tree=tree, cell=cell, part=np.where(crowded, at % CROWD_PARTS, -1))
-                placed["unit"] = placed["unit"].where(~crowded, None)
-                yield placed[["label", "tree", "cell", "part", "id", "unit"]]
-
-    placed = distinct.select("label", "id", "unit").mapInPandas(place, f"label {dict(rows.dtypes)['label']}, tree int, cell long, part int, id long, unit array<double>")
+    placed = place(distinct, fit_forests(distinct))
     found = stored(placed.groupBy("label", "tree", "cell", "part").applyInPandas(_compare(least), "node long, other long, crowd long").distinct())
     seats = stored(found.where("crowd <> 0").groupBy("node").agg(F.collect_set("crowd").alias("crowds")))
     counted = stored(_count_crowds(distinct, seats, least))

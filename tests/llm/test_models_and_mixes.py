@@ -182,3 +182,21 @@ def test_large_group_of_near_copies(spark, monkeypatch, cell):
     assert (counts <= truth).all() and counts.sum() >= 0.99 * truth.sum() > 1_000_000
     assert len({found[i].component_id for i in range(2000) if counts[i]}) == 1
     assert sizes[0] < 50 * len(points)
+
+
+def test_vectors_of_a_label_spread_over_its_own_cells(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL", 200)
+    rng = np.random.default_rng(5)
+    labels = np.arange(3000) % 3
+    # Each label keeps to a corner of its own, so that borders between labels would leave its vectors together.
+    points = 1.5 * rng.normal(size=(3, 16))[labels] + rng.normal(size=(3000, 16))
+    units = points / np.linalg.norm(points, axis=1)[:, None]
+    table = spark.createDataFrame([(i, p.tolist(), f"label {k}") for i, (p, k) in enumerate(zip(points, labels))],
+                                  "vec_id long, embedding array<double>, label string")
+    distinct = table.selectExpr("label", "vec_id as id").join(
+        spark.createDataFrame([(i, u.tolist()) for i, u in enumerate(units)], "id long, unit array<double>"), "id")
+    cells = vectors.place(distinct, vectors.fit_forests(distinct)).groupBy("label", "tree", "cell", "part").count().collect()
+    assert max(r["count"] for r in cells) <= 400 and all(r.part == -1 for r in cells)
+    found = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(table).collect()}
+    truth = ((units @ units.T >= 0.93) & np.equal.outer(labels, labels)).sum(1) - 1
+    assert all(found[i] <= n for i, n in enumerate(truth)) and sum(found.values()) >= 0.95 * truth.sum() > 100
