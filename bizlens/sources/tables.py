@@ -29,13 +29,15 @@ def read_with_schema(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
-def stream_source_path(path: str) -> str:
+def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts.
 
     The streaming file source lists a folder; a single file is named through a
     one-file glob (``feed_log.parque[t]``), which matches exactly that file.
     """
-    if os.path.isfile(path):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(hpath) and store.getFileStatus(hpath).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
 

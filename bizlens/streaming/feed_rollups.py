@@ -37,7 +37,7 @@ def _events(spark: SparkSession, source_path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    log = reader.parquet(stream_source_path(source_path))
+    log = reader.parquet(stream_source_path(spark, source_path))
     return log.withColumn("bucket", F.timestamp_seconds(minute_bucket_seconds(epoch_ms_to_seconds(F.col("ts")))))
 
 

@@ -44,7 +44,7 @@ def stream_reader_sessions(spark: SparkSession, source_path: str, table_path: st
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    sessions = session_updates(reader.parquet(stream_source_path(source_path)), gap, delay)
+    sessions = session_updates(reader.parquet(stream_source_path(spark, source_path)), gap, delay)
     writer = sessions.writeStream.option("checkpointLocation", checkpoint or default_checkpoint(table_path)).queryName("feed_sessions_stream")
     if delay:
         writer = writer.outputMode("append").format("parquet").option("path", table_path)
